@@ -31,19 +31,18 @@ from pyspark.sql import functions as F
 _P = "__nt_"
 
 
-def _idiv(a: Column, b: Column) -> Column:
-    """floor(a / b) for a >= 0 and b > 0, on longs."""
-    return F.round((a - a % b) / b).cast("long")
-
-
 def ntile_of_rank(rank: Column, n: Column, n_bands: int) -> Column:
-    """Band (1..n_bands) that NTILE assigns to 1-based ``rank`` in a group of ``n`` rows."""
+    """Band (1..n_bands) that NTILE assigns to 1-based ``rank`` in a group of ``n`` rows.
+
+    With ``q = n div k`` and ``m = n mod k``, ranks up to ``m * (q + 1)`` fill the
+    first ``m`` bands of ``q + 1`` rows; later ranks fill bands of ``q`` rows.
+    """
     k = F.lit(n_bands).cast("long")
-    q = _idiv(n, k)
+    q = F.floor(n / k).cast("long")
     m = n - q * k
     big = m * (q + 1)
-    in_big = _idiv(rank - 1, q + 1) + 1
-    in_small = m + _idiv(rank - 1 - big, F.greatest(q, F.lit(1).cast("long"))) + 1
+    in_big = F.floor((rank - 1) / (q + 1)).cast("long") + 1
+    in_small = m + F.floor((rank - 1 - big) / F.greatest(q, F.lit(1).cast("long"))).cast("long") + 1
     return F.when(rank <= big, in_big).otherwise(in_small).cast("int")
 
 

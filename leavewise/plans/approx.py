@@ -8,7 +8,7 @@ then a comparison per row with no further shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leavewise.functions import pct_half_up
@@ -30,7 +30,7 @@ def approx_department_band_edges(snapshot: DataFrame, accuracy: int = ACCURACY)
     )
 
 
-def _order_key() -> F.Column:
+def _order_key() -> Column:
     """One long that sorts like (salary NULL first, a hash of the person): a pseudo-random
     tie-break inside a salary, so a value shared by many people can still be split."""
     tie = F.xxhash64("emp_no", "dept_name").bitwiseAND(F.lit((1 << 31) - 1))

@@ -18,7 +18,7 @@ tiny dimension that Spark broadcasts by its size statistics.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leavewise.functions import OPEN_DATE, is_open, latest_first, open_date
@@ -61,79 +61,120 @@ def assignment_pay_pairs(dept_emp: DataFrame, salaries: DataFrame) -> DataFrame:
     return spells.join(pay, "emp_no", "inner").select("emp_no", "dept_no", "dept_to_date", "salary", "pay_to_date")
 
 
+# Packed sort keys. ``max`` over a struct forces a sort-based aggregation (a struct
+# is not a fixed-width buffer), so the snapshot packs each ordering into one long
+# and keeps Spark's hash aggregation with map-side combining.
+_DATE_BITS = 22  # day numbers of years 0001-9999, shifted to start at 1; 0 is NULL
+_DATE_SHIFT = 719163  # days from 0001-01-01 to 1970-01-01, plus one
+_SALARY_BITS = 33  # any INT shifted to start at 1; 0 is NULL
+_DEPT_BITS = 20  # department ranks below 2**20
+
+
+def _date_code(c: str) -> Column:
+    return F.coalesce(F.unix_date(F.col(c)).cast("long") + _DATE_SHIFT, F.lit(0).cast("long"))
+
+
+def _date_decode(code: Column) -> Column:
+    return F.when(code > 0, F.date_from_unix_date((code - _DATE_SHIFT).cast("int")))
+
+
+def ranked_departments(departments: DataFrame) -> DataFrame:
+    """Departments with ``dept_rank``: 1 for the lowest ``dept_no`` (codes are unique)."""
+    rank = F.row_number().over(Window.orderBy("dept_no"))
+    guarded = F.when(rank < (1 << _DEPT_BITS), rank).otherwise(
+        F.raise_error(F.lit(f"more than {(1 << _DEPT_BITS) - 1} department codes"))
+    )
+    return departments.select("dept_no", "dept_name").withColumn("dept_rank", guarded.cast("long"))
+
+
 def assignment_summary(dept_emp: DataFrame, departments: DataFrame) -> DataFrame:
     """One row per person in ``dept_emp``.
 
     ``spell_rows`` counts their rows, ``open_spells`` their open rows (unknown codes
     included), ``open_known_spells`` their open rows with a known code, and
-    ``latest_known`` is the struct of their latest known spell: latest ``to_date``
-    (NULL last), then lowest ``dept_no``, then latest ``from_date``.
+    ``latest_known`` is the struct ``(dept_no, dept_name, to_date)`` of their latest
+    known spell: latest ``to_date`` (NULL last), then lowest ``dept_no``. People with
+    no known spell have a NULL ``latest_known``.
     """
-    has_from = "from_date" in dept_emp.columns
-    spells = dept_emp.join(departments.select("dept_no", "dept_name"), "dept_no", "left")
-    key = F.struct(
-        latest_first("to_date").alias("k_to"),
-        F.col("dept_no"),
-        (latest_first("from_date") if has_from else F.lit(0).cast("long")).alias("k_from"),
-        F.col("dept_name"),
-        (F.col("from_date") if has_from else F.lit(None).cast("date")).alias("from_date"),
-        F.col("to_date"),
+    ranked = ranked_departments(departments)
+    spells = dept_emp.select("emp_no", "dept_no", "to_date").join(ranked, "dept_no", "left")
+    packed = F.when(
+        F.col("dept_rank").isNotNull(),
+        F.shiftleft(_date_code("to_date"), _DEPT_BITS) + ((1 << _DEPT_BITS) - 1 - F.col("dept_rank")),
     )
-    known = F.col("dept_name").isNotNull()
-    return spells.groupBy("emp_no").agg(
+    people = spells.groupBy("emp_no").agg(
         F.count(F.lit(1)).alias("spell_rows"),
         F.count_if(is_open("to_date")).alias("open_spells"),
-        F.count_if(is_open("to_date") & known).alias("open_known_spells"),
-        F.min(F.when(known, key)).alias("latest_known"),
+        F.count_if(is_open("to_date") & F.col("dept_rank").isNotNull()).alias("open_known_spells"),
+        F.max(packed).alias("_latest"),
     )
+    latest_rank = (1 << _DEPT_BITS) - 1 - F.col("_latest").bitwiseAND(F.lit((1 << _DEPT_BITS) - 1))
+    people = people.withColumn("_rank", F.when(F.col("_latest").isNotNull(), latest_rank))
+    people = people.join(
+        ranked.select(F.col("dept_rank").alias("_rank"), "dept_no", "dept_name"), "_rank", "left"
+    )
+    latest = F.when(
+        F.col("_latest").isNotNull(),
+        F.struct(
+            F.col("dept_no"),
+            F.col("dept_name"),
+            _date_decode(F.shiftright(F.col("_latest"), _DEPT_BITS)).alias("to_date"),
+        ),
+    )
+    return people.select("emp_no", "spell_rows", "open_spells", "open_known_spells", latest.alias("latest_known"))
 
 
 def pay_summary(salaries: DataFrame) -> DataFrame:
     """One row per person in ``salaries``.
 
-    ``pay_rows`` and ``open_pay_rows`` count rows; ``latest_pay`` is the struct of the
-    latest row: latest ``to_date`` (open is latest, NULL lowest), then highest
-    ``salary`` (NULL lowest), then latest ``from_date``; ``last_pay_end`` is the
-    latest non-null end date.
+    ``pay_rows`` and ``open_pay_rows`` count rows; ``latest_pay`` is the struct
+    ``(to_date, salary)`` of the latest row: latest ``to_date`` (open is latest, NULL
+    lowest), then highest ``salary`` (NULL lowest); ``last_pay_end`` is the latest
+    non-null end date.
     """
-    has_from = "from_date" in salaries.columns
-    latest = F.max(
-        F.struct(
-            "to_date",
-            "salary",
-            (F.col("from_date") if has_from else F.lit(None).cast("date")).alias("from_date"),
-        )
-    )
-    return salaries.groupBy("emp_no").agg(
+    salary_code = F.coalesce(F.col("salary").cast("long") + ((1 << 31) + 1), F.lit(0).cast("long"))
+    packed = F.shiftleft(_date_code("to_date"), _SALARY_BITS) + salary_code
+    people = salaries.groupBy("emp_no").agg(
         F.count(F.lit(1)).alias("pay_rows"),
         F.count_if(is_open("to_date")).alias("open_pay_rows"),
-        latest.alias("latest_pay"),
+        F.max(packed).alias("_latest"),
         F.max("to_date").alias("last_pay_end"),
     )
+    code = F.col("_latest").bitwiseAND(F.lit((1 << _SALARY_BITS) - 1))
+    latest = F.struct(
+        _date_decode(F.shiftright(F.col("_latest"), _SALARY_BITS)).alias("to_date"),
+        F.when(code > 0, code - ((1 << 31) + 1)).cast("int").alias("salary"),
+    )
+    return people.select("emp_no", "pay_rows", "open_pay_rows", latest.alias("latest_pay"), "last_pay_end")
 
 
 def latest_pay_per_person(salaries: DataFrame) -> DataFrame:
-    """Each person's most recent pay row (see :func:`pay_summary` for the order)."""
-    return pay_summary(salaries).select(
-        "emp_no",
-        F.col("latest_pay.salary").alias("salary"),
-        F.col("latest_pay.from_date").alias("from_date"),
-        F.col("latest_pay.to_date").alias("to_date"),
+    """Each person's most recent pay row: latest ``to_date`` (open is latest, NULL
+    lowest), then highest ``salary`` (NULL lowest), then latest ``from_date``.
+
+    The three-part order does not fit one packed long, so this uses ``max`` over a
+    struct (a sort-based aggregation that still combines map-side).
+    """
+    latest = F.max(F.struct("to_date", "salary", "from_date")).alias("latest")
+    return salaries.groupBy("emp_no").agg(latest).select(
+        "emp_no", "latest.salary", "latest.from_date", "latest.to_date"
     )
 
 
 def latest_assignment_per_person(dept_emp: DataFrame, departments: DataFrame) -> DataFrame:
-    """Each person's most recent spell with a known department."""
-    return (
-        assignment_summary(dept_emp, departments)
-        .where(F.col("latest_known").isNotNull())
-        .select(
-            "emp_no",
-            F.col("latest_known.dept_no").alias("dept_no"),
-            F.col("latest_known.dept_name").alias("dept_name"),
-            F.col("latest_known.from_date").alias("from_date"),
-            F.col("latest_known.to_date").alias("to_date"),
-        )
+    """Each person's most recent spell with a known department: latest ``to_date``
+    (NULL last), then lowest ``dept_no``, then latest ``from_date``."""
+    key = F.struct(
+        latest_first("to_date").alias("k_to"),
+        F.col("dept_no"),
+        latest_first("from_date").alias("k_from"),
+        F.col("dept_name"),
+        F.col("from_date"),
+        F.col("to_date"),
+    )
+    spells = named_assignments(dept_emp, departments)
+    return spells.groupBy("emp_no").agg(F.min(key).alias("latest")).select(
+        "emp_no", "latest.dept_no", "latest.dept_name", "latest.from_date", "latest.to_date"
     )
 
 
