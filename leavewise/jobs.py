@@ -317,3 +317,19 @@ def band_membership_agreement(spark: SparkSession, path: str) -> DataFrame:
 def attrition_study(spark: SparkSession, path: str) -> DataFrame:
     """Run every step, keep the shared results, and return rate and tenure per band."""
     return study.run_study(load_hr_tables(spark, path)).band_rate_and_tenure
+
+
+# --- streaming -------------------------------------------------------------------
+
+
+def streaming_department_rates(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the histories under ``path`` to completion and return the published rates.
+
+    Progress, state and results go to a new folder under the session's
+    ``spark.checkpoint.dir``.
+    """
+    from leavewise import streaming
+
+    t = load_hr_tables(spark, path)
+    run = streaming.new_run_folder(spark, "department-rates")
+    return streaming.run_to_completion(spark, path, f"{run}/output", f"{run}/checkpoint", t.departments)
