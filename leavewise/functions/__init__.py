@@ -10,6 +10,7 @@ from leavewise.functions.columns import (
     latest_first,
     mean_half_up,
     open_date,
+    open_flag,
     pct_half_up,
 )
 
@@ -23,5 +24,6 @@ __all__ = [
     "latest_first",
     "mean_half_up",
     "open_date",
+    "open_flag",
     "pct_half_up",
 ]

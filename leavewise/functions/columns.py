@@ -36,8 +36,17 @@ def open_date() -> Column:
 
 
 def is_open(to_date: Column | str = "to_date", open_on: _dt.date = OPEN_DATE) -> Column:
-    """True when the row's end date equals the open marker; a null end is not open."""
-    return F.coalesce(_col(to_date) == F.lit(open_on), F.lit(False))
+    """True when the row's end date equals the open marker, NULL for a NULL end.
+
+    A NULL end is therefore never kept by a filter or counted by ``count_if``, and
+    the plain equality reaches the Parquet scan as a pushed filter.
+    """
+    return _col(to_date) == F.lit(open_on)
+
+
+def open_flag(to_date: Column | str = "to_date", open_on: _dt.date = OPEN_DATE) -> Column:
+    """``is_open`` as a non-null boolean (False for a NULL end), for stored flags."""
+    return F.coalesce(is_open(to_date, open_on), F.lit(False))
 
 
 def _exact_quotient(num: Column, den: Column) -> Column:

@@ -37,11 +37,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from leavewise.functions import is_open, pct_half_up
+from leavewise.functions import open_flag, pct_half_up
 from leavewise.plans.snapshot import _DEPT_BITS, _date_code, ranked_departments
 from leavewise.sources.hr import REQUIRED_COLUMNS
 
-_EVENT_COLUMNS = ["emp_no", "is_spell", "is_open", "dept_name", "spell_key"]
 
 _STATE_SCHEMA = T.StructType(
     [
@@ -78,14 +77,14 @@ def history_events(dept_emp: DataFrame, salaries: DataFrame, departments: DataFr
     spell_rows = spells.select(
         "emp_no",
         F.lit(True).alias("is_spell"),
-        is_open("to_date").alias("is_open"),
+        open_flag("to_date").alias("is_open"),
         "dept_name",
         spell_key.alias("spell_key"),
     )
     pay_rows = salaries.select(
         "emp_no",
         F.lit(False).alias("is_spell"),
-        is_open("to_date").alias("is_open"),
+        open_flag("to_date").alias("is_open"),
         F.lit(None).cast("string").alias("dept_name"),
         F.lit(None).cast("long").alias("spell_key"),
     )
