@@ -17,7 +17,7 @@ from leavewise.plans.snapshot import with_hire_date
 _KEY = ["emp_no", "dept_name", "salary", "departed_employees"]
 
 
-def band_membership_agreement(snapshot: DataFrame, employees: DataFrame) -> DataFrame:
+def band_membership_agreement(snapshot: DataFrame, employees: DataFrame, strategy: str | None = None) -> DataFrame:
     """Snapshot rows banded differently by the two reports.
 
     Columns: the row's ``emp_no``, ``dept_name``, ``salary`` and ``departed_employees``,
@@ -26,8 +26,8 @@ def band_membership_agreement(snapshot: DataFrame, employees: DataFrame) -> Data
     (``moved`` or ``not_in_employees``). Rows are compared as multisets per key, so
     exact copies never pair up wrongly.
     """
-    rate_side = salary_bands(snapshot, ["dept_name"]).select(*_KEY, "salary_bucket", F.lit("rate").alias("_side"))
-    tenure_side = salary_bands(with_hire_date(snapshot, employees), ["dept_name"]).select(
+    rate_side = salary_bands(snapshot, ["dept_name"], strategy=strategy).select(*_KEY, "salary_bucket", F.lit("rate").alias("_side"))
+    tenure_side = salary_bands(with_hire_date(snapshot, employees), ["dept_name"], strategy=strategy).select(
         *_KEY, "salary_bucket", F.lit("tenure").alias("_side")
     )
     both = rate_side.unionByName(tenure_side)

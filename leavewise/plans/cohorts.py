@@ -24,9 +24,9 @@ def with_hire_year(snapshot_hired: DataFrame) -> DataFrame:
     return snapshot_hired.withColumn("hire_year", F.year("hire_date"))
 
 
-def cohort_banded(snapshot_hired: DataFrame) -> DataFrame:
+def cohort_banded(snapshot_hired: DataFrame, strategy: str | None = None) -> DataFrame:
     """All snapshot columns plus ``hire_year`` and the hire-year quartile."""
-    return salary_bands(with_hire_year(snapshot_hired), ["hire_year"])
+    return salary_bands(with_hire_year(snapshot_hired), ["hire_year"], strategy=strategy)
 
 
 def cohort_bands(banded: DataFrame) -> DataFrame:
@@ -104,9 +104,9 @@ def cohort_band_edges(banded: DataFrame) -> DataFrame:
     )
 
 
-def cohort_leaver_tenure_by_band(snapshot_hired: DataFrame) -> DataFrame:
+def cohort_leaver_tenure_by_band(snapshot_hired: DataFrame, strategy: str | None = None) -> DataFrame:
     """Leavers and their mean tenure per hire year and hire-year quartile."""
-    banded = salary_bands(with_tenure(with_hire_year(snapshot_hired)), ["hire_year"])
+    banded = salary_bands(with_tenure(with_hire_year(snapshot_hired)), ["hire_year"], strategy=strategy)
     cells = banded.groupBy("hire_year", "salary_bucket").agg(
         F.count_if(F.col("departed_employees") == 1).alias("leavers"), *_leaver_mean()
     )

@@ -6,7 +6,7 @@ merge and a department with nobody has no row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leavewise.functions import band_label, pct_half_up
@@ -26,9 +26,9 @@ def company_departure_rate(snapshot: DataFrame) -> DataFrame:
     return counts.withColumn("departure_rate", pct_half_up("departed_employees", "total_employees"))
 
 
-def department_bands(snapshot: DataFrame) -> DataFrame:
+def department_bands(snapshot: DataFrame, strategy: str | None = None) -> DataFrame:
     """Each snapshot row with its salary quartile within its department."""
-    return salary_bands(snapshot, ["dept_name"])
+    return salary_bands(snapshot, ["dept_name"], strategy=strategy)
 
 
 def band_cell_counts(banded: DataFrame, keys: list[str], rate: str = "departed_rate") -> DataFrame:
@@ -39,9 +39,11 @@ def band_cell_counts(banded: DataFrame, keys: list[str], rate: str = "departed_r
     return counts.withColumn(rate, pct_half_up("departed_employees_count", "total_employees"))
 
 
-def department_band_counts(snapshot: DataFrame, banded: DataFrame | None = None) -> DataFrame:
+def department_band_counts(
+    snapshot: DataFrame, banded: DataFrame | None = None, strategy: str | None = None
+) -> DataFrame:
     """Leavers, size and departure rate per department and numeric quartile."""
-    banded = department_bands(snapshot) if banded is None else banded
+    banded = department_bands(snapshot, strategy) if banded is None else banded
     return band_cell_counts(banded, ["dept_name", "salary_bucket"]).select(
         "dept_name", "salary_bucket", "departed_employees_count", "total_employees", "departed_rate"
     )
@@ -97,7 +99,7 @@ def leaver_share_by_department(snapshot: DataFrame) -> DataFrame:
     counts = snapshot.where(F.col("departed_employees") == 1).groupBy("dept_name").agg(
         F.count(F.lit(1)).alias("leavers")
     )
-    total = counts.select(F.sum("leavers")).scalar()
+    total = F.sum("leavers").over(Window.partitionBy())
     return counts.withColumn("share_pct", pct_half_up(F.col("leavers"), total))
 
 

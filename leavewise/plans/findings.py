@@ -39,9 +39,9 @@ def company_rate_by_band(band_counts: DataFrame) -> DataFrame:
     return _labelled_band_rates(pooled)
 
 
-def company_rate_by_band_single_cut(snapshot: DataFrame) -> DataFrame:
+def company_rate_by_band_single_cut(snapshot: DataFrame, strategy: str | None = None) -> DataFrame:
     """Company-wide rate per quartile, with one set of quartiles cut over all staff."""
-    cells = band_cell_counts(salary_bands(snapshot, []), ["salary_bucket"])
+    cells = band_cell_counts(salary_bands(snapshot, [], strategy=strategy), ["salary_bucket"])
     return _labelled_band_rates(cells)
 
 
@@ -114,11 +114,12 @@ def volume_ranking(band_counts: DataFrame, top: int = 2) -> DataFrame:
     The total counts leavers in *all* bands; the running share accumulates counts
     and is rounded once.
     """
-    total = band_counts.select(F.sum("departed_employees_count")).scalar()
     order = [F.col("departed_employees_count").desc(), F.col("dept_name").asc()]
     w = Window.orderBy(*order)
+    total = F.col("_total")
     ranked = (
-        band_counts.where(F.col("salary_bucket") == 1)
+        band_counts.withColumn("_total", F.sum("departed_employees_count").over(Window.partitionBy()))
+        .where(F.col("salary_bucket") == 1)
         .withColumn("volume_rank", F.row_number().over(w))
         .withColumn(
             "_running", F.sum("departed_employees_count").over(w.rowsBetween(Window.unboundedPreceding, 0))

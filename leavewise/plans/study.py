@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from leavewise.operators import drop_result, keep_result
 from leavewise.plans import cohorts, departments, findings, snapshot, tenure
+from leavewise.plans.banding import strategy_for_inputs
 from leavewise.sources import HRTables
 
 LEAVERS_VIEW = "departed_employees"
@@ -49,6 +50,7 @@ def materialize_snapshot(tables: HRTables, name: str = SNAPSHOT_VIEW, durable: b
 
 def run_study(tables: HRTables, leaver_floor: int = cohorts.LEAVER_FLOOR, durable: bool | None = None) -> StudyResults:
     """Run every step from the four tables; kept results replace those of an earlier run."""
+    strategy = strategy_for_inputs(tables.dept_emp, tables.salaries, tables.departments, tables.employees)
     leaver_rows = keep_result(
         snapshot.leavers(tables.dept_emp, tables.salaries, tables.departments), LEAVERS_VIEW, durable=durable
     )
@@ -56,14 +58,16 @@ def run_study(tables: HRTables, leaver_floor: int = cohorts.LEAVER_FLOOR, durabl
     snap = keep_result(current.unionByName(leaver_rows), SNAPSHOT_VIEW, durable=durable)
 
     by_department = departments.rate_by_department(snap)
-    band_counts = keep_result(departments.department_band_counts(snap), BAND_COUNTS_VIEW, durable=durable)
+    band_counts = keep_result(
+        departments.department_band_counts(snap, strategy=strategy), BAND_COUNTS_VIEW, durable=durable
+    )
     labelled = departments.rate_by_department_band(band_counts)
 
     hired = snapshot.with_hire_date(snap, tables.employees)
-    tenure_by_band = keep_result(tenure.leaver_tenure_by_band(hired), TENURE_VIEW, durable=durable)
+    tenure_by_band = keep_result(tenure.leaver_tenure_by_band(hired, strategy), TENURE_VIEW, durable=durable)
     side_by_side = tenure.band_rate_and_tenure(band_counts, tenure_by_band)
 
-    cohort_banded = cohorts.cohort_banded(hired)
+    cohort_banded = cohorts.cohort_banded(hired, strategy)
     cohort_band_rates = cohorts.rate_by_cohort_band(cohort_banded)
     cells = cohorts.cohort_department_band_cells(cohort_banded)
     floored = cohorts.rate_by_cohort_department_band(cells, leaver_floor)

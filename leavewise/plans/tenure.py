@@ -36,9 +36,9 @@ def _finish_mean(df: DataFrame, out: str = "average_tenure") -> DataFrame:
     return df.withColumn(out, mean_half_up("_tenure_sum", "_tenure_n")).drop("_tenure_sum", "_tenure_n")
 
 
-def leaver_tenure_by_band(snapshot_hired: DataFrame) -> DataFrame:
+def leaver_tenure_by_band(snapshot_hired: DataFrame, strategy: str | None = None) -> DataFrame:
     """Mean leaver tenure per department and quartile, quartiles cut over everyone."""
-    banded = salary_bands(with_tenure(snapshot_hired), ["dept_name"])
+    banded = salary_bands(with_tenure(snapshot_hired), ["dept_name"], strategy=strategy)
     cells = banded.groupBy("dept_name", "salary_bucket").agg(*_leaver_mean())
     return _finish_mean(cells).select("dept_name", "salary_bucket", "average_tenure")
 
