@@ -262,6 +262,14 @@ def volume_ranking(spark: SparkSession, path: str) -> DataFrame:
     return findings.volume_ranking(_band_counts(spark, path))
 
 
+def leaver_tenure_band_gap(spark: SparkSession, path: str) -> DataFrame:
+    return findings.leaver_tenure_band_gap(leaver_tenure_by_band(spark, path))
+
+
+def cohort_band_rate_pivot(spark: SparkSession, path: str) -> DataFrame:
+    return findings.cohort_band_rate_pivot(cohorts.cohort_band_counts(_cohort_banded(spark, path)))
+
+
 # --- approximate -----------------------------------------------------------------
 
 

@@ -132,3 +132,34 @@ def volume_ranking(band_counts: DataFrame, top: int = 2) -> DataFrame:
         pct_half_up(F.col("departed_employees_count"), total).alias("share_pct"),
         pct_half_up(F.col("_running"), total).alias("cumulative_share_pct"),
     )
+
+
+def leaver_tenure_band_gap(tenure_by_band: DataFrame) -> DataFrame:
+    """Per department, band 1's mean leaver tenure against band 4's.
+
+    Tests the second half of the study's step-4 finding: if low-paid leavers
+    are also the shorter-tenured ones, ``gap`` (band 1 minus band 4, exact on the
+    2-place means) is negative and ``bottom_is_shorter`` is true. NULL when either
+    band has no leaver with a hire date.
+    """
+    out = tenure_by_band.groupBy("dept_name").agg(
+        F.max(F.when(F.col("salary_bucket") == 1, F.col("average_tenure"))).alias("bottom_tenure"),
+        F.max(F.when(F.col("salary_bucket") == 4, F.col("average_tenure"))).alias("top_tenure"),
+    )
+    out = out.withColumn("gap", exact_difference("bottom_tenure", "top_tenure"))
+    return out.withColumn("bottom_is_shorter", F.col("gap") < 0)
+
+
+def cohort_band_rate_pivot(cohort_counts: DataFrame) -> DataFrame:
+    """One row per hire year with the departure rate of each hire-year quartile.
+
+    The cohort test reads across each row: the claim holds in a year when
+    ``rate_q1`` is the highest.
+    """
+    return cohort_counts.groupBy("hire_year").agg(
+        F.sum("total_employees").alias("people"),
+        *[
+            F.max(F.when(F.col("salary_bucket") == b, F.col("pct_of_departed_employees"))).alias(f"rate_q{b}")
+            for b in (1, 2, 3, 4)
+        ],
+    )

@@ -414,6 +414,23 @@ FROM (
     WINDOW w AS (ORDER BY departed_employees_count DESC, dept_name ASC))
 WHERE volume_rank <= 2""")
 
+LEAVER_TENURE_BAND_GAP_SQL = _with("""
+SELECT dept_name, bottom_tenure, top_tenure,
+       CAST(round(bottom_tenure * 100) - round(top_tenure * 100) AS DOUBLE) / 100 AS gap,
+       round(bottom_tenure * 100) - round(top_tenure * 100) < 0 AS bottom_is_shorter
+FROM (SELECT dept_name,
+             max(average_tenure) FILTER (WHERE salary_bucket = 1) AS bottom_tenure,
+             max(average_tenure) FILTER (WHERE salary_bucket = 4) AS top_tenure
+      FROM tenure_cells GROUP BY dept_name)""")
+
+COHORT_BAND_RATE_PIVOT_SQL = _with("""
+SELECT hire_year, sum(total_employees) AS people,
+       max(pct_of_departed_employees) FILTER (WHERE salary_bucket = 1) AS rate_q1,
+       max(pct_of_departed_employees) FILTER (WHERE salary_bucket = 2) AS rate_q2,
+       max(pct_of_departed_employees) FILTER (WHERE salary_bucket = 3) AS rate_q3,
+       max(pct_of_departed_employees) FILTER (WHERE salary_bucket = 4) AS rate_q4
+FROM cohort_cells GROUP BY hire_year""")
+
 # --- data quality --------------------------------------------------------------
 
 MULTI_ROW_SNAPSHOT_PEOPLE_SQL = _with("""
@@ -513,6 +530,8 @@ REPORT_SQL: dict[str, str] = {
     "band_gap_consistency": BAND_GAP_CONSISTENCY_SQL,
     "severity_ranking": SEVERITY_RANKING_SQL,
     "volume_ranking": VOLUME_RANKING_SQL,
+    "leaver_tenure_band_gap": LEAVER_TENURE_BAND_GAP_SQL,
+    "cohort_band_rate_pivot": COHORT_BAND_RATE_PIVOT_SQL,
     "multi_row_snapshot_people": MULTI_ROW_SNAPSHOT_PEOPLE_SQL,
     "open_pay_leavers": OPEN_PAY_LEAVERS_SQL,
     "unpaid_leavers": UNPAID_LEAVERS_SQL,
