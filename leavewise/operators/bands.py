@@ -132,8 +132,8 @@ def ntile_bands_window(
     n_bands: int = 4,
     out: str = "salary_bucket",
 ) -> DataFrame:
-    """The same bands with a plain window: one task per group. Kept as the reference
-    behaviour for tests and for inputs known to hold only small groups."""
+    """The same bands with a plain window: one task per group. Fewer stages, so it is
+    the better plan for inputs known to hold only small groups."""
     w = (Window.partitionBy(*group_by) if group_by else Window.partitionBy()).orderBy(
         *[F.col(c).asc_nulls_first() for c in order_by]
     )

@@ -13,10 +13,11 @@ cannot produce the rates. Instead:
    batch it emits only the *change* of that person's contribution to the
    department totals (leavers and current rows per department).
 3. A ``foreachBatch`` sink adds the changes to the previous totals and writes the
-   new totals under ``<output>/totals/batch_id=<id>``. A replayed batch rewrites
-   the same folder with the same rows, so the sink is idempotent, and progress
-   plus state live in the checkpoint location, so a restarted query resumes
-   without losing or double counting rows.
+   new totals to a new folder ``<output>/totals/batch_id=<id>/attempt=<uuid>``.
+   A replayed batch computes the same rows from the same previous totals, and
+   readers take one attempt per batch, so the sink is idempotent without ever
+   deleting output. Progress and state live in the checkpoint location, so a
+   restarted query resumes without losing or double counting rows.
 
 Per batch the work grows with the rows that arrived, not with the number of
 people already seen.
@@ -162,6 +163,13 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def _latest_totals(history: DataFrame) -> DataFrame:
+    """Totals of the latest batch in ``history``, from its first attempt (all attempts are equal)."""
+    latest = history.where(F.col("batch_id") == history.agg(F.max("batch_id")).scalar())
+    first = latest.where(F.col("attempt") == latest.agg(F.min("attempt")).scalar())
+    return first.drop("batch_id", "attempt")
+
+
 def _publisher(output: str):
     def publish(changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
@@ -172,9 +180,7 @@ def _publisher(output: str):
             "dept_name", F.col("d_departed").alias("departed_employees"), F.col("d_current").alias("current_employees")
         )
         if _path_exists(spark, _totals_path(output)):
-            history = spark.read.parquet(_totals_path(output)).where(F.col("batch_id") < batch_id)
-            last = history.agg(F.max("batch_id")).scalar()
-            previous = history.where(F.col("batch_id") == last).drop("batch_id")
+            previous = _latest_totals(spark.read.parquet(_totals_path(output)).where(F.col("batch_id") < batch_id))
             merged = previous.join(delta, "dept_name", "full_outer")
             totals = merged.select(
                 "dept_name",
@@ -190,7 +196,8 @@ def _publisher(output: str):
             F.col("departed_employees").cast("long").alias("departed_employees"),
             F.col("current_employees").cast("long").alias("current_employees"),
         )
-        totals.coalesce(1).write.mode("overwrite").parquet(f"{_totals_path(output)}/batch_id={batch_id}")
+        attempt = f"{_totals_path(output)}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+        totals.coalesce(1).write.mode("errorifexists").parquet(attempt)
 
     return publish
 
@@ -220,9 +227,7 @@ def read_department_rates(spark: SparkSession, output: str) -> DataFrame:
     Departments whose rows all moved away have zero totals and no row, as in the
     batch report.
     """
-    history = spark.read.parquet(_totals_path(output))
-    last = history.agg(F.max("batch_id")).scalar()
-    latest = history.where(F.col("batch_id") == last).drop("batch_id")
+    latest = _latest_totals(spark.read.parquet(_totals_path(output)))
     latest = latest.withColumn("total_employees", F.col("departed_employees") + F.col("current_employees"))
     return latest.where(F.col("total_employees") > 0).select(
         "dept_name",
