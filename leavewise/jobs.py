@@ -9,7 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leavewise.plans import agreement, approx, cohorts, departments, findings, quality, snapshot, study, tenure
+from leavewise.plans import (
+    agreement,
+    approx,
+    cohorts,
+    common_date,
+    departments,
+    findings,
+    quality,
+    snapshot,
+    study,
+    tenure,
+)
 from leavewise.sources import load_hr_tables, table_row_counts
 
 
@@ -281,6 +292,12 @@ def approx_company_rate_by_band(spark: SparkSession, path: str) -> DataFrame:
     return approx.approx_company_rate_by_band(_snap(spark, path)[1])
 
 
+def rate_by_band_at_common_date(spark: SparkSession, path: str) -> DataFrame:
+    """Quartile departure rates with everyone's pay read on the same 1 January, year by year."""
+    t = load_hr_tables(spark, path)
+    return common_date.rate_by_band_at_common_date(t.dept_emp, t.salaries, t.departments)
+
+
 # --- data quality ------------------------------------------------------------------
 
 

@@ -46,7 +46,8 @@ def unpaid_leavers(dept_emp: DataFrame, salaries: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("spells"), F.count_if(is_open("to_date")).alias("_open")
     )
     left = spells.where(F.col("_open") == 0).select("emp_no", "spells")
-    return left.join(salaries.select("emp_no"), "emp_no", "left_anti")
+    paid = salaries.select("emp_no").distinct()
+    return left.join(paid, "emp_no", "left_anti")
 
 
 def unpaid_current_staff(dept_emp: DataFrame, salaries: DataFrame, departments: DataFrame) -> DataFrame:

@@ -46,8 +46,12 @@ def unknown_department_assignments(dept_emp: DataFrame, departments: DataFrame)
 
 
 def leaver_assignments(dept_emp: DataFrame) -> DataFrame:
-    """All spells of people with no open spell; a transfer is not a departure."""
-    open_people = dept_emp.where(is_open("to_date")).select("emp_no")
+    """All spells of people with no open spell; a transfer is not a departure.
+
+    The open people are de-duplicated first, so a person with very many open rows
+    is collapsed map-side instead of being buffered whole by the join.
+    """
+    open_people = dept_emp.where(is_open("to_date")).select("emp_no").distinct()
     return dept_emp.join(open_people, "emp_no", "left_anti").select("emp_no", "dept_no", "from_date", "to_date")
 
 

@@ -476,6 +476,51 @@ UNION ALL SELECT 'people_with_several_snapshot_rows',
 
 
 #: Report name -> SQL text, for every report with one exact answer.
+#: Staff on every 1 January up to the latest pay change, with pay and department
+#: from the latest-starting covering rows, banded within department and year.
+RATE_BY_BAND_AT_COMMON_DATE_SQL = f"""
+WITH cap AS (SELECT max(from_date) AS cap FROM salaries),
+years AS (
+    SELECT CAST(y AS INTEGER) AS measure_year, make_date(CAST(y AS INTEGER), 1, 1) AS d
+    FROM (SELECT unnest(range(
+        (SELECT CAST(min(year(from_date)) AS BIGINT) FROM (SELECT from_date FROM dept_emp
+                                                            UNION ALL SELECT from_date FROM salaries)),
+        (SELECT CAST(year(cap) AS BIGINT) + 1 FROM cap))) AS y)
+    WHERE make_date(CAST(y AS INTEGER), 1, 1) <= (SELECT cap FROM cap)
+),
+pay_on AS (
+    SELECT s.emp_no, y.measure_year, s.salary,
+           row_number() OVER (PARTITION BY s.emp_no, y.measure_year
+                              ORDER BY s.from_date DESC, s.salary DESC NULLS LAST) AS rn
+    FROM salaries s JOIN years y ON s.from_date <= y.d AND y.d < s.to_date
+),
+spell_on AS (
+    SELECT d.emp_no, y.measure_year, p.dept_name,
+           row_number() OVER (PARTITION BY d.emp_no, y.measure_year ORDER BY d.from_date DESC, d.dept_no) AS rn
+    FROM dept_emp d JOIN departments p ON d.dept_no = p.dept_no
+    JOIN years y ON d.from_date <= y.d AND y.d < d.to_date
+),
+status AS (
+    SELECT emp_no, count(*) FILTER (WHERE to_date = {OPEN}) AS open_spells, max(to_date) AS last_end
+    FROM dept_emp GROUP BY emp_no
+),
+staff AS (
+    SELECT p.emp_no, p.measure_year, s.dept_name, p.salary,
+           CASE WHEN st.open_spells = 0 AND st.last_end < make_date(p.measure_year + 1, 1, 1)
+                THEN 1 ELSE 0 END AS departed_employees
+    FROM pay_on p
+    JOIN spell_on s ON s.emp_no = p.emp_no AND s.measure_year = p.measure_year AND s.rn = 1
+    JOIN status st ON st.emp_no = p.emp_no
+    WHERE p.rn = 1
+),
+banded AS (SELECT *, {_ntile("measure_year, dept_name")} AS salary_bucket FROM staff)
+SELECT make_date(measure_year, 1, 1) AS measure_date, salary_bucket, {_label("salary_bucket")} AS salary_category,
+       count(*) FILTER (WHERE departed_employees = 1) AS departed_employees_count,
+       count(*) AS total_employees,
+       {_rate("count(*) FILTER (WHERE departed_employees = 1)", "count(*)")} AS departed_rate
+FROM banded GROUP BY measure_year, salary_bucket"""
+
+
 REPORT_SQL: dict[str, str] = {
     "hr_table_counts": HR_TABLE_COUNTS_SQL,
     "open_assignments": OPEN_ASSIGNMENTS_SQL,
@@ -537,4 +582,5 @@ REPORT_SQL: dict[str, str] = {
     "unpaid_leavers": UNPAID_LEAVERS_SQL,
     "unpaid_current_staff": UNPAID_CURRENT_STAFF_SQL,
     "input_quality_report": INPUT_QUALITY_REPORT_SQL,
+    "rate_by_band_at_common_date": RATE_BY_BAND_AT_COMMON_DATE_SQL,
 }
