@@ -6,7 +6,7 @@ twice, skips, or gives an odd value, so a reader can judge the figures.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leavewise.functions import is_open
@@ -62,13 +62,18 @@ def unpaid_current_staff(dept_emp: DataFrame, salaries: DataFrame, departments:
     )
 
 
-def _repeated_rows(df: DataFrame) -> DataFrame:
-    """Rows minus distinct rows, via a count per distinct row (combined map-side)."""
-    return (
-        df.groupBy(*df.columns)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0).cast("long")).alias("row_count"))
-    )
+def _row_checks(df: DataFrame, counted: dict[str, Column], repeated: str) -> tuple[DataFrame, list[Column]]:
+    """A history counted per distinct row, and the aggregations that read its checks from it.
+
+    The count per distinct row combines map-side. ``repeated`` (rows minus distinct
+    rows) and each condition in ``counted`` (tested on a distinct row and weighted by
+    its count) then come from the same scan and shuffle, instead of one pass each.
+    """
+    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    zero = F.lit(0).cast("long")
+    aggs = [F.coalesce(F.sum(F.col("_n") - 1), zero).alias(repeated)]
+    aggs += [F.coalesce(F.sum(F.when(cond, F.col("_n"))), zero).alias(name) for name, cond in counted.items()]
+    return grouped, aggs
 
 
 def input_quality_report(
@@ -81,17 +86,21 @@ def input_quality_report(
 ) -> DataFrame:
     """Eleven named counts of irregular rows and people; zero counts are reported."""
     known = departments.select("dept_no", F.lit(True).alias("_known"))
-    spells = dept_emp.join(known, "dept_no", "left")
-    spell_checks = spells.agg(
-        F.count_if(F.col("_known").isNull()).alias("unknown_department_rows"),
-        F.count_if(F.col("to_date").isNull()).alias("null_assignment_end_rows"),
+    spell_rows, spell_aggs = _row_checks(
+        dept_emp,
+        {
+            "unknown_department_rows": F.col("_known").isNull(),
+            "null_assignment_end_rows": F.col("to_date").isNull(),
+        },
+        "repeated_assignment_rows",
     )
-    pay_checks = salaries.agg(
-        F.count_if(F.col("to_date").isNull()).alias("null_pay_end_rows"),
-        F.count_if(F.col("salary").isNull()).alias("null_salary_rows"),
+    spell_checks = spell_rows.join(known, "dept_no", "left").agg(*spell_aggs)
+    pay_rows, pay_aggs = _row_checks(
+        salaries,
+        {"null_pay_end_rows": F.col("to_date").isNull(), "null_salary_rows": F.col("salary").isNull()},
+        "repeated_pay_rows",
     )
-    repeated_spells = _repeated_rows(dept_emp).withColumnRenamed("row_count", "repeated_assignment_rows")
-    repeated_pay = _repeated_rows(salaries).withColumnRenamed("row_count", "repeated_pay_rows")
+    pay_checks = pay_rows.agg(*pay_aggs)
 
     people = assignment_summary(dept_emp, departments).join(pay_summary(salaries), "emp_no", "full_outer")
     people = people.join(employees.select("emp_no", F.lit(True).alias("_listed")), "emp_no", "left")
@@ -129,8 +138,8 @@ def input_quality_report(
         "null_assignment_end_rows": spell_checks,
         "null_pay_end_rows": pay_checks,
         "null_salary_rows": pay_checks,
-        "repeated_assignment_rows": repeated_spells,
-        "repeated_pay_rows": repeated_pay,
+        "repeated_assignment_rows": spell_checks,
+        "repeated_pay_rows": pay_checks,
         "history_people_not_in_employees": person_checks,
         "current_without_open_pay": person_checks,
         "leavers_without_pay": person_checks,
