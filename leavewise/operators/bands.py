@@ -13,8 +13,14 @@ This operator gives the same bands from counts instead:
    broadcasts when the cell table is small (checked at run time by AQE) and
    shuffles otherwise.
 3. Only cells that straddle a band edge, at most ``n_bands - 1`` per group, go on.
-   They are refined by the next coarse key (for example an id range), and then
-   ranked exactly with ``row_number`` inside the remaining small cells.
+   They are refined by the next coarse key (for example an id range), and then by
+   the whole sort key, each time by the same count-and-join step.
+4. What is left are at most ``n_bands - 1`` sets per group of rows equal on every
+   sort key. NTILE may order such rows in any way, so only the number of them in
+   each band is fixed. Each distinct row is counted, the count is split over the
+   bands its ranks cover, and that many copies of the row are produced per band,
+   in chunks spread over tasks. No task ever ranks or holds a whole set, even
+   when one person holds a third of all rows.
 
 The band of rank ``r`` (1-based) in a group of ``n`` rows follows NTILE: with
 ``q = n div k`` and ``m = n mod k`` the first ``m`` bands hold ``q + 1`` rows and
@@ -66,6 +72,7 @@ def ntile_bands(
     n_bands: int = 4,
     out: str = "salary_bucket",
     refine: Column | None = None,
+    chunk_rows: int = 1 << 20,
 ) -> DataFrame:
     """Add column ``out`` holding NTILE(``n_bands``) within ``group_by`` in ``order_by`` order.
 
@@ -73,7 +80,10 @@ def ntile_bands(
     ``order_by`` column may receive either of two adjacent bands, as with NTILE.
     ``refine`` is an optional coarse key that never decreases as ``order_by[1]`` grows
     (for example ``shiftright(emp_no, 16)``); it splits a large straddling cell before
-    the final exact ranking. Every column of ``df`` is kept; one row in, one row out.
+    the cells are cut by the whole sort key, so no window sorts more than one id range
+    of distinct keys. Every column of ``df`` is kept and must be groupable; the output
+    holds the same rows as ``df``, each with its band. ``chunk_rows`` bounds the copies
+    of one distinct row that a single task produces.
     """
     if not order_by:
         raise ValueError("order_by needs at least one column")
@@ -85,6 +95,10 @@ def ntile_bands(
     if refine is not None and len(order_by) > 1:
         rows = rows.withColumn(f"{_P}k1", refine)
         level_keys.append(f"{_P}k1")
+    if len(order_by) > 1:
+        # A struct sorts field by field, ascending with NULLs first, like ``order_by``.
+        rows = rows.withColumn(f"{_P}k2", F.struct(*[F.col(c) for c in order_by[1:]]))
+        level_keys.append(f"{_P}k2")
 
     n_col, before, cnt = f"{_P}n", f"{_P}before", f"{_P}c"
     lo, hi = f"{_P}lo", f"{_P}hi"
@@ -114,9 +128,7 @@ def ntile_bands(
         current = joined.where(F.col(lo) != F.col(hi)).withColumnRenamed(before, f"{_P}base").drop(lo, hi)
         parent = cell_keys
 
-    final_w = Window.partitionBy(*parent).orderBy(*[F.col(c).asc_nulls_first() for c in order_by[1:]] or [F.lit(1)])
-    rank = F.col(f"{_P}base") + F.row_number().over(final_w)
-    done.append(current.withColumn(out, ntile_of_rank(rank, F.col(n_col), n_bands)))
+    done.append(_expand_equal_rows(current, parent, original, n_bands, out, chunk_rows))
 
     result = None
     for part in done:
@@ -125,6 +137,56 @@ def ntile_bands(
     return result
 
 
+def _band_first_rank(band: Column, n: Column, n_bands: int) -> Column:
+    """First 1-based rank of ``band`` under NTILE in a group of ``n`` rows."""
+    k = F.lit(n_bands).cast("long")
+    q = F.floor(n / k).cast("long")
+    m = n - q * k
+    b = band.cast("long")
+    return (b - 1) * q + F.least(b - 1, m) + 1
+
+
+def _expand_equal_rows(
+    rows: DataFrame, parent: Sequence[str], original: Sequence[str], n_bands: int, out: str, chunk_rows: int
+) -> DataFrame:
+    """Bands for rows that are equal on every sort key and straddle a band edge.
+
+    ``rows`` carry ``base`` (rows of the group ranked before their key) and the
+    group size. Distinct rows are counted (combined map-side), placed one after
+    another in the order of a hash of the row, and each distinct row's ranks are
+    split over the bands they cover. The row is then produced once per rank, in
+    chunks of at most ``chunk_rows`` that a fixed-count repartition spreads over
+    tasks.
+    """
+    base, n_col, cnt = f"{_P}base", f"{_P}n", f"{_P}c"
+    start, band, take, chunk, size = f"{_P}start", f"{_P}band", f"{_P}take", f"{_P}chunk", f"{_P}size"
+    carried = [c for c in original if c not in parent]
+    distinct = rows.groupBy(*parent, base, n_col, *carried).agg(F.count(F.lit(1)).alias(cnt))
+    within = Window.partitionBy(*parent).orderBy(F.xxhash64(*original)).rowsBetween(Window.unboundedPreceding, -1)
+    placed = distinct.withColumn(
+        start, F.col(base) + F.coalesce(F.sum(cnt).over(within), F.lit(0).cast("long")) + 1
+    )
+    end = F.col(start) + F.col(cnt) - 1
+    lo = ntile_of_rank(F.col(start), F.col(n_col), n_bands)
+    hi = ntile_of_rank(end, F.col(n_col), n_bands)
+    per_band = placed.withColumn(band, F.explode(F.sequence(lo, hi)))
+    band_start = _band_first_rank(F.col(band), F.col(n_col), n_bands)
+    band_end = _band_first_rank(F.col(band) + 1, F.col(n_col), n_bands) - 1
+    per_band = per_band.withColumn(take, F.least(end, band_end) - F.greatest(F.col(start), band_start) + 1)
+    chunks = per_band.where(F.col(take) > 0).withColumn(
+        chunk, F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(take) - 1) / chunk_rows).cast("long")))
+    )
+    chunks = chunks.withColumn(size, F.least(F.lit(chunk_rows).cast("long"), F.col(take) - F.col(chunk) * chunk_rows))
+    spread = chunks.repartition(_spread_partitions(rows), *parent, band, chunk)
+    copies = spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col(size))))
+    return copies.withColumn(out, F.col(band).cast("int"))
+
+
+def _spread_partitions(df: DataFrame) -> int:
+    """Tasks over which copied rows are produced: the session's shuffle partition count."""
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
 def ntile_bands_window(
     df: DataFrame,
     group_by: Sequence[str],

@@ -80,3 +80,35 @@ def test_higher_band_never_holds_lower_salary(spark):
         cells.sort()
         for (_, _, hi), (_, lo, _) in zip(cells, cells[1:]):
             assert lo >= hi
+
+
+def _hot_person_rows():
+    # One made-up person holds most rows of group 1: 600 copies in one department,
+    # the same salary as a few others, so the copies straddle three band edges.
+    rows = [(1, 50_000, 7, "A")] * 600
+    rows += [(1, 40_000 + 1000 * (i % 20), 100 + i, "B") for i in range(300)]
+    rows += [(1, 50_000, 3, "A"), (1, 50_000, 9, "A"), (1, None, 5, "C"), (2, 45_000, 7, "A")]
+    return rows
+
+
+@pytest.mark.parametrize("chunk_rows", [7, 1 << 20])
+@pytest.mark.parametrize("refine", [None, 2])
+def test_hot_identical_rows_are_banded_exactly(spark, chunk_rows, refine):
+    df = spark.createDataFrame(_hot_person_rows(), SCHEMA)
+    shift = None if refine is None else F.shiftright("emp_no", refine)
+    got = ntile_bands(df, ["g"], ORDER, 4, refine=shift, chunk_rows=chunk_rows)
+    want = ntile_bands_window(df, ["g"], ORDER, 4)
+    assert _bands(got) == _bands(want)
+    hot_bands = Counter(r.salary_bucket for r in got.where("emp_no = 7 and g = 1").collect())
+    assert len(hot_bands) >= 3
+
+
+def test_rows_tied_on_sort_keys_keep_their_other_columns(spark):
+    rng = random.Random(5)
+    rows = [(1, 50_000, 7, "A", f"note-{rng.randrange(4)}") for _ in range(300)]
+    rows += [(1, 40_000 + i, 100 + i, "B", "x") for i in range(200)]
+    df = spark.createDataFrame(rows, SCHEMA + ", note string")
+    got = ntile_bands(df, ["g"], ORDER, 4, chunk_rows=11)
+    want = ntile_bands_window(df, ["g"], ORDER, 4)
+    assert _bands(got) == _bands(want)
+    assert Counter(tuple(r) for r in got.drop("salary_bucket").collect()) == Counter(rows)
