@@ -13,14 +13,14 @@ This operator gives the same bands from counts instead:
    broadcasts when the cell table is small (checked at run time by AQE) and
    shuffles otherwise.
 3. Only cells that straddle a band edge, at most ``n_bands - 1`` per group, go on.
-   They are refined by the next coarse key (for example an id range), and then by
-   the whole sort key, each time by the same count-and-join step.
-4. What is left are at most ``n_bands - 1`` sets per group of rows equal on every
-   sort key. NTILE may order such rows in any way, so only the number of them in
-   each band is fixed. Each distinct row is counted, the count is split over the
-   bands its ranks cover, and that many copies of the row are produced per band,
-   in chunks spread over tasks. No task ever ranks or holds a whole set, even
-   when one person holds a third of all rows.
+   They are refined by the next coarse key (for example an id range) with the same
+   count-and-join step.
+4. In the cells that still straddle, distinct rows are counted and ordered by the
+   remaining sort keys. Rows equal on every sort key may take any order under
+   NTILE, so only how many of them fall in each band is fixed: each distinct
+   row's count is split over the bands its ranks cover, and that many copies of
+   the row are produced per band, in chunks spread over tasks. No task ranks or
+   holds the copies of one row, even when one person holds a third of all rows.
 
 The band of rank ``r`` (1-based) in a group of ``n`` rows follows NTILE: with
 ``q = n div k`` and ``m = n mod k`` the first ``m`` bands hold ``q + 1`` rows and
@@ -79,9 +79,8 @@ def ntile_bands(
     ``order_by`` names columns sorted ascending with NULLs first. Rows equal on every
     ``order_by`` column may receive either of two adjacent bands, as with NTILE.
     ``refine`` is an optional coarse key that never decreases as ``order_by[1]`` grows
-    (for example ``shiftright(emp_no, 16)``); it splits a large straddling cell before
-    the cells are cut by the whole sort key, so no window sorts more than one id range
-    of distinct keys. Every column of ``df`` is kept and must be groupable; the output
+    (for example ``shiftright(emp_no, 16)``); it splits a large straddling cell, so the
+    last window sorts the distinct rows of one id range at most. Every column of ``df`` is kept and must be groupable; the output
     holds the same rows as ``df``, each with its band. ``chunk_rows`` bounds the copies
     of one distinct row that a single task produces.
     """
@@ -95,10 +94,6 @@ def ntile_bands(
     if refine is not None and len(order_by) > 1:
         rows = rows.withColumn(f"{_P}k1", refine)
         level_keys.append(f"{_P}k1")
-    if len(order_by) > 1:
-        # A struct sorts field by field, ascending with NULLs first, like ``order_by``.
-        rows = rows.withColumn(f"{_P}k2", F.struct(*[F.col(c) for c in order_by[1:]]))
-        level_keys.append(f"{_P}k2")
 
     n_col, before, cnt = f"{_P}n", f"{_P}before", f"{_P}c"
     lo, hi = f"{_P}lo", f"{_P}hi"
@@ -128,7 +123,7 @@ def ntile_bands(
         current = joined.where(F.col(lo) != F.col(hi)).withColumnRenamed(before, f"{_P}base").drop(lo, hi)
         parent = cell_keys
 
-    done.append(_expand_equal_rows(current, parent, original, n_bands, out, chunk_rows))
+    done.append(_expand_straddling_rows(current, parent, original, order_by[1:], n_bands, out, chunk_rows))
 
     result = None
     for part in done:
@@ -146,23 +141,32 @@ def _band_first_rank(band: Column, n: Column, n_bands: int) -> Column:
     return (b - 1) * q + F.least(b - 1, m) + 1
 
 
-def _expand_equal_rows(
-    rows: DataFrame, parent: Sequence[str], original: Sequence[str], n_bands: int, out: str, chunk_rows: int
+def _expand_straddling_rows(
+    rows: DataFrame,
+    parent: Sequence[str],
+    original: Sequence[str],
+    rest: Sequence[str],
+    n_bands: int,
+    out: str,
+    chunk_rows: int,
 ) -> DataFrame:
-    """Bands for rows that are equal on every sort key and straddle a band edge.
-
-    ``rows`` carry ``base`` (rows of the group ranked before their key) and the
-    group size. Distinct rows are counted (combined map-side), placed one after
-    another in the order of a hash of the row, and each distinct row's ranks are
-    split over the bands they cover. The row is then produced once per rank, in
-    chunks of at most ``chunk_rows`` that a fixed-count repartition spreads over
-    tasks.
+    """Bands for the rows of the last straddling cells, without ranking single rows.
+
+    ``rows`` carry ``base`` (rows of the group ranked before their cell) and the
+    group size. Distinct rows are counted (combined map-side) and placed one after
+    another within their cell by the remaining sort keys ``rest``, then by a hash of
+    the row (rows tied on every sort key may take any order, as with NTILE). Each
+    distinct row's ranks are split over the bands they cover, and the row is
+    produced once per rank, in chunks of at most ``chunk_rows`` that a fixed-count
+    repartition spreads over tasks. A window here sorts the distinct rows of one
+    cell, never the copies of a row.
     """
     base, n_col, cnt = f"{_P}base", f"{_P}n", f"{_P}c"
     start, band, take, chunk, size = f"{_P}start", f"{_P}band", f"{_P}take", f"{_P}chunk", f"{_P}size"
     carried = [c for c in original if c not in parent]
     distinct = rows.groupBy(*parent, base, n_col, *carried).agg(F.count(F.lit(1)).alias(cnt))
-    within = Window.partitionBy(*parent).orderBy(F.xxhash64(*original)).rowsBetween(Window.unboundedPreceding, -1)
+    order = [F.col(c).asc_nulls_first() for c in rest] + [F.xxhash64(*original)]
+    within = Window.partitionBy(*parent).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     placed = distinct.withColumn(
         start, F.col(base) + F.coalesce(F.sum(cnt).over(within), F.lit(0).cast("long")) + 1
     )
