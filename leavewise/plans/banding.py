@@ -13,7 +13,8 @@ Two exact plans give the same bands:
 ``auto`` picks ``window`` only when the Parquet files under the plan total at
 most ``leavewise.bands.windowMaxInputBytes`` (1 GiB by default), a bound on the
 largest group that is known before anything runs, in the way Spark sizes a
-broadcast. Anything larger or of unknown size gets ``distributed``. The session
+broadcast (file sizes come from Spark's ``binaryFile`` source). Anything larger or
+of unknown size gets ``distributed``. The session
 setting ``leavewise.bands.strategy`` (``auto``, ``window`` or ``distributed``)
 overrides the choice.
 """
@@ -37,20 +38,25 @@ WINDOW_MAX_BYTES_CONF = "leavewise.bands.windowMaxInputBytes"
 DEFAULT_WINDOW_MAX_BYTES = 1 << 30
 
 
+#: Above this many input files the input counts as large without summing sizes.
+MAX_SIZED_FILES = 10_000
+
+
 def input_bytes(df: DataFrame) -> int | None:
-    """Total size of the relations a DataFrame reads, from Catalyst's leaf statistics.
+    """Total size of the files a DataFrame reads, or None when it cannot be told.
 
-    For Parquet tables this is the size of their files; for other leaves it is
-    Spark's own estimate. Returns None when the plan cannot be inspected.
+    ``inputFiles`` lists the files under the plan, and Spark's ``binaryFile``
+    source reads their lengths (not their contents). A plan over more than
+    ``MAX_SIZED_FILES`` files, or over no files at all, returns None.
     """
     try:
-        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves().iterator()
-        total = 0
-        while leaves.hasNext():
-            total += int(str(leaves.next().stats().sizeInBytes()))
-        return total
+        files = df.inputFiles()
     except Exception:
         return None
+    if not files or len(files) > MAX_SIZED_FILES:
+        return None
+    lengths = df.sparkSession.read.format("binaryFile").load(files).agg(F.sum("length")).first()
+    return int(lengths[0] or 0)
 
 
 def choose_strategy(df: DataFrame, strategy: str | None = None) -> str:

@@ -32,6 +32,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -156,11 +157,14 @@ def _totals_path(output: str) -> str:
     return f"{output.rstrip('/')}/totals"
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (possibly distributed) file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def _read_totals(spark: SparkSession, output: str) -> DataFrame | None:
+    """Every published attempt under ``output``, or None before the first batch is published."""
+    try:
+        return spark.read.parquet(_totals_path(output))
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def _latest_totals(history: DataFrame) -> DataFrame:
@@ -179,8 +183,9 @@ def _publisher(output: str):
         totals = delta.select(
             "dept_name", F.col("d_departed").alias("departed_employees"), F.col("d_current").alias("current_employees")
         )
-        if _path_exists(spark, _totals_path(output)):
-            previous = _latest_totals(spark.read.parquet(_totals_path(output)).where(F.col("batch_id") < batch_id))
+        published = _read_totals(spark, output)
+        if published is not None:
+            previous = _latest_totals(published.where(F.col("batch_id") < batch_id))
             merged = previous.join(delta, "dept_name", "full_outer")
             totals = merged.select(
                 "dept_name",

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from leavewise import jobs
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_batch_reports_run_without_python_udfs(spark, sf0001):
