@@ -12,15 +12,16 @@ cannot produce the rates. Instead:
    small summary per person in Spark's state store. For each person touched by a
    batch it emits only the *change* of that person's contribution to the
    department totals (leavers and current rows per department).
-3. A ``foreachBatch`` sink adds the changes to the previous totals and writes the
-   new totals to a new folder ``<output>/totals/batch_id=<id>/attempt=<uuid>``.
+3. A ``foreachBatch`` sink adds the changes to the previous batch's totals (read
+   from that batch's folder alone) and writes the new totals to a new folder
+   ``<output>/totals/batch_id=<id>/attempt=<uuid>``.
    A replayed batch computes the same rows from the same previous totals, and
    readers take one attempt per batch, so the sink is idempotent without ever
    deleting output. Progress and state live in the checkpoint location, so a
    restarted query resumes without losing or double counting rows.
 
 Per batch the work grows with the rows that arrived, not with the number of
-people already seen.
+people already seen or of batches already published.
 """
 
 from __future__ import annotations
@@ -167,6 +168,19 @@ def _read_totals(spark: SparkSession, output: str) -> DataFrame | None:
         raise
 
 
+def _read_batch_totals(spark: SparkSession, output: str, batch_id: int) -> DataFrame | None:
+    """The attempts published for one batch, or None if that batch published nothing."""
+    if batch_id < 0:
+        return None
+    totals = _totals_path(output)
+    try:
+        return spark.read.option("basePath", totals).parquet(f"{totals}/batch_id={batch_id}")
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def _latest_totals(history: DataFrame) -> DataFrame:
     """Totals of the latest batch in ``history``, from its first attempt (all attempts are equal)."""
     latest = history.where(F.col("batch_id") == history.agg(F.max("batch_id")).scalar())
@@ -183,7 +197,12 @@ def _publisher(output: str):
         totals = delta.select(
             "dept_name", F.col("d_departed").alias("departed_employees"), F.col("d_current").alias("current_employees")
         )
-        published = _read_totals(spark, output)
+        # Executed micro-batches have consecutive ids, so the previous totals sit in one
+        # folder and a batch reads a fixed amount however long the stream has run; the
+        # whole history is read only if that folder is missing.
+        published = _read_batch_totals(spark, output, batch_id - 1)
+        if published is None and batch_id > 0:
+            published = _read_totals(spark, output)
         if published is not None:
             previous = _latest_totals(published.where(F.col("batch_id") < batch_id))
             merged = previous.join(delta, "dept_name", "full_outer")

@@ -10,7 +10,13 @@ import pyarrow.parquet as pq
 from compare import multiset
 from leavewise import jobs
 from leavewise.sources import load_hr_tables
-from leavewise.streaming import new_run_folder, read_department_rates, run_to_completion
+from leavewise.streaming import (
+    history_stream,
+    new_run_folder,
+    read_department_rates,
+    run_to_completion,
+    start_department_rates,
+)
 
 
 def _split(src: str, table: str, dest: str, parts: int) -> list[str]:
@@ -50,3 +56,25 @@ def test_resume_after_stop_gives_batch_rates(spark, sf0001):
     again = run_to_completion(spark, live, out, ckpt, departments)
     assert multiset(again.collect()) == expected
     assert multiset(read_department_rates(spark, out).collect()) == expected
+
+
+def test_one_file_per_batch_chains_totals_batch_to_batch(spark, sf0001):
+    departments = load_hr_tables(spark, sf0001).departments
+    live = tempfile.mkdtemp(prefix="leavewise-stream-chain-")
+    _split(sf0001, "dept_emp", live, 3)
+    _split(sf0001, "salaries", live, 3)
+    run = new_run_folder(spark, "stream-chain-test")
+    out = f"{run}/out"
+    query = start_department_rates(
+        history_stream(spark, live, "dept_emp", max_files_per_trigger=1),
+        history_stream(spark, live, "salaries", max_files_per_trigger=1),
+        departments,
+        out,
+        f"{run}/ckpt",
+        available_now=True,
+    )
+    query.awaitTermination()
+    batches = {r.batch_id for r in spark.read.parquet(f"{out}/totals").select("batch_id").distinct().collect()}
+    assert len(batches) >= 3 and batches == set(range(len(batches)))
+    expected = multiset(jobs.rate_by_department(spark, sf0001).collect())
+    assert multiset(read_department_rates(spark, out).collect()) == expected
