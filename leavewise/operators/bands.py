@@ -182,7 +182,7 @@ def _expand_straddling_rows(
     )
     chunks = chunks.withColumn(size, F.least(F.lit(chunk_rows).cast("long"), F.col(take) - F.col(chunk) * chunk_rows))
     spread = chunks.repartition(_spread_partitions(rows), *parent, band, chunk)
-    copies = spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col(size))))
+    copies = spread.withColumn(f"{_P}copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col(size))))
     return copies.withColumn(out, F.col(band).cast("int"))
 
 

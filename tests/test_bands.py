@@ -105,9 +105,10 @@ def test_hot_identical_rows_are_banded_exactly(spark, chunk_rows, refine):
 
 def test_rows_tied_on_sort_keys_keep_their_other_columns(spark):
     rng = random.Random(5)
-    rows = [(1, 50_000, 7, "A", f"note-{rng.randrange(4)}") for _ in range(300)]
-    rows += [(1, 40_000 + i, 100 + i, "B", "x") for i in range(200)]
-    df = spark.createDataFrame(rows, SCHEMA + ", note string")
+    rows = [(1, 50_000, 7, "A", f"note-{rng.randrange(4)}", i) for i in range(300)]
+    rows += [(1, 40_000 + i, 100 + i, "B", "x", -1) for i in range(200)]
+    # ``_copy`` is a made-up extra column whose name is close to the operator's own.
+    df = spark.createDataFrame(rows, SCHEMA + ", note string, _copy int")
     got = ntile_bands(df, ["g"], ORDER, 4, chunk_rows=11)
     want = ntile_bands_window(df, ["g"], ORDER, 4)
     assert _bands(got) == _bands(want)
