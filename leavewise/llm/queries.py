@@ -10,11 +10,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leavewise.llm.language_id import document_languages
+from leavewise.llm.line_rules import COUNTS, apply_line_rules
 from leavewise.llm.mixing import mixed_documents
 from leavewise.llm.near_duplicates import near_duplicate_components
+from leavewise.llm.neighbours import nearest_neighbours
+from leavewise.llm.page_text import extract_text
 from leavewise.llm.pieces import piece_digests
+from leavewise.llm.quality import document_quality
 from leavewise.llm.repeats import repeat_digests
 from leavewise.llm.token_blocks import token_file_index
 
@@ -58,3 +63,25 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def token_file(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document lies in a bit-packed token dataset, and a checksum of its ids."""
     return token_file_index(table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page, and its length in code points."""
+    return extract_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each document is of good quality."""
+    return document_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts, and whether it passes the rules on them and on shared lines."""
+    judged = apply_line_rules(table(spark, folder, "documents"))
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "n_notice_words")
