@@ -12,7 +12,7 @@ from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 #: Bytes of text worked on at once. A longer text forms a chunk of its own.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def text_column(batch: pa.RecordBatch, name: str) -> pa.Array:
