@@ -61,8 +61,10 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
 
 def _in_sequence(docs: DataFrame) -> DataFrame:
     """Each document's first word in the stream of its source: adds ``start``."""
-    many = docs.groupBy("source_no").agg(F.ceil(F.count(F.lit(1)) / GROUP_DOCUMENTS).alias("groups"))
+    many = written(docs.groupBy("source_no").agg(F.ceil(F.count(F.lit(1)) / GROUP_DOCUMENTS).alias("groups")), "groups")
     docs = docs.join(many, "source_no").withColumn("group", F.pmod(F.xxhash64("doc_id"), F.col("groups"))).drop("groups")
+    # Dealt by source alone, a large source would be one task.
+    docs = docs.repartition("source_no", "group")
     groups = docs.groupBy("source_no", "group").agg(F.sum("size").alias("group_size"))
     earlier = Window.partitionBy("source_no").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     groups = groups.select("source_no", "group", F.coalesce(F.sum("group_size").over(earlier), F.lit(0)).alias("before"))
