@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from leavewise.llm import arrow
 from leavewise.llm.arrow import shipped_file
-from leavewise.llm.units import UnitIds
+from leavewise.llm.units import UnitIds, as_codes
 
 SPACE = "▁"
 #: The kind of vocabulary entries that a user forced to stay whole.
@@ -92,9 +92,9 @@ class PieceModel:
         # word; a line break starts a word without a space.
         self.plain = self.map is None and self.prefix and not self.squeeze and r"\n|" in units and self.fallback
         self.words = UnitIds(
-            lambda new: self.bare.encode([w if w[:1] == "\n" else SPACE + w for w in new], num_threads=1)
+            lambda new: as_codes(self.bare.encode([w if w[:1] == "\n" else SPACE + w for w in new], num_threads=1))
         )
-        self.units = UnitIds(lambda new: self.bare.encode(new, num_threads=1))
+        self.units = UnitIds(lambda new: as_codes(self.bare.encode(new, num_threads=1)))
 
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
         """The normalised text, and for each of its bytes and its end the original byte it comes from."""

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leavewise.llm import arrow
-from leavewise.llm.units import UnitIds
+from leavewise.llm.units import UnitIds, as_codes
 from leavewise.operators.storage import new_table_path
 
 #: Ids that a block aims at. A longer document is a block of its own.
@@ -83,7 +83,7 @@ class Vocabulary:
         # No token reaches across the start of a run of white space.
         self.runs = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+").findall
         self.odd_space = re.compile(f"[ \n][{WHITE}]|[^\\S \n]|[\x1c-\x1f]|^[ \n]").search
-        self.white = re.compile(f"[{WHITE}]").match
+        self.any_white = re.compile(f"[{WHITE}]").search
         self.units = UnitIds(self.encode_units)
         # In a byte-level vocabulary each character of a token's name stands for one byte.
         self.bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(1 << self.width)])
@@ -91,21 +91,22 @@ class Vocabulary:
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode_units(self, units: list[str]) -> list[list[int]]:
+    def encode_units(self, units: list[str]) -> list[bytes]:
         """Encode many units as one text, and deal out its ids by the bytes that they cover.
 
-        A unit that starts without white space, or is nothing else, would join its neighbour
-        and is encoded alone.
+        A unit with nothing before it gets a line break in front, which is a token of its own.
+        Units with unusual white space would join their neighbours and are encoded alone.
         """
-        units = [u[1:] if u[:1] == "\0" else u if u[:1] == "\n" else " " + u for u in units]
-        joins = [self.white(u[0]) is not None and self.white(u[-1]) is None for u in units]
-        alone = iter(self.encode([u for u, j in zip(units, joins, strict=True) if not j]))
-        joined = [u for u, j in zip(units, joins, strict=True) if j]
-        ids = self.encode(["".join(joined)])[0]
-        sizes = np.cumsum([len(u.encode()) for u in joined])
-        ends = (np.searchsorted(np.cumsum(self.bytes[ids]), sizes) + 1).tolist() if joined else []
-        parts = iter([ids[a:b] for a, b in zip([0, *ends], ends)])
-        return [next(parts) if j else next(alone) for j in joins]
+        alone = [k for k, u in enumerate(units) if not u or u == "\n" or u[0] == "\0" and self.any_white(u)]
+        odd = set(alone)
+        joined = ["\n" + u[1:] if u[0] == "\0" else u if u[0] == "\n" else " " + u for k, u in enumerate(units) if k not in odd]
+        ids = np.array(self.encode(["".join(joined)])[0], np.int32)
+        ends = np.searchsorted(np.cumsum(self.bytes[ids]), np.cumsum([len(u.encode()) for u in joined])) + 1 if joined else []
+        codes, stops = ids.tobytes(), [4 * int(e) for e in ends]
+        parts = iter([codes[a:b] for a, b in zip([0, *stops], stops)])
+        single = iter(as_codes(self.encode([units[k][1:] if units[k] else " " for k in alone])))
+        found = [next(single) if k in odd else next(parts) for k in range(len(units))]
+        return [c[4:] if u[:1] == "\0" and k not in odd else c for k, (u, c) in enumerate(zip(units, found, strict=True))]
 
     def cut(self, text: str) -> list[str]:
         """The units of a text. One without white space in front stands for a space and itself.

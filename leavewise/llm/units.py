@@ -13,13 +13,18 @@ from itertools import compress
 import numpy as np
 
 #: Distinct units that one Python worker remembers, about 200 bytes each.
-REMEMBERED_UNITS = 1_000_000
+REMEMBERED_UNITS = 1_500_000
+
+
+def as_codes(found: Iterable[Sequence[int]]) -> list[bytes]:
+    """Lists of ids as the bytes of 32-bit integers."""
+    return [array("i", ids).tobytes() for ids in found]
 
 
 class UnitIds:
-    """Looks up the ids of units, and encodes those it has not seen."""
+    """Looks up the ids of units, and encodes those it has not seen, as the bytes of 32-bit integers."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], limit: int = REMEMBERED_UNITS):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = REMEMBERED_UNITS):
         self.encode, self.limit = encode, limit
         self.known: dict[str, bytes] = {}
 
@@ -30,10 +35,10 @@ class UnitIds:
         if gaps:
             unseen = {u for k in gaps for u in compress(texts[k], [c is None for c in found[k]])}
             new = list(unseen)
-            codes = {u: array("i", ids).tobytes() for u, ids in zip(new, self.encode(new), strict=True)}
+            codes = dict(zip(new, self.encode(new), strict=True))
             for k in gaps:
                 found[k] = [codes[u] if c is None else c for u, c in zip(texts[k], found[k], strict=True)]
-            if len(self.known) + len(codes) > self.limit:
-                self.known = {}
-            self.known.update(codes)
+            # What comes first is most often what comes often.
+            if len(self.known) + len(codes) <= self.limit:
+                self.known.update(codes)
         return [np.frombuffer(b"".join(codes), np.int32) for codes in found]
