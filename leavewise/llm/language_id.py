@@ -67,10 +67,16 @@ def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def separator(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2, steps: int = 150) -> np.ndarray:
     """Weights, then the offset, of a linear machine with squared hinge loss. y is 1 or -1."""
     x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
+    y = y.astype(x.dtype)
     share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum()))
-    norm = np.linalg.norm(x * np.sqrt(share)[:, None], 2) ** 2
-    rate = 1 / (2 * norm + penalty)
-    w = last = np.zeros(x.shape[1])
+    share = share.astype(x.dtype)
+    # The steepest curvature of the loss, by a few power iterations and with some room.
+    steepest = np.ones(x.shape[1], x.dtype)
+    for _ in range(12):
+        norm = np.linalg.norm(steepest)
+        steepest = x.T @ (share * (x @ (steepest / norm)))
+    rate = 1 / (3 * float(np.linalg.norm(steepest)) + penalty)
+    w = last = np.zeros(x.shape[1], x.dtype)
     for k in range(steps):
         ahead = w + k / (k + 3) * (w - last)
         slack = np.maximum(0, 1 - y * (x @ ahead))
@@ -93,10 +99,12 @@ class LanguageModel:
         families: dict[str, list[str]] = {}
         for lang in sorted(set(langs)):
             families.setdefault(FAMILY_OF.get(lang, lang), []).append(lang)
-        x = counts / np.maximum(1, counts.sum(axis=1, keepdims=True))
+        x = counts.astype(np.float32)
+        x /= np.maximum(1, x.sum(axis=1, keepdims=True))
         scale = 1 / (x.std(axis=0) + 1e-4) if len(x) else np.ones(BUCKETS)
         centre = x.mean(axis=0) if len(x) else np.zeros(BUCKETS)
-        x = (x - centre) * scale / np.sqrt(BUCKETS)
+        x -= centre
+        x *= scale / np.float32(np.sqrt(BUCKETS))
         own = np.array(langs)
         family = np.array([FAMILY_OF.get(lang, lang) for lang in langs])
         pairs = [(a, b, family) for a, b in combinations(sorted(families), 2)]
@@ -154,7 +162,7 @@ def trigram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array(rows, pa.binary())], ["lang", "counts"])
 
 
-def fit_languages(labelled: DataFrame, sample_rows: int = 4000) -> LanguageModel:
+def fit_languages(labelled: DataFrame, sample_rows: int = 2000) -> LanguageModel:
     """Learn from rows with ``doc_id``, ``text`` and ``lang``; rows without a language or text are left out.
 
     At most about ``sample_rows`` rows are used, as many from each language where it has them.
