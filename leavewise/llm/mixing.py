@@ -77,14 +77,15 @@ def _slots(targets: DataFrame) -> DataFrame:
     """The slots of the mix: ``shard``, ``slot``, ``source_no``, the ``block`` in it and how many of its words count."""
     blocks, words = F.ceil(F.col("source_size") / BLOCK), F.round("target").cast("long")
     passes, rest = F.floor(words / F.col("source_size")), words % F.col("source_size")
-    slots = targets.where("source_size > 0").select(
+    shards = F.ceil(F.sum("target").over(Window.partitionBy()) / SHARD_WORDS)
+    slots = targets.withColumn("shards", shards).where("source_size > 0").select(
+        "shards",
         "source_no", "source_size", blocks.alias("blocks"), rest.alias("rest"), (passes * blocks).alias("full"), (passes * blocks + F.ceil(rest / BLOCK)).alias("slots")
     )
-    shards = targets.agg(F.ceil(F.sum("target") / SHARD_WORDS).alias("shards"))
     some = F.explode(F.expr(f"sequence(0L, (slots - 1) div {SLOTS_AT_ONCE})"))
     slots = slots.where("slots > 0").select("*", some.alias("part")).repartition("source_no", "part")
     own = F.explode(F.expr(f"sequence(part * {SLOTS_AT_ONCE}, least(slots, (part + 1) * {SLOTS_AT_ONCE}) - 1)"))
-    slots = slots.select("*", own.alias("slot")).crossJoin(F.broadcast(shards))
+    slots = slots.select("*", own.alias("slot"))
     # The short block at the end of a source comes last in every pass, so a part of a pass
     # takes just the words that it should.
     turn, place = F.floor(F.col("slot") / F.col("blocks")), F.col("slot") % F.col("blocks")
