@@ -39,9 +39,9 @@ def _band_counts(spark: SparkSession, path: str) -> DataFrame:
     return departments.department_band_counts(snap)
 
 
-def _cohort_banded(spark: SparkSession, path: str) -> DataFrame:
+def _cohort_counted(spark: SparkSession, path: str) -> DataFrame:
     _, hired = _hired(spark, path)
-    return cohorts.cohort_banded(hired)
+    return cohorts.cohort_counted(hired)
 
 
 # --- histories -------------------------------------------------------------
@@ -137,7 +137,7 @@ def rate_by_department_band(spark: SparkSession, path: str) -> DataFrame:
 
 
 def department_band_edges(spark: SparkSession, path: str) -> DataFrame:
-    return departments.department_band_edges(departments.department_bands(_snap(spark, path)[1]))
+    return departments.department_band_edges(departments.department_counted(_snap(spark, path)[1]))
 
 
 def department_band_rate_pivot(spark: SparkSession, path: str) -> DataFrame:
@@ -195,15 +195,15 @@ def departures_by_exit_year(spark: SparkSession, path: str) -> DataFrame:
 
 
 def cohort_bands(spark: SparkSession, path: str) -> DataFrame:
-    return cohorts.cohort_bands(_cohort_banded(spark, path))
+    return cohorts.cohort_bands(cohorts.cohort_banded(_hired(spark, path)[1]))
 
 
 def rate_by_cohort_band(spark: SparkSession, path: str) -> DataFrame:
-    return cohorts.rate_by_cohort_band(_cohort_banded(spark, path))
+    return cohorts.rate_by_cohort_band(_cohort_counted(spark, path))
 
 
 def cohort_department_band_cells(spark: SparkSession, path: str) -> DataFrame:
-    return cohorts.cohort_department_band_cells(_cohort_banded(spark, path))
+    return cohorts.cohort_department_band_cells(_cohort_counted(spark, path))
 
 
 def rate_by_cohort_department_band(spark: SparkSession, path: str) -> DataFrame:
@@ -219,7 +219,7 @@ def rate_by_department_cohort(spark: SparkSession, path: str) -> DataFrame:
 
 
 def cohort_band_edges(spark: SparkSession, path: str) -> DataFrame:
-    return cohorts.cohort_band_edges(_cohort_banded(spark, path))
+    return cohorts.cohort_band_edges(_cohort_counted(spark, path))
 
 
 def cohort_leaver_tenure_by_band(spark: SparkSession, path: str) -> DataFrame:
@@ -254,7 +254,7 @@ def department_band_gap(spark: SparkSession, path: str) -> DataFrame:
 
 
 def cohort_band_gap(spark: SparkSession, path: str) -> DataFrame:
-    return findings.cohort_band_gap(cohorts.cohort_band_counts(_cohort_banded(spark, path)))
+    return findings.cohort_band_gap(cohorts.cohort_band_counts(_cohort_counted(spark, path)))
 
 
 def cohort_department_band_gap(spark: SparkSession, path: str) -> DataFrame:
@@ -278,7 +278,7 @@ def leaver_tenure_band_gap(spark: SparkSession, path: str) -> DataFrame:
 
 
 def cohort_band_rate_pivot(spark: SparkSession, path: str) -> DataFrame:
-    return findings.cohort_band_rate_pivot(cohorts.cohort_band_counts(_cohort_banded(spark, path)))
+    return findings.cohort_band_rate_pivot(cohorts.cohort_band_counts(_cohort_counted(spark, path)))
 
 
 # --- approximate -----------------------------------------------------------------

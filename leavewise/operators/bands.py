@@ -35,6 +35,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _P = "__nt_"
+#: Columns that a counted cell gets: its group's size, the rows before it, its first and last band.
+_SIZE, _BEFORE, _LOW, _HIGH = f"{_P}n", f"{_P}before", f"{_P}lo", f"{_P}hi"
 
 
 def ntile_of_rank(rank: Column, n: Column, n_bands: int) -> Column:
@@ -90,46 +92,84 @@ def ntile_bands(
     original = df.columns
     k0 = f"{_P}k0"
     rows = df.withColumn(k0, F.col(order_by[0]))
-    level_keys = [k0]
-    if refine is not None and len(order_by) > 1:
-        rows = rows.withColumn(f"{_P}k1", refine)
-        level_keys.append(f"{_P}k1")
-
-    n_col, before, cnt = f"{_P}n", f"{_P}before", f"{_P}c"
-    lo, hi = f"{_P}lo", f"{_P}hi"
-    done: list[DataFrame] = []
-    parent = groups
-    current = rows
-    for depth, key in enumerate(level_keys):
-        cell_keys = [*parent, key]
-        parent_w = Window.partitionBy(*parent) if parent else Window.partitionBy()
-        running = parent_w.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-        if depth == 0:
-            cells = current.groupBy(*cell_keys).agg(F.count(F.lit(1)).alias(cnt))
-            cells = cells.withColumn(n_col, F.sum(cnt).over(parent_w)).withColumn(
-                before, F.coalesce(F.sum(cnt).over(running), F.lit(0).cast("long"))
-            )
-        else:
-            cells = current.groupBy(*cell_keys, f"{_P}base", n_col).agg(F.count(F.lit(1)).alias(cnt))
-            cells = cells.withColumn(
-                before, F.col(f"{_P}base") + F.coalesce(F.sum(cnt).over(running), F.lit(0).cast("long"))
-            )
-            current = current.drop(f"{_P}base", n_col)
-        cells = cells.withColumn(lo, ntile_of_rank(F.col(before) + 1, F.col(n_col), n_bands)).withColumn(
-            hi, ntile_of_rank(F.col(before) + F.col(cnt), F.col(n_col), n_bands)
-        )
-        joined = _join_cells(current, cells, cell_keys, [before, n_col, lo, hi])
-        done.append(joined.where(F.col(lo) == F.col(hi)).withColumn(out, F.col(lo)))
-        current = joined.where(F.col(lo) != F.col(hi)).withColumnRenamed(before, f"{_P}base").drop(lo, hi)
-        parent = cell_keys
-
-    done.append(_expand_straddling_rows(current, parent, original, order_by[1:], n_bands, out, chunk_rows))
-
-    result = None
-    for part in done:
-        part = part.select(*original, out)
-        result = part if result is None else result.unionByName(part)
-    return result
+    cells = rows.groupBy(*groups, k0).agg(F.count(F.lit(1)).alias(f"{_P}c"))
+    joined = _join_cells(rows, _placed(cells, groups, k0, n_bands), [*groups, k0], [_BEFORE, _SIZE, _LOW, _HIGH])
+    whole = joined.where(F.col(_LOW) == F.col(_HIGH)).withColumn(out, F.col(_LOW)).select(*original, out)
+    straddling = joined.where(F.col(_LOW) != F.col(_HIGH)).withColumnRenamed(_BEFORE, f"{_P}base").drop(_LOW, _HIGH)
+    return whole.unionByName(_split_cells(straddling, [*groups, k0], original, order_by[1:], refine, n_bands, out, chunk_rows))
+
+
+def ntile_band_counts(
+    df: DataFrame,
+    group_by: Sequence[str],
+    order_by: Sequence[str],
+    keep: Sequence[str],
+    n_bands: int = 4,
+    out: str = "salary_bucket",
+    refine: Column | None = None,
+    people: str = "people",
+) -> DataFrame:
+    """How many rows of each kind fall in each band, counted before anything is banded.
+
+    A kind is a combination of ``group_by``, ``order_by[0]`` and ``keep``. Rows are counted by kind
+    first, and running counts give every cell (group and first sort key) its ranks. Only rows
+    of the few cells that straddle a band edge are looked up again and banded one by one.
+    Returns the kinds with their band in ``out`` and their number in ``people``. The bands are
+    those of :func:`ntile_bands`.
+    """
+    groups, first = list(group_by), order_by[0]
+    kinds = list(dict.fromkeys([*groups, first, *keep]))
+    counted = _placed(df.groupBy(*kinds).agg(F.count(F.lit(1)).alias(f"{_P}c")), groups, first, n_bands)
+    whole = counted.where(F.col(_LOW) == F.col(_HIGH)).select(*kinds, F.col(_LOW).alias(out), F.col(f"{_P}c").alias(people))
+    edges = counted.where(F.col(_LOW) != F.col(_HIGH)).select(*groups, first, F.col(_BEFORE).alias(f"{_P}base"), _SIZE).distinct()
+    columns = list(dict.fromkeys([*kinds, *order_by]))
+    rows = _join_cells(df.select(*columns), edges, list(dict.fromkeys([*groups, first])), [f"{_P}base", _SIZE])
+    rows = rows.withColumn(f"{_P}k0", F.col(first))
+    split = _split_cells(rows, [*groups, f"{_P}k0"], columns, order_by[1:], refine, n_bands, out, 1 << 20)
+    return whole.unionByName(split.groupBy(*kinds, out).agg(F.count(F.lit(1)).alias(people)))
+
+
+def _placed(cells: DataFrame, groups: list[str], key: str, n_bands: int) -> DataFrame:
+    """Give each counted cell the size of its group, the rows ranked before it and its first and last band.
+
+    Several rows may belong to one cell (equal ``groups`` and ``key``); they get the same values.
+    """
+    count = F.sum(f"{_P}c")
+    group = Window.partitionBy(*groups)
+    cells = cells.withColumn(_SIZE, count.over(group)).withColumn(f"{_P}cell", count.over(Window.partitionBy(*groups, key)))
+    # The default frame of an ordered window takes in all rows with an equal key.
+    cells = cells.withColumn(_BEFORE, count.over(group.orderBy(F.col(key).asc_nulls_first())) - F.col(f"{_P}cell"))
+    low = ntile_of_rank(F.col(_BEFORE) + 1, F.col(_SIZE), n_bands)
+    high = ntile_of_rank(F.col(_BEFORE) + F.col(f"{_P}cell"), F.col(_SIZE), n_bands)
+    return cells.withColumn(_LOW, low).withColumn(_HIGH, high).drop(f"{_P}cell")
+
+
+def _split_cells(
+    rows: DataFrame,
+    parent: list[str],
+    original: list[str],
+    rest: Sequence[str],
+    refine: Column | None,
+    n_bands: int,
+    out: str,
+    chunk_rows: int,
+) -> DataFrame:
+    """Band the rows of straddling cells, which carry ``base`` and the size of their group."""
+    if refine is None or not rest:
+        return _expand_straddling_rows(rows, parent, original, rest, n_bands, out, chunk_rows).select(*original, out)
+    key, base = f"{_P}k1", f"{_P}base"
+    rows = rows.withColumn(key, refine)
+    cells = rows.groupBy(*parent, key, base, _SIZE).agg(F.count(F.lit(1)).alias(f"{_P}c"))
+    running = Window.partitionBy(*parent).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    cells = cells.withColumn(_BEFORE, F.col(base) + F.coalesce(F.sum(f"{_P}c").over(running), F.lit(0).cast("long")))
+    cells = cells.withColumn(_LOW, ntile_of_rank(F.col(_BEFORE) + 1, F.col(_SIZE), n_bands))
+    cells = cells.withColumn(_HIGH, ntile_of_rank(F.col(_BEFORE) + F.col(f"{_P}c"), F.col(_SIZE), n_bands))
+    joined = _join_cells(rows.drop(base, _SIZE), cells, [*parent, key], [_BEFORE, _SIZE, _LOW, _HIGH])
+    whole = joined.where(F.col(_LOW) == F.col(_HIGH)).withColumn(out, F.col(_LOW)).select(*original, out)
+    left = joined.where(F.col(_LOW) != F.col(_HIGH)).withColumnRenamed(_BEFORE, base).drop(_LOW, _HIGH)
+    return whole.unionByName(
+        _expand_straddling_rows(left, [*parent, key], original, rest, n_bands, out, chunk_rows).select(*original, out)
+    )
 
 
 def _band_first_rank(band: Column, n: Column, n_bands: int) -> Column:
@@ -198,8 +238,7 @@ def ntile_bands_window(
     n_bands: int = 4,
     out: str = "salary_bucket",
 ) -> DataFrame:
-    """The same bands with a plain window: one task per group. Fewer stages, so it is
-    the better plan for inputs known to hold only small groups."""
+    """The same bands with a plain window, one task per group: the definition to check against."""
     w = (Window.partitionBy(*group_by) if group_by else Window.partitionBy()).orderBy(
         *[F.col(c).asc_nulls_first() for c in order_by]
     )

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leavewise.functions import exact_difference, pct_half_up
 
 
+def people_in(df: DataFrame) -> Column:
+    """How many people a row of ``df`` stands for."""
+    return F.col("people") if "people" in df.columns else F.lit(1).cast("long")
+
+
 def departure_counts(
     df: DataFrame,
     keys: Sequence[str],
@@ -20,13 +25,14 @@ def departure_counts(
 ) -> DataFrame:
     """Per group of ``keys``: rows flagged 1, rows flagged 0 and all rows.
 
-    A single aggregation with partial (map-side) combining, so a large group is
-    reduced before the shuffle.
+    A row stands for as many people as its column ``people`` says, or for one. A single
+    aggregation combines map-side, so a large group is reduced before the shuffle.
     """
-    agg = [F.count_if(F.col(flag) == 1).alias(departed)]
+    people = people_in(df)
+    agg = [F.coalesce(F.sum(F.when(F.col(flag) == 1, people)), F.lit(0)).alias(departed)]
     if current:
-        agg.append(F.count_if(F.col(flag) == 0).alias(current))
-    agg.append(F.count(F.lit(1)).alias(total))
+        agg.append(F.coalesce(F.sum(F.when(F.col(flag) == 0, people)), F.lit(0)).alias(current))
+    agg.append(F.coalesce(F.sum(people), F.lit(0)).alias(total))
     grouped = df.groupBy(*keys) if keys else df
     return grouped.agg(*agg)
 

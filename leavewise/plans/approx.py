@@ -8,7 +8,7 @@ then a comparison per row with no further shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leavewise.functions import pct_half_up
@@ -30,32 +30,19 @@ def approx_department_band_edges(snapshot: DataFrame, accuracy: int = ACCURACY)
     )
 
 
-def _order_key() -> Column:
-    """One long that sorts like (salary NULL first, a hash of the person): a pseudo-random
-    tie-break inside a salary, so a value shared by many people can still be split."""
-    tie = F.xxhash64("emp_no", "dept_name").bitwiseAND(F.lit((1 << 31) - 1))
-    return F.when(F.col("salary").isNull(), F.lit(-(1 << 62))).otherwise(
-        F.col("salary").cast("long") * F.lit(1 << 31) + tie
-    )
-
-
 def approx_company_rate_by_band(snapshot: DataFrame, accuracy: int = ACCURACY) -> DataFrame:
     """Company-wide rate per quartile from three approximate company-wide cut points.
 
-    NULL salaries sort first, so they fall in band 1. The cut points come from a
-    one-row sketch aggregate used as a scalar subquery; banding is a per-row
-    comparison, and the counts are one more aggregation.
+    NULL salaries sort first, so they fall in band 1 and count for the cut points. Equal
+    salaries always share a band. The cut points come from a one-row sketch aggregate
+    used as a scalar subquery; banding is a per-row comparison, and the counts are one
+    more aggregation.
     """
-    keyed = snapshot.withColumn("_key", _order_key())
-    cuts = keyed.agg(F.percentile_approx("_key", [0.25, 0.5, 0.75], accuracy).alias("q")).select("q").scalar()
-    band = (
-        F.lit(1)
-        + (F.col("_key") > cuts[0]).cast("int")
-        + (F.col("_key") > cuts[1]).cast("int")
-        + (F.col("_key") > cuts[2]).cast("int")
-    )
+    salary = F.coalesce(F.col("salary").cast("long"), F.lit(-(1 << 62)))
+    cuts = snapshot.agg(F.percentile_approx(salary, [0.25, 0.5, 0.75], accuracy).alias("q")).select("q").scalar()
+    band = F.lit(1) + sum((salary > cuts[k]).cast("int") for k in range(3))
     counts = (
-        keyed.withColumn("salary_bucket", band)
+        snapshot.withColumn("salary_bucket", band)
         .groupBy("salary_bucket")
         .agg(
             F.count(F.lit(1)).alias("total_employees"),

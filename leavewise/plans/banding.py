@@ -3,20 +3,9 @@
 Rows are ordered by salary (NULL first), then ``emp_no``, then ``dept_name``, so
 that ties on a band edge fall the same way on every run and in every engine.
 
-Two exact plans give the same bands:
-
-* ``distributed`` (:func:`leavewise.operators.ntile_bands`): counts per salary
-  cell, no task ever holds a whole group. This is the plan for large inputs.
-* ``window``: ``NTILE`` over a window, one task per group. It has fewer stages,
-  so it is quicker when every group is small.
-
-``auto`` picks ``window`` only when the Parquet files under the plan total at
-most ``leavewise.bands.windowMaxInputBytes`` (1 GiB by default), a bound on the
-largest group that is known before anything runs, in the way Spark sizes a
-broadcast (file sizes come from Spark's ``binaryFile`` source). Anything larger or
-of unknown size gets ``distributed``. The session
-setting ``leavewise.bands.strategy`` (``auto``, ``window`` or ``distributed``)
-overrides the choice.
+Reports that only count people use :func:`salary_band_counts`, which counts first and
+bands the counts. :func:`salary_bands` bands every row, for reports that list people.
+Neither ever holds a whole group in one task, and neither depends on the input's size.
 """
 
 from __future__ import annotations
@@ -26,78 +15,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leavewise.operators import ntile_bands, ntile_bands_window
+from leavewise.operators import ntile_band_counts, ntile_bands
 
 BAND_ORDER = ("salary", "emp_no", "dept_name")
 
 #: Salary bands are quartiles.
 N_BANDS = 4
 
-STRATEGY_CONF = "leavewise.bands.strategy"
-WINDOW_MAX_BYTES_CONF = "leavewise.bands.windowMaxInputBytes"
-DEFAULT_WINDOW_MAX_BYTES = 1 << 30
-
 
-#: Above this many input files the input counts as large without summing sizes.
-MAX_SIZED_FILES = 10_000
+def _id_range():
+    """Ranges of 65,536 person ids, by which a large salary cell on a band edge is split."""
+    return F.shiftright(F.col("emp_no"), 16)
 
 
-def input_bytes(df: DataFrame) -> int | None:
-    """Total size of the files a DataFrame reads, or None when it cannot be told.
+def salary_bands(df: DataFrame, within: Sequence[str], out: str = "salary_bucket") -> DataFrame:
+    """Add ``out``, the salary quartile (1 = lowest paid) of each row within ``within``.
 
-    ``inputFiles`` lists the files under the plan, and Spark's ``binaryFile``
-    source reads their lengths (not their contents). A plan over more than
-    ``MAX_SIZED_FILES`` files, or over no files at all, returns None.
+    ``within`` may be empty for one company-wide cut.
     """
-    try:
-        files = df.inputFiles()
-    except Exception:
-        return None
-    if not files or len(files) > MAX_SIZED_FILES:
-        return None
-    lengths = df.sparkSession.read.format("binaryFile").load(files).agg(F.sum("length")).first()
-    return int(lengths[0] or 0)
-
-
-def choose_strategy(df: DataFrame, strategy: str | None = None) -> str:
-    """Resolve ``strategy`` (or the session setting) to ``window`` or ``distributed``."""
-    spark = df.sparkSession
-    chosen = strategy or spark.conf.get(STRATEGY_CONF, "auto")
-    if chosen in ("window", "distributed"):
-        return chosen
-    if chosen != "auto":
-        raise ValueError(f"{STRATEGY_CONF} must be auto, window or distributed, not {chosen!r}")
-    limit = int(spark.conf.get(WINDOW_MAX_BYTES_CONF, str(DEFAULT_WINDOW_MAX_BYTES)))
-    size = input_bytes(df)
-    return "window" if size is not None and size <= limit else "distributed"
+    return ntile_bands(df, list(within), list(BAND_ORDER), N_BANDS, out, refine=_id_range())
 
 
-def strategy_for_inputs(*frames: DataFrame) -> str:
-    """Resolve ``auto`` once from the raw input tables (for a plan built on kept results)."""
-    spark = frames[0].sparkSession
-    chosen = spark.conf.get(STRATEGY_CONF, "auto")
-    if chosen != "auto":
-        return choose_strategy(frames[0], chosen)
-    limit = int(spark.conf.get(WINDOW_MAX_BYTES_CONF, str(DEFAULT_WINDOW_MAX_BYTES)))
-    sizes = [input_bytes(f) for f in frames]
-    return "window" if all(s is not None for s in sizes) and sum(sizes) <= limit else "distributed"
-
-
-def salary_bands(
-    df: DataFrame, within: Sequence[str], out: str = "salary_bucket", strategy: str | None = None
-) -> DataFrame:
-    """Add ``out``, the salary quartile (1 = lowest paid) of each row within ``within``.
-
-    ``within`` may be empty for one company-wide cut. In the distributed plan large
-    straddling cells are split by ranges of 65,536 person ids before ranking.
-    """
-    if choose_strategy(df, strategy) == "window":
-        return ntile_bands_window(df, list(within), list(BAND_ORDER), N_BANDS, out)
-    return ntile_bands(
-        df,
-        group_by=list(within),
-        order_by=list(BAND_ORDER),
-        n_bands=N_BANDS,
-        out=out,
-        refine=F.shiftright(F.col("emp_no"), 16),
-    )
+def salary_band_counts(df: DataFrame, within: Sequence[str], keep: Sequence[str], out: str = "salary_bucket") -> DataFrame:
+    """``people`` per salary, quartile within ``within`` and combination of the columns in ``keep``."""
+    return ntile_band_counts(df, list(within), list(BAND_ORDER), list(keep), N_BANDS, out, refine=_id_range())

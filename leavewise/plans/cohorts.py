@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leavewise.functions import band_label, pct_half_up
-from leavewise.operators import departure_counts
-from leavewise.plans.banding import salary_bands
+from leavewise.operators import departure_counts, people_in
+from leavewise.plans.banding import salary_band_counts, salary_bands
 from leavewise.plans.tenure import _finish_mean, _leaver_mean, with_tenure
 
 #: Cells with this many leavers or fewer are too small to read.
@@ -24,9 +24,14 @@ def with_hire_year(snapshot_hired: DataFrame) -> DataFrame:
     return snapshot_hired.withColumn("hire_year", F.year("hire_date"))
 
 
-def cohort_banded(snapshot_hired: DataFrame, strategy: str | None = None) -> DataFrame:
+def cohort_counted(snapshot_hired: DataFrame) -> DataFrame:
+    """People per hire year, hire-year quartile, salary, department and whether they left."""
+    return salary_band_counts(with_hire_year(snapshot_hired), ["hire_year"], ["dept_name", "departed_employees"])
+
+
+def cohort_banded(snapshot_hired: DataFrame) -> DataFrame:
     """All snapshot columns plus ``hire_year`` and the hire-year quartile."""
-    return salary_bands(with_hire_year(snapshot_hired), ["hire_year"], strategy=strategy)
+    return salary_bands(with_hire_year(snapshot_hired), ["hire_year"])
 
 
 def cohort_bands(banded: DataFrame) -> DataFrame:
@@ -98,17 +103,19 @@ def rate_by_department_cohort(snapshot_hired: DataFrame) -> DataFrame:
 def cohort_band_edges(banded: DataFrame) -> DataFrame:
     """Size and salary range of each hire-year quartile."""
     return banded.groupBy("hire_year", "salary_bucket").agg(
-        F.count(F.lit(1)).alias("people"),
+        F.sum(people_in(banded)).alias("people"),
         F.min("salary").alias("min_salary"),
         F.max("salary").alias("max_salary"),
     )
 
 
-def cohort_leaver_tenure_by_band(snapshot_hired: DataFrame, strategy: str | None = None) -> DataFrame:
+def cohort_leaver_tenure_by_band(snapshot_hired: DataFrame) -> DataFrame:
     """Leavers and their mean tenure per hire year and hire-year quartile."""
-    banded = salary_bands(with_tenure(with_hire_year(snapshot_hired)), ["hire_year"], strategy=strategy)
+    banded = salary_band_counts(
+        with_tenure(with_hire_year(snapshot_hired)), ["hire_year"], ["departed_employees", "tenure_years"]
+    )
     cells = banded.groupBy("hire_year", "salary_bucket").agg(
-        F.count_if(F.col("departed_employees") == 1).alias("leavers"), *_leaver_mean()
+        F.coalesce(F.sum(F.when(F.col("departed_employees") == 1, F.col("people"))), F.lit(0)).alias("leavers"), *_leaver_mean()
     )
     return _finish_mean(cells).select("hire_year", "salary_bucket", "leavers", "average_tenure")
 

@@ -2,8 +2,8 @@
 
 The snapshot measures leavers' pay at exit and stayers' pay at the latest date,
 so part of the low-pay effect may only reflect when pay was read. This report
-removes that difference. It takes 1 January of every year the extract covers
-(up to the latest pay change it records) as a measurement date. On each date
+removes that difference. It takes 1 January of every year that the assignment
+history covers to its end as a measurement date. On each date
 it counts the people who hold both a known department spell and a pay row that
 cover the date. It cuts their pay into quartiles within each department, pools
 the quartiles company-wide, and counts the people who leave before the next 1
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leavewise.functions import band_label, is_open, pct_half_up
-from leavewise.plans.banding import salary_bands
+from leavewise.plans.banding import salary_band_counts
 from leavewise.plans.snapshot import _DEPT_BITS, _SALARY_BITS, _date_code, ranked_departments
 
 COMMON_DATE_COLUMNS = [
@@ -39,9 +39,14 @@ COMMON_DATE_COLUMNS = [
 ]
 
 
-def measure_cap(salaries: DataFrame) -> Column:
-    """The latest pay change in the extract, as a scalar subquery: no date after it is measured."""
-    return salaries.select(F.max("from_date")).scalar()
+def measure_cap(dept_emp: DataFrame) -> Column:
+    """A year before the last spell that began or ended, as a scalar subquery: no date after it is measured.
+
+    Whoever is counted on a date was then observed for the whole year that follows it.
+    Scheduled raises lie in the future and don't count as observed.
+    """
+    event = F.greatest("from_date", F.when(~is_open("to_date"), F.col("to_date")))
+    return dept_emp.select(F.add_months(F.max(event), -12)).scalar()
 
 
 def covered_years(rows: DataFrame, cap: Column) -> DataFrame:
@@ -96,7 +101,7 @@ def leaving_status(dept_emp: DataFrame) -> DataFrame:
 
 def staff_on_dates(dept_emp: DataFrame, salaries: DataFrame, departments: DataFrame) -> DataFrame:
     """People on each measurement date with department, pay, and 1 if they leave within the year."""
-    cap = measure_cap(salaries)
+    cap = measure_cap(dept_emp)
     on_date = pay_on_dates(salaries, cap).join(
         department_on_dates(dept_emp, departments, cap), ["emp_no", "measure_year"], "inner"
     )
@@ -111,15 +116,13 @@ def staff_on_dates(dept_emp: DataFrame, salaries: DataFrame, departments: DataFr
     )
 
 
-def rate_by_band_at_common_date(
-    dept_emp: DataFrame, salaries: DataFrame, departments: DataFrame, strategy: str | None = None
-) -> DataFrame:
+def rate_by_band_at_common_date(dept_emp: DataFrame, salaries: DataFrame, departments: DataFrame) -> DataFrame:
     """Per measurement date and quartile (cut within each department): people and leavers within a year."""
     staff = staff_on_dates(dept_emp, salaries, departments)
-    banded = salary_bands(staff, ["measure_year", "dept_name"], strategy=strategy)
+    banded = salary_band_counts(staff, ["measure_year", "dept_name"], ["departed_employees"])
     cells = banded.groupBy("measure_year", "salary_bucket").agg(
-        F.count_if(F.col("departed_employees") == 1).alias("departed_employees_count"),
-        F.count(F.lit(1)).alias("total_employees"),
+        F.coalesce(F.sum(F.when(F.col("departed_employees") == 1, F.col("people"))), F.lit(0)).alias("departed_employees_count"),
+        F.sum("people").alias("total_employees"),
     )
     return cells.select(
         F.make_date(F.col("measure_year"), F.lit(1), F.lit(1)).alias("measure_date"),

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leavewise.functions import band_label, pct_half_up
-from leavewise.operators import departure_counts
-from leavewise.plans.banding import salary_bands
+from leavewise.operators import departure_counts, people_in
+from leavewise.plans.banding import salary_band_counts, salary_bands
 
 
 def rate_by_department(snapshot: DataFrame) -> DataFrame:
@@ -26,9 +26,14 @@ def company_departure_rate(snapshot: DataFrame) -> DataFrame:
     return counts.withColumn("departure_rate", pct_half_up("departed_employees", "total_employees"))
 
 
-def department_bands(snapshot: DataFrame, strategy: str | None = None) -> DataFrame:
+def department_bands(snapshot: DataFrame) -> DataFrame:
     """Each snapshot row with its salary quartile within its department."""
-    return salary_bands(snapshot, ["dept_name"], strategy=strategy)
+    return salary_bands(snapshot, ["dept_name"])
+
+
+def department_counted(snapshot: DataFrame) -> DataFrame:
+    """People per department, quartile, salary and whether they left."""
+    return salary_band_counts(snapshot, ["dept_name"], ["departed_employees"])
 
 
 def band_cell_counts(banded: DataFrame, keys: list[str], rate: str = "departed_rate") -> DataFrame:
@@ -39,12 +44,9 @@ def band_cell_counts(banded: DataFrame, keys: list[str], rate: str = "departed_r
     return counts.withColumn(rate, pct_half_up("departed_employees_count", "total_employees"))
 
 
-def department_band_counts(
-    snapshot: DataFrame, banded: DataFrame | None = None, strategy: str | None = None
-) -> DataFrame:
+def department_band_counts(snapshot: DataFrame) -> DataFrame:
     """Leavers, size and departure rate per department and numeric quartile."""
-    banded = department_bands(snapshot, strategy) if banded is None else banded
-    return band_cell_counts(banded, ["dept_name", "salary_bucket"]).select(
+    return band_cell_counts(department_counted(snapshot), ["dept_name", "salary_bucket"]).select(
         "dept_name", "salary_bucket", "departed_employees_count", "total_employees", "departed_rate"
     )
 
@@ -63,7 +65,7 @@ def rate_by_department_band(band_counts: DataFrame) -> DataFrame:
 def department_band_edges(banded: DataFrame) -> DataFrame:
     """Size and salary range of each quartile within each department."""
     return banded.groupBy("dept_name", "salary_bucket").agg(
-        F.count(F.lit(1)).alias("people"),
+        F.sum(people_in(banded)).alias("people"),
         F.min("salary").alias("min_salary"),
         F.max("salary").alias("max_salary"),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from leavewise.functions import band_label, exact_difference, pct_half_up
 from leavewise.operators import band_gap
-from leavewise.plans.banding import salary_bands
+from leavewise.plans.banding import salary_band_counts
 from leavewise.plans.departments import band_cell_counts
 
 
@@ -39,9 +39,9 @@ def company_rate_by_band(band_counts: DataFrame) -> DataFrame:
     return _labelled_band_rates(pooled)
 
 
-def company_rate_by_band_single_cut(snapshot: DataFrame, strategy: str | None = None) -> DataFrame:
+def company_rate_by_band_single_cut(snapshot: DataFrame) -> DataFrame:
     """Company-wide rate per quartile, with one set of quartiles cut over all staff."""
-    cells = band_cell_counts(salary_bands(snapshot, [], strategy=strategy), ["salary_bucket"])
+    cells = band_cell_counts(salary_band_counts(snapshot, [], ["departed_employees"]), ["salary_bucket"])
     return _labelled_band_rates(cells)
 
 

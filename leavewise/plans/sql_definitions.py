@@ -478,7 +478,10 @@ UNION ALL SELECT 'people_with_several_snapshot_rows',
 #: Staff on every 1 January up to the latest pay change, with pay and department
 #: from the latest-starting covering rows, banded within department and year.
 RATE_BY_BAND_AT_COMMON_DATE_SQL = f"""
-WITH cap AS (SELECT max(from_date) AS cap FROM salaries),
+WITH cap AS (
+    SELECT CAST(max(greatest(from_date, CASE WHEN to_date <> {OPEN} THEN to_date END)) - INTERVAL 12 MONTH AS DATE) AS cap
+    FROM dept_emp
+),
 years AS (
     SELECT CAST(y AS INTEGER) AS measure_year, make_date(CAST(y AS INTEGER), 1, 1) AS d
     FROM (SELECT unnest(range(

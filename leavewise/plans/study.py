@@ -8,20 +8,31 @@ study again replaces the kept results.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from leavewise.operators import drop_result, keep_result
 from leavewise.plans import cohorts, departments, findings, snapshot, tenure
-from leavewise.plans.banding import strategy_for_inputs
 from leavewise.sources import HRTables
 
 LEAVERS_VIEW = "departed_employees"
 SNAPSHOT_VIEW = "emp_salary"
 BAND_COUNTS_VIEW = "departed_employees_count"
 TENURE_VIEW = "departed_employees_avg_tenure"
-KEPT_VIEWS = (LEAVERS_VIEW, SNAPSHOT_VIEW, BAND_COUNTS_VIEW, TENURE_VIEW)
+COHORT_COUNTS_VIEW = "cohort_salary_counts"
+#: Reports that can be read by name after a run.
+REPORT_VIEWS = (
+    "rate_by_department",
+    "rate_by_department_band",
+    "band_rate_and_tenure",
+    "rate_by_cohort_band",
+    "rate_by_cohort_department_band",
+    "company_rate_by_band",
+    "department_band_gap",
+    "cohort_band_gap",
+)
+KEPT_VIEWS = (LEAVERS_VIEW, SNAPSHOT_VIEW, BAND_COUNTS_VIEW, TENURE_VIEW, COHORT_COUNTS_VIEW, *REPORT_VIEWS)
 
 
 @dataclass(frozen=True)
@@ -50,7 +61,6 @@ def materialize_snapshot(tables: HRTables, name: str = SNAPSHOT_VIEW, durable: b
 
 def run_study(tables: HRTables, leaver_floor: int = cohorts.LEAVER_FLOOR, durable: bool | None = None) -> StudyResults:
     """Run every step from the four tables; kept results replace those of an earlier run."""
-    strategy = strategy_for_inputs(tables.dept_emp, tables.salaries, tables.departments, tables.employees)
     leaver_rows = keep_result(
         snapshot.leavers(tables.dept_emp, tables.salaries, tables.departments), LEAVERS_VIEW, durable=durable
     )
@@ -59,20 +69,20 @@ def run_study(tables: HRTables, leaver_floor: int = cohorts.LEAVER_FLOOR, durabl
 
     by_department = departments.rate_by_department(snap)
     band_counts = keep_result(
-        departments.department_band_counts(snap, strategy=strategy), BAND_COUNTS_VIEW, durable=durable
+        departments.department_band_counts(snap), BAND_COUNTS_VIEW, durable=durable
     )
     labelled = departments.rate_by_department_band(band_counts)
 
     hired = snapshot.with_hire_date(snap, tables.employees)
-    tenure_by_band = keep_result(tenure.leaver_tenure_by_band(hired, strategy), TENURE_VIEW, durable=durable)
+    tenure_by_band = keep_result(tenure.leaver_tenure_by_band(hired), TENURE_VIEW, durable=durable)
     side_by_side = tenure.band_rate_and_tenure(band_counts, tenure_by_band)
 
-    cohort_banded = cohorts.cohort_banded(hired, strategy)
+    cohort_banded = keep_result(cohorts.cohort_counted(hired), COHORT_COUNTS_VIEW, durable=durable)
     cohort_band_rates = cohorts.rate_by_cohort_band(cohort_banded)
     cells = cohorts.cohort_department_band_cells(cohort_banded)
     floored = cohorts.rate_by_cohort_department_band(cells, leaver_floor)
 
-    return StudyResults(
+    results = StudyResults(
         leavers=leaver_rows,
         snapshot=snap,
         rate_by_department=by_department,
@@ -86,6 +96,7 @@ def run_study(tables: HRTables, leaver_floor: int = cohorts.LEAVER_FLOOR, durabl
         department_band_gap=findings.department_band_gap(band_counts),
         cohort_band_gap=findings.cohort_band_gap(cohorts.cohort_band_counts(cohort_banded)),
     )
+    return replace(results, **{name: keep_result(getattr(results, name), name, durable=durable) for name in REPORT_VIEWS})
 
 
 def drop_study(spark) -> None:

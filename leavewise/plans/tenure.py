@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leavewise.functions import band_label, completed_years, mean_half_up
-from leavewise.plans.banding import salary_bands
+from leavewise.plans.banding import salary_band_counts
 
 
 def with_tenure(snapshot_hired: DataFrame) -> DataFrame:
@@ -28,17 +28,18 @@ def leaver_tenure_years(snapshot_hired: DataFrame) -> DataFrame:
 
 
 def _leaver_mean(tenure: str = "tenure_years") -> list:
-    leaver_tenure = F.when((F.col("departed_employees") == 1) & F.col(tenure).isNotNull(), F.col(tenure))
-    return [F.sum(leaver_tenure).alias("_tenure_sum"), F.count(leaver_tenure).alias("_tenure_n")]
+    """Sum and number of leavers' known tenures, over rows that stand for ``people`` each."""
+    known = F.when((F.col("departed_employees") == 1) & F.col(tenure).isNotNull(), F.col("people"))
+    return [F.sum(known * F.col(tenure)).alias("_tenure_sum"), F.coalesce(F.sum(known), F.lit(0)).alias("_tenure_n")]
 
 
 def _finish_mean(df: DataFrame, out: str = "average_tenure") -> DataFrame:
     return df.withColumn(out, mean_half_up("_tenure_sum", "_tenure_n")).drop("_tenure_sum", "_tenure_n")
 
 
-def leaver_tenure_by_band(snapshot_hired: DataFrame, strategy: str | None = None) -> DataFrame:
+def leaver_tenure_by_band(snapshot_hired: DataFrame) -> DataFrame:
     """Mean leaver tenure per department and quartile, quartiles cut over everyone."""
-    banded = salary_bands(with_tenure(snapshot_hired), ["dept_name"], strategy=strategy)
+    banded = salary_band_counts(with_tenure(snapshot_hired), ["dept_name"], ["departed_employees", "tenure_years"])
     cells = banded.groupBy("dept_name", "salary_bucket").agg(*_leaver_mean())
     return _finish_mean(cells).select("dept_name", "salary_bucket", "average_tenure")
 

@@ -48,14 +48,3 @@ def odd(data_root) -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd-rows copy of the tables")
     return path
-
-
-@pytest.fixture
-def band_strategy(spark):
-    """Force one banding plan for the duration of a test."""
-
-    def use(strategy: str):
-        spark.conf.set("leavewise.bands.strategy", strategy)
-
-    yield use
-    spark.conf.unset("leavewise.bands.strategy")

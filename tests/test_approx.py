@@ -34,3 +34,11 @@ def test_company_bands_within_one_percent_of_exact(spark, sf001):
     for band, row in approx.items():
         assert abs(row.total_employees - exact[band].total_employees) <= 0.01 * n
         assert abs(row.departed_employees_count - exact[band].departed_employees_count) <= 0.01 * n
+
+
+def test_equal_salaries_share_a_band(spark):
+    from leavewise.plans.approx import approx_company_rate_by_band
+
+    rows = [(k, "Alpha", 50_000 + 1_000 * (k // 100), k % 2) for k in range(400)]
+    snap = spark.createDataFrame(rows, "emp_no bigint, dept_name string, salary int, departed_employees int")
+    assert sorted(r.total_employees for r in approx_company_rate_by_band(snap).collect()) == [100] * 4

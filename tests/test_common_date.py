@@ -8,8 +8,6 @@ from fixtures import DEPARTMENTS, d
 from leavewise.plans import common_date
 from leavewise.sources import from_frames
 
-STRATEGIES = ["window", "distributed"]
-
 # emp_no, dept_no, from_date, to_date (all made up)
 SPELLS = [
     (1, "d001", "2000-01-01", "OPEN"),  # starts on a measurement date: counted that year
@@ -17,6 +15,7 @@ SPELLS = [
     (3, "d999", "2000-01-01", "OPEN"),  # code names no department: never counted
     (4, "d001", "2000-05-01", "OPEN"),  # only pay row has no end: covers no date
     (5, "d001", "2000-06-01", "OPEN"),
+    (6, "d001", "2003-02-01", "OPEN"),  # the last change of a spell: 2002 is the last year observed to its end
 ]
 
 # emp_no, salary, from_date, to_date (to_date None is a NULL end)
@@ -24,7 +23,7 @@ PAY = [
     (1, 100, "2000-01-01", "2001-01-01"),  # ends on 2001-01-01, which it does not cover
     (1, 110, "2001-01-01", "OPEN"),
     (2, 50, "1999-03-01", "2001-06-30"),
-    (3, 90, "2002-06-01", "OPEN"),  # the latest pay change: 2002 is the last measured year
+    (3, 90, "2002-06-01", "OPEN"),  # code 999 names no department
     (4, 80, "2000-05-01", None),
     (5, 70, "2000-06-01", "OPEN"),
     (5, 60, "2000-09-01", "OPEN"),  # overlapping open rows: the later start wins
@@ -62,10 +61,9 @@ def test_staff_on_each_date(tables):
     ]
 
 
-@pytest.mark.parametrize("strategy", STRATEGIES)
-def test_rates_per_date_and_band(tables, strategy):
+def test_rates_per_date_and_band(tables):
     out = common_date.rate_by_band_at_common_date(
-        tables.dept_emp, tables.salaries, tables.departments, strategy=strategy
+        tables.dept_emp, tables.salaries, tables.departments
     )
     assert out.columns == common_date.COMMON_DATE_COLUMNS
     got = sorted(
@@ -87,3 +85,10 @@ def test_no_pay_rows_measures_nothing(spark, tables):
     empty_pay = spark.createDataFrame([], tables.salaries.schema)
     staff = common_date.staff_on_dates(tables.dept_emp, empty_pay, tables.departments)
     assert staff.count() == 0
+
+
+def test_scheduled_raise_adds_no_year(spark, tables):
+    """A raise that starts years after the last recorded exit says nothing about who leaves then."""
+    raise_ = spark.createDataFrame([(1, 200, d("2006-12-01"), d("OPEN"))], tables.salaries.schema)
+    staff = common_date.staff_on_dates(tables.dept_emp, tables.salaries.unionByName(raise_), tables.departments)
+    assert {r.measure_year for r in staff.collect()} == {2000, 2001, 2002}

@@ -7,7 +7,6 @@ import pytest
 from fixtures import EIGHT_PEOPLE, IRREGULAR_PEOPLE, OPEN, build_tables, d
 from leavewise.plans import cohorts, departments, snapshot, tenure
 
-STRATEGIES = ["window", "distributed"]
 
 
 @pytest.fixture(scope="module")
@@ -47,11 +46,10 @@ def test_department_rates(eight):
     assert got == [("Alpha", 2, 5, 40.0), ("Beta", 1, 3, 33.33)]
 
 
-@pytest.mark.parametrize("strategy", STRATEGIES)
-def test_bands_rates_and_tenure(eight, strategy):
+def test_bands_rates_and_tenure(eight):
     snap = _snap(eight)
-    counts = departments.department_band_counts(snap, strategy=strategy)
-    by_band = tenure.leaver_tenure_by_band(snapshot.with_hire_date(snap, eight.employees), strategy)
+    counts = departments.department_band_counts(snap)
+    by_band = tenure.leaver_tenure_by_band(snapshot.with_hire_date(snap, eight.employees))
     joined = counts.join(by_band, ["dept_name", "salary_bucket"])
     got = _rows(joined, "dept_name", "salary_bucket", "departed_employees_count", "total_employees", "departed_rate", "average_tenure")
     assert got == [
@@ -63,14 +61,13 @@ def test_bands_rates_and_tenure(eight, strategy):
         ("Beta", 2, 0, 1, 0.0, None),
         ("Beta", 3, 0, 1, 0.0, None),
     ]
-    members = _rows(departments.department_bands(snap, strategy), "emp_no", "salary_bucket")
+    members = _rows(departments.department_bands(snap), "emp_no", "salary_bucket")
     assert members == [(1, 1), (2, 3), (3, 1), (4, 1), (5, 2), (6, 2), (7, 3), (8, 4)]
 
 
-@pytest.mark.parametrize("strategy", STRATEGIES)
-def test_cohorts_and_floor(eight, strategy):
+def test_cohorts_and_floor(eight):
     hired = snapshot.with_hire_date(_snap(eight), eight.employees)
-    banded = cohorts.cohort_banded(hired, strategy)
+    banded = cohorts.cohort_banded(hired)
     rates = _rows(cohorts.cohort_band_counts(banded), "hire_year", "salary_bucket", "total_employees", "pct_of_departed_employees")
     assert rates == [
         (1990, 1, 1, 100.0), (1990, 2, 1, 100.0), (1990, 3, 1, 0.0), (1990, 4, 1, 0.0),

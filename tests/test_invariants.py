@@ -47,7 +47,7 @@ def test_repartitioned_input_changes_nothing(spark, odd):
         t.employees.repartition(7), t.departments.repartition(3), t.dept_emp.repartition(11), t.salaries.repartition(13)
     )
     snap = snapshot.workforce_snapshot(shuffled.dept_emp, shuffled.salaries, shuffled.departments)
-    got = multiset(departments.department_band_counts(snap, strategy="distributed").collect())
+    got = multiset(departments.department_band_counts(snap).collect())
     assert got == multiset(jobs.department_band_counts(spark, odd).collect())
 
 

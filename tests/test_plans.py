@@ -33,33 +33,6 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     assert schemas and all("from_date" not in s and "first_name" not in s for s in schemas)
 
 
-def test_distributed_banding_has_no_window_over_whole_groups(spark, sf0001, band_strategy):
-    band_strategy("distributed")
-    plan = _plan(jobs.department_bands(spark, sf0001))
-    assert "ntile" not in plan.lower()
-    band_strategy("window")
-    assert "ntile" in _plan(jobs.department_bands(spark, sf0001)).lower()
-
-
-def _data_bytes(path: str) -> int:
-    """Bytes of a Parquet table stored as one file or as a folder of part files."""
-    if os.path.isfile(path):
-        return os.path.getsize(path)
-    return sum(
-        os.path.getsize(os.path.join(root, f))
-        for root, _, files in os.walk(path)
-        for f in files
-        if not f.startswith((".", "_"))
-    )
-
-
-def test_input_size_is_read_from_the_files(spark, sf0001):
-    from leavewise.plans.banding import choose_strategy, input_bytes
-
-    df = jobs.workforce_snapshot(spark, sf0001)
-    expected = sum(_data_bytes(os.path.join(sf0001, f"{n}.parquet")) for n in ("departments", "dept_emp", "salaries"))
-    assert input_bytes(df) == expected
-    assert choose_strategy(df) == "window"
-    in_memory = spark.createDataFrame([(1, 50_000)], "emp_no bigint, salary int")
-    assert input_bytes(in_memory) is None
-    assert choose_strategy(in_memory) == "distributed"
+def test_banding_never_ranks_whole_groups(spark, sf0001):
+    for job in (jobs.department_bands, jobs.department_band_counts):
+        assert "ntile" not in _plan(job(spark, sf0001)).lower()

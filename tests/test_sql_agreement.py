@@ -31,6 +31,5 @@ def test_report_matches_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_report_matches_sql_on_odd_rows_distributed_bands(spark, odd, band_strategy, name):
-    band_strategy("distributed")
+def test_report_matches_sql_on_odd_rows(spark, odd, name):
     _check(spark, odd, name)
