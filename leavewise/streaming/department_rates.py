@@ -41,6 +41,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from leavewise.functions import open_flag, pct_half_up
+from leavewise.operators.storage import shared_folder
 from leavewise.plans.snapshot import _DEPT_BITS, _date_code, ranked_departments
 from leavewise.sources.hr import REQUIRED_COLUMNS
 
@@ -263,13 +264,15 @@ def read_department_rates(spark: SparkSession, output: str) -> DataFrame:
 
 
 def history_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` in ``folder``: ``<table>.parquet`` or ``<table>*.parquet``
-    files directly in the folder, picked up as they appear."""
+    """Stream the Parquet files of ``table`` in ``folder``, picked up as they appear.
+
+    They are ``<table>.parquet`` and any ``<table>-*.parquet``, each a file or a folder of part files.
+    """
     schema = T.StructType([T.StructField(c, t) for c, t in REQUIRED_COLUMNS[table].items()])
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}{{,-*}}.parquet")
 
 
 def run_to_completion(spark: SparkSession, folder: str, output: str, checkpoint: str, departments: DataFrame) -> DataFrame:
@@ -288,8 +291,5 @@ def run_to_completion(spark: SparkSession, folder: str, output: str, checkpoint:
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the session's checkpoint directory (``spark.checkpoint.dir``)."""
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise ValueError("set spark.checkpoint.dir to a shared folder before running streaming jobs")
-    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """A fresh folder under the session's shared folder (``spark.checkpoint.dir``)."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -78,3 +78,12 @@ def test_one_file_per_batch_chains_totals_batch_to_batch(spark, sf0001):
     assert len(batches) >= 3 and batches == set(range(len(batches)))
     expected = multiset(jobs.rate_by_department(spark, sf0001).collect())
     assert multiset(read_department_rates(spark, out).collect()) == expected
+
+
+def test_tables_stored_as_folders(spark, sf0001):
+    live = tempfile.mkdtemp(prefix="leavewise-stream-folders-")
+    for table in ("dept_emp", "salaries"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(3).write.parquet(f"{live}/{table}.parquet")
+    run = new_run_folder(spark, "stream-folders-test")
+    final = run_to_completion(spark, live, f"{run}/out", f"{run}/ckpt", load_hr_tables(spark, sf0001).departments)
+    assert multiset(final.collect()) == multiset(jobs.rate_by_department(spark, sf0001).collect())
