@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from leavewise.llm import arrow
 from leavewise.llm.units import UnitIds, as_codes
-from leavewise.operators.storage import new_table_path
+from leavewise.operators.storage import new_table_path, written
 
 #: Ids that a block aims at. A longer document is a block of its own.
 BLOCK_IDS = 1 << 18
@@ -188,7 +188,8 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
     within = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = blocks.select("shard", "block", F.coalesce(F.sum("n_ids").over(within), F.lit(0)).alias("inside"))
     starts = starts.join(shards, "shard").select("shard", "block", (F.col("before") + F.col("inside")).alias("start"))
-    return blocks.join(starts, ["shard", "block"])
+    # Written down, this small table has a known size, and the blocks needn't be shuffled to meet it.
+    return blocks.join(written(starts, "block-starts"), ["shard", "block"])
 
 
 def block_documents(blocks: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from itertools import compress
 import numpy as np
 
 #: Distinct units that one Python worker remembers, about 200 bytes each.
-REMEMBERED_UNITS = 1_500_000
+REMEMBERED_UNITS = 2_000_000
 
 
 def as_codes(found: Iterable[Sequence[int]]) -> list[bytes]:
