@@ -31,7 +31,7 @@ from leavewise.operators.storage import new_table_path, written
 #: Ids that a block aims at. A longer document is a block of its own.
 BLOCK_IDS = 1 << 18
 #: Unicode's white space, which the tokenizer's split pattern calls \\s.
-WHITE = r"\t-\r \x85\xa0  -     　"
+WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 BLOCK_SCHEMA = (
     "shard int, block int, first_key bigint, n_ids int, width int, keys array<bigint>, ends array<int>, packed binary"
 )
