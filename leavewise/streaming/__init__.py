@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the HR histories."""
 
 from leavewise.streaming.department_rates import (
-    contribution_changes,
+    department_totals,
     history_events,
     history_stream,
     new_run_folder,
@@ -11,7 +11,7 @@ from leavewise.streaming.department_rates import (
 )
 
 __all__ = [
-    "contribution_changes",
+    "department_totals",
     "history_events",
     "history_stream",
     "new_run_folder",

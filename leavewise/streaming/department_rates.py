@@ -2,76 +2,52 @@
 
 Assignment and pay rows arrive as two append-only streams in any order;
 ``departments`` is a static dimension. Leaving is not monotone (a later open
-spell turns a leaver back into current staff), so a plain streaming aggregation
-cannot produce the rates. Instead:
-
-1. Both streams are reduced to a few per-row facts in the JVM (open or not, the
-   packed "latest known spell" key, the department name from a stream-static
-   join) and unioned.
-2. A stateful operator keyed by person (``applyInPandasWithState``) keeps one
-   small summary per person in Spark's state store. For each person touched by a
-   batch it emits only the *change* of that person's contribution to the
-   department totals (leavers and current rows per department).
-3. A ``foreachBatch`` sink adds the changes to the previous batch's totals (read
-   from that batch's folder alone) and writes the new totals to a new folder
-   ``<output>/totals/batch_id=<id>/attempt=<uuid>``.
-   A replayed batch computes the same rows from the same previous totals, and
-   readers take one attempt per batch, so the sink is idempotent without ever
-   deleting output. Progress and state live in the checkpoint location, so a
-   restarted query resumes without losing or double counting rows.
-
-Per batch the work grows with the rows that arrived, not with the number of
-people already seen or of batches already published.
+spell turns a leaver back into current staff), so rates can't be summed up batch
+by batch. Summaries of people can:
+
+1. Each batch is reduced to one summary row per person and department with built-in
+   aggregations, which combine before the shuffle. Counts add up and the latest
+   spell is a maximum, so summaries of several batches merge in any order.
+2. The batch's summaries are written under ``<output>/people``. Every
+   ``MERGE_EVERY``-th batch writes the merged summaries of all batches so far, so a
+   batch reads at most that many folders, however long the stream has run.
+3. Rates come from the merged summaries, and the totals are published under
+   ``<output>/totals``.
+
+Both go to a new folder ``batch_id=<id>/attempt=<uuid>``, totals last. An attempt counts
+once its totals are there. A replayed batch computes the same rows again, and readers take
+one attempt per batch, so nothing is counted twice and nothing is deleted. Progress lies in
+the checkpoint location, so a restarted query resumes where it stopped.
 """
 
 from __future__ import annotations
 
-import json
-import sys
+import re
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from leavewise.functions import open_flag, pct_half_up
 from leavewise.operators.storage import shared_folder
 from leavewise.plans.snapshot import _DEPT_BITS, _date_code, ranked_departments
 from leavewise.sources.hr import REQUIRED_COLUMNS
 
-
-_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("open_spells", T.LongType()),
-        T.StructField("open_known", T.StringType()),
-        T.StructField("latest_key", T.LongType()),
-        T.StructField("latest_dept", T.StringType()),
-        T.StructField("pay_rows", T.LongType()),
-        T.StructField("open_pay", T.LongType()),
-    ]
-)
-
-_DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("dept_name", T.StringType()),
-        T.StructField("departed_delta", T.LongType()),
-        T.StructField("current_delta", T.LongType()),
-    ]
-)
+#: Every so many batches, the summaries of all people are merged into one folder.
+MERGE_EVERY = 16
+_SUMMARY = {"open_spells": F.sum, "spell_key": F.max, "pay_rows": F.sum, "open_pay": F.sum}
 
 
 def history_events(dept_emp: DataFrame, salaries: DataFrame, departments: DataFrame) -> DataFrame:
-    """One narrow row per history row: person, spell or pay, open flag, known department.
+    """Each history row as a summary of its person: open spells and pay rows, known department.
 
     ``spell_key`` packs a spell's end date and department rank so that the larger
     key is the later spell, ties going to the lower department code.
     """
+    is_open = open_flag("to_date").cast("long")
     ranked = ranked_departments(departments)
     spells = dept_emp.select("emp_no", "dept_no", "to_date").join(ranked, "dept_no", "left")
     spell_key = F.when(
@@ -80,149 +56,80 @@ def history_events(dept_emp: DataFrame, salaries: DataFrame, departments: DataFr
     )
     spell_rows = spells.select(
         "emp_no",
-        F.lit(True).alias("is_spell"),
-        open_flag("to_date").alias("is_open"),
         "dept_name",
+        is_open.alias("open_spells"),
         spell_key.alias("spell_key"),
+        F.lit(0).cast("long").alias("pay_rows"),
+        F.lit(0).cast("long").alias("open_pay"),
     )
     pay_rows = salaries.select(
         "emp_no",
-        F.lit(False).alias("is_spell"),
-        open_flag("to_date").alias("is_open"),
         F.lit(None).cast("string").alias("dept_name"),
+        F.lit(0).cast("long").alias("open_spells"),
         F.lit(None).cast("long").alias("spell_key"),
+        F.lit(1).cast("long").alias("pay_rows"),
+        is_open.alias("open_pay"),
     )
     return spell_rows.unionByName(pay_rows)
 
 
-def _contribution(open_spells, open_known, latest_key, latest_dept, pay_rows, open_pay) -> dict:
-    """Rows this person adds to each department: {dept: (leavers, current rows)}."""
-    if open_spells > 0:
-        return {d: (0, c * open_pay) for d, c in open_known.items() if c * open_pay > 0}
-    if latest_key >= 0 and pay_rows > 0 and latest_dept is not None:
-        return {latest_dept: (1, 0)}
-    return {}
-
-
-def _update_person(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a person's new rows into their summary and emit the change of contribution."""
-    if state.exists:
-        open_spells, known_json, latest_key, latest_dept, pay_rows, open_pay = state.get
-        open_known = json.loads(known_json)
-    else:
-        open_spells, open_known, latest_key, latest_dept, pay_rows, open_pay = 0, {}, -1, None, 0, 0
-    before = _contribution(open_spells, open_known, latest_key, latest_dept, pay_rows, open_pay)
-
-    for pdf in batches:
-        spells = pdf[pdf["is_spell"]]
-        open_spells += int(spells["is_open"].sum())
-        known_open = spells.loc[spells["is_open"] & spells["dept_name"].notna(), "dept_name"]
-        for dept, count in known_open.value_counts().items():
-            open_known[dept] = open_known.get(dept, 0) + int(count)
-        keys = spells["spell_key"].dropna()
-        if len(keys):
-            at = keys.idxmax()
-            if int(keys[at]) > latest_key:
-                latest_key, latest_dept = int(keys[at]), spells.at[at, "dept_name"]
-        pay = pdf[~pdf["is_spell"]]
-        pay_rows += len(pay)
-        open_pay += int(pay["is_open"].sum())
-
-    after = _contribution(open_spells, open_known, latest_key, latest_dept, pay_rows, open_pay)
-    state.update((open_spells, json.dumps(open_known), latest_key, latest_dept, pay_rows, open_pay))
-
-    rows = []
-    for dept in set(before) | set(after):
-        b, a = before.get(dept, (0, 0)), after.get(dept, (0, 0))
-        if a != b:
-            rows.append((dept, a[0] - b[0], a[1] - b[1]))
-    yield pd.DataFrame(rows, columns=["dept_name", "departed_delta", "current_delta"])
-
-
-def contribution_changes(events: DataFrame) -> DataFrame:
-    """Per-person stateful fold of history events into department total changes.
-
-    The fold function is shipped to the Python workers by value, so executors
-    need pandas but not this package.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return events.groupBy("emp_no").applyInPandasWithState(
-        _update_person,
-        outputStructType=_DELTA_SCHEMA,
-        stateStructType=_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
+def merged_summaries(summaries: DataFrame) -> DataFrame:
+    """One row per person and department name; pay and unknown codes have no name."""
+    return summaries.groupBy("emp_no", "dept_name").agg(*[how(c).alias(c) for c, how in _SUMMARY.items()])
 
-def _totals_path(output: str) -> str:
-    return f"{output.rstrip('/')}/totals"
 
+def department_totals(summaries: DataFrame) -> DataFrame:
+    """Leavers and current rows per department, from merged summaries.
 
-def _read_totals(spark: SparkSession, output: str) -> DataFrame | None:
-    """Every published attempt under ``output``, or None before the first batch is published."""
-    try:
-        return spark.read.parquet(_totals_path(output))
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+    A person has one summary per department they were ever in, so the window stays small.
+    """
+    person = Window.partitionBy("emp_no")
+    whole = summaries.select(
+        "dept_name",
+        "spell_key",
+        "open_spells",
+        *[how(c).over(person).alias(f"all_{c}") for c, how in _SUMMARY.items()],
+    )
+    left = (F.col("all_open_spells") == 0) & (F.col("all_pay_rows") > 0) & (F.col("spell_key") == F.col("all_spell_key"))
+    totals = whole.where(F.col("dept_name").isNotNull()).groupBy("dept_name").agg(
+        F.count_if(left).alias("departed_employees"),
+        F.sum(F.col("open_spells") * F.col("all_open_pay")).alias("current_employees"),
+    )
+    return totals.where("departed_employees + current_employees > 0")
 
 
-def _read_batch_totals(spark: SparkSession, output: str, batch_id: int) -> DataFrame | None:
-    """The attempts published for one batch, or None if that batch published nothing."""
-    if batch_id < 0:
-        return None
-    totals = _totals_path(output)
+def _published(spark: SparkSession, output: str, batches: str = "*") -> dict[int, str]:
+    """The first complete attempt of each batch, as ``batch_id=<id>/attempt=<uuid>``."""
     try:
-        return spark.read.option("basePath", totals).parquet(f"{totals}/batch_id={batch_id}")
+        files = spark.read.parquet(f"{output}/totals/batch_id={batches}/attempt=*").inputFiles()
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
-            return None
+            return {}
         raise
-
-
-def _latest_totals(history: DataFrame) -> DataFrame:
-    """Totals of the latest batch in ``history``, from its first attempt (all attempts are equal)."""
-    latest = history.where(F.col("batch_id") == history.agg(F.max("batch_id")).scalar())
-    first = latest.where(F.col("attempt") == latest.agg(F.min("attempt")).scalar())
-    return first.drop("batch_id", "attempt")
+    found: dict[int, str] = {}
+    for folder, batch in sorted(re.search(r"(batch_id=(\d+)/attempt=\w+)", f).groups() for f in files):
+        found.setdefault(int(batch), folder)
+    return found
 
 
 def _publisher(output: str):
-    def publish(changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
-        delta = changes.groupBy("dept_name").agg(
-            F.sum("departed_delta").alias("d_departed"), F.sum("current_delta").alias("d_current")
-        )
-        totals = delta.select(
-            "dept_name", F.col("d_departed").alias("departed_employees"), F.col("d_current").alias("current_employees")
-        )
-        # Executed micro-batches have consecutive ids, so the previous totals sit in one
-        # folder and a batch reads a fixed amount however long the stream has run; the
-        # whole history is read only if that folder is missing.
-        published = _read_batch_totals(spark, output, batch_id - 1)
-        if published is None and batch_id > 0:
-            published = _read_totals(spark, output)
-        if published is not None:
-            previous = _latest_totals(published.where(F.col("batch_id") < batch_id))
-            merged = previous.join(delta, "dept_name", "full_outer")
-            totals = merged.select(
-                "dept_name",
-                (F.coalesce("departed_employees", F.lit(0)) + F.coalesce("d_departed", F.lit(0))).alias(
-                    "departed_employees"
-                ),
-                (F.coalesce("current_employees", F.lit(0)) + F.coalesce("d_current", F.lit(0))).alias(
-                    "current_employees"
-                ),
-            )
-        totals = totals.select(
-            "dept_name",
-            F.col("departed_employees").cast("long").alias("departed_employees"),
-            F.col("current_employees").cast("long").alias("current_employees"),
-        )
-        attempt = f"{_totals_path(output)}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
-        totals.coalesce(1).write.mode("errorifexists").parquet(attempt)
+    def publish(events: DataFrame, batch_id: int) -> None:
+        spark, attempt = events.sparkSession, f"batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+        people = f"{output}/people/{attempt}"
+        new = merged_summaries(events)
+        merging = batch_id % MERGE_EVERY == 0
+        # The last merged batch before this one, and those since.
+        since = max(batch_id - 1, 0) // MERGE_EVERY * MERGE_EVERY
+        earlier = range(since, batch_id)
+        folders = _published(spark, output, f"{{{','.join(map(str, earlier))}}}") if earlier else {}
+        if len(folders) < len(earlier):
+            raise ValueError(f"{output} lacks published batches before {batch_id}; start with an empty output and checkpoint")
+        before = [f"{output}/people/{f}" for f in folders.values()]
+        if merging and before:
+            new = merged_summaries(new.unionByName(spark.read.schema(new.schema).parquet(*before)))
+        new.write.parquet(people)
+        everyone = spark.read.schema(new.schema).parquet(people, *([] if merging else before))
+        department_totals(merged_summaries(everyone)).coalesce(1).write.parquet(f"{output}/totals/{attempt}")
 
     return publish
 
@@ -237,8 +144,8 @@ def start_department_rates(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start the streaming query; totals are published under ``output`` after each batch."""
-    changes = contribution_changes(history_events(dept_emp_stream, salaries_stream, departments))
-    writer = changes.writeStream.foreachBatch(_publisher(output)).option("checkpointLocation", checkpoint)
+    events = history_events(dept_emp_stream, salaries_stream, departments)
+    writer = events.writeStream.foreachBatch(_publisher(output.rstrip("/"))).option("checkpointLocation", checkpoint)
     if processing_time is not None:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
@@ -247,14 +154,12 @@ def start_department_rates(
 
 
 def read_department_rates(spark: SparkSession, output: str) -> DataFrame:
-    """The latest published totals as ``rate_by_department`` rows.
-
-    Departments whose rows all moved away have zero totals and no row, as in the
-    batch report.
-    """
-    latest = _latest_totals(spark.read.parquet(_totals_path(output)))
+    """The latest published totals as ``rate_by_department`` rows."""
+    output = output.rstrip("/")
+    published = _published(spark, output)
+    latest = spark.read.parquet(f"{output}/totals/{published[max(published)]}")
     latest = latest.withColumn("total_employees", F.col("departed_employees") + F.col("current_employees"))
-    return latest.where(F.col("total_employees") > 0).select(
+    return latest.select(
         "dept_name",
         "departed_employees",
         "current_employees",

@@ -11,6 +11,7 @@ from compare import multiset
 from leavewise import jobs
 from leavewise.sources import load_hr_tables
 from leavewise.streaming import (
+    department_rates,
     history_stream,
     new_run_folder,
     read_department_rates,
@@ -58,7 +59,8 @@ def test_resume_after_stop_gives_batch_rates(spark, sf0001):
     assert multiset(read_department_rates(spark, out).collect()) == expected
 
 
-def test_one_file_per_batch_chains_totals_batch_to_batch(spark, sf0001):
+def test_one_file_per_batch_merges_summaries(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(department_rates, "MERGE_EVERY", 2)
     departments = load_hr_tables(spark, sf0001).departments
     live = tempfile.mkdtemp(prefix="leavewise-stream-chain-")
     _split(sf0001, "dept_emp", live, 3)
