@@ -2,7 +2,8 @@
 
 Every job takes ``(spark, path)``, where ``path`` is a folder holding
 ``employees.parquet``, ``departments.parquet``, ``dept_emp.parquet`` and
-``salaries.parquet``. Jobs return a lazy DataFrame; nothing is collected.
+``salaries.parquet``; some also read the exit forms or later deliveries there. Jobs
+return a DataFrame. Those that keep results, stream or fit a model do that part when called.
 """
 
 from __future__ import annotations
@@ -15,13 +16,20 @@ from leavewise.plans import (
     cohorts,
     common_date,
     departments,
+    exits,
     findings,
+    movement,
     quality,
+    refresh,
+    report_book,
+    retention,
+    risk,
     snapshot,
     study,
     tenure,
 )
-from leavewise.sources import load_hr_tables, table_row_counts
+from leavewise.operators import keep_result
+from leavewise.sources import load_hr_tables, read_table, table_row_counts
 
 
 def _snap(spark: SparkSession, path: str):
@@ -298,6 +306,31 @@ def rate_by_band_at_common_date(spark: SparkSession, path: str) -> DataFrame:
     return common_date.rate_by_band_at_common_date(t.dept_emp, t.salaries, t.departments)
 
 
+def pay_effect_at_equal_tenure(spark: SparkSession, path: str) -> DataFrame:
+    return findings.pay_effect_at_equal_tenure(cohort_department_band_cells(spark, path))
+
+
+def retention_by_starting_pay(spark: SparkSession, path: str) -> DataFrame:
+    t = load_hr_tables(spark, path)
+    people = retention.service_histories(t.employees, t.dept_emp, t.salaries, read_table(spark, path, "exits"))
+    return retention.retention_by_starting_pay(people)
+
+
+def workforce_movement_by_month(spark: SparkSession, path: str) -> DataFrame:
+    t = load_hr_tables(spark, path)
+    return movement.workforce_movement_by_month(t.dept_emp, t.departments)
+
+
+def departure_risk_next_year(spark: SparkSession, path: str) -> DataFrame:
+    """Fits the model when called; the scores are lazy."""
+    t = load_hr_tables(spark, path)
+    return risk.departure_risk_next_year(t.employees, t.dept_emp, t.salaries)
+
+
+def exit_reasons_by_band(spark: SparkSession, path: str) -> DataFrame:
+    return exits.exit_reasons_by_band(_snap(spark, path)[1], read_table(spark, path, "exits"))
+
+
 # --- data quality ------------------------------------------------------------------
 
 
@@ -336,6 +369,12 @@ def band_membership_agreement(spark: SparkSession, path: str) -> DataFrame:
     return agreement.band_membership_agreement(snap, t.employees)
 
 
+def exit_date_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    t = load_hr_tables(spark, path)
+    left = snapshot.leavers(t.dept_emp, t.salaries, t.departments)
+    return exits.exit_date_reconciliation(t.dept_emp, left, read_table(spark, path, "exits"))
+
+
 # --- the whole study -------------------------------------------------------------
 
 
@@ -344,6 +383,29 @@ def attrition_study(spark: SparkSession, path: str) -> DataFrame:
     return study.run_study(load_hr_tables(spark, path)).band_rate_and_tenure
 
 
+def attrition_report_book(spark: SparkSession, path: str) -> DataFrame:
+    """Keep each sorted report as ``sorted_<report>``, then number their lines in one table."""
+    reports = {
+        "rate_by_department_band": rate_by_department_band(spark, path),
+        "leaver_tenure_by_band": leaver_tenure_by_band(spark, path),
+        "rate_by_cohort_band": rate_by_cohort_band(spark, path),
+        "rate_by_cohort_department_band": rate_by_cohort_department_band(spark, path),
+    }
+    kept = {
+        name: keep_result(report_book.in_reading_order(df, name), f"sorted_{name}") for name, df in reports.items()
+    }
+    return report_book.report_book(kept)
+
+
+def snapshot_incremental_refresh(spark: SparkSession, path: str) -> DataFrame:
+    """Keep the extract's snapshot, apply the later deliveries and keep the result in its place."""
+    t = load_hr_tables(spark, path)
+    changes = [read_table(spark, path, name) for name in ("dept_emp_changes", "salary_changes")]
+    kept = study.materialize_snapshot(t)
+    refreshed = refresh.refresh_snapshot(kept, t.dept_emp, t.salaries, t.departments, *changes)
+    return keep_result(refreshed, study.SNAPSHOT_VIEW)
+
+
 # --- streaming -------------------------------------------------------------------
 
 

@@ -8,10 +8,10 @@ quartile differs, and those the tenure report cannot band at all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leavewise.plans.banding import salary_bands
+from leavewise.plans.banding import N_BANDS, salary_bands
 from leavewise.plans.snapshot import with_hire_date
 
 _KEY = ["emp_no", "dept_name", "salary", "departed_employees"]
@@ -21,8 +21,8 @@ def band_membership_agreement(snapshot: DataFrame, employees: DataFrame) -> Data
     """Snapshot rows banded differently by the two reports.
 
     Columns: the row's ``emp_no``, ``dept_name``, ``salary`` and ``departed_employees``,
-    ``rate_bands`` and ``tenure_bands`` (sorted bands of the row's copies in each cut;
-    empty when the tenure report leaves the person out) and ``reason``
+    ``rate_bands`` and ``tenure_bands`` (how many of the row's copies lie in each of the four
+    bands of either cut; all 0 when the tenure report leaves the person out) and ``reason``
     (``moved`` or ``not_in_employees``). Rows are compared as multisets per key, so
     exact copies never pair up wrongly.
     """
@@ -31,13 +31,11 @@ def band_membership_agreement(snapshot: DataFrame, employees: DataFrame) -> Data
         *_KEY, "salary_bucket", F.lit("tenure").alias("_side")
     )
     both = rate_side.unionByName(tenure_side)
-    per_key = both.groupBy(*_KEY).agg(
-        F.sort_array(F.collect_list(F.when(F.col("_side") == "rate", F.col("salary_bucket")))).alias("rate_bands"),
-        F.sort_array(F.collect_list(F.when(F.col("_side") == "tenure", F.col("salary_bucket")))).alias(
-            "tenure_bands"
-        ),
-    )
+
+    def copies(side: str) -> Column:
+        return F.array(*[F.count_if((F.col("_side") == side) & (F.col("salary_bucket") == k)) for k in range(1, N_BANDS + 1)])
+
+    per_key = both.groupBy(*_KEY).agg(copies("rate").alias("rate_bands"), copies("tenure").alias("tenure_bands"))
     differing = per_key.where(F.col("rate_bands") != F.col("tenure_bands"))
-    return differing.withColumn(
-        "reason", F.when(F.size("tenure_bands") == 0, F.lit("not_in_employees")).otherwise(F.lit("moved"))
-    )
+    left_out = F.forall("tenure_bands", lambda n: n == 0)
+    return differing.withColumn("reason", F.when(left_out, F.lit("not_in_employees")).otherwise(F.lit("moved")))

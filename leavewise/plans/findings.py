@@ -6,7 +6,7 @@ their windows and rankings run over a few dozen rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leavewise.functions import band_label, exact_difference, pct_half_up
@@ -163,3 +163,49 @@ def cohort_band_rate_pivot(cohort_counts: DataFrame) -> DataFrame:
             for b in (1, 2, 3, 4)
         ],
     )
+
+
+def pay_effect_at_equal_tenure(cells: DataFrame) -> DataFrame:
+    """Do the lowest paid leave more than each higher quartile at equal tenure?
+
+    ``cells`` has leavers and stayers per hire year, department and hire-year quartile. Each
+    hire year and department is a stratum. The Mantel-Haenszel odds ratio pools them (above 1:
+    the lowest paid leave more) and ``chi_square`` tests it, without continuity correction.
+    Always three rows; both figures are NULL where no stratum can be compared.
+    """
+    left, stayed = F.col("departed_employees_count"), F.col("current_employees_count")
+
+    def of_band(band: int, count: Column) -> Column:
+        return F.sum(F.when(F.col("salary_bucket") == band, count)).cast("double")
+
+    strata = cells.where(F.col("hire_year").isNotNull()).groupBy("hire_year", "dept_name").agg(
+        of_band(1, left).alias("a"),
+        of_band(1, stayed).alias("b"),
+        *[of_band(k, left).alias(f"c{k}") for k in (2, 3, 4)],
+        *[of_band(k, stayed).alias(f"d{k}") for k in (2, 3, 4)],
+    )
+    a, b = F.col("a"), F.col("b")
+    sums = []
+    for k in (2, 3, 4):
+        c, d = F.col(f"c{k}"), F.col(f"d{k}")
+        n = a + b + c + d
+        variance = (a + b) * (c + d) * (a + c) * (b + d) / (n * n * (n - 1))
+        sums += [
+            F.struct(
+                F.lit(k).alias("compared_bucket"),
+                F.count(n).alias("strata"),
+                F.sum(a * d / n).alias("more"),
+                F.sum(b * c / n).alias("less"),
+                F.sum(F.when(n.isNotNull(), a)).alias("seen"),
+                F.sum((a + b) * (a + c) / n).alias("expected"),
+                F.sum(variance).alias("variance"),
+            ).alias(f"to_{k}")
+        ]
+    rows = strata.agg(*sums).select(F.inline(F.array("to_2", "to_3", "to_4")))
+    off = F.col("seen") - F.col("expected")
+    return rows.select(
+        "compared_bucket",
+        "strata",
+        F.when(F.col("less") > 0, F.col("more") / F.col("less")).alias("odds_ratio"),
+        F.when(F.col("variance") > 0, off * off / F.col("variance")).alias("chi_square"),
+    )

@@ -1,39 +1,33 @@
-"""Bring a kept snapshot up to date from new and corrected history rows.
+"""Bring a kept snapshot up to date from history rows delivered after the extract.
 
-A change row replaces every kept history row with the same natural key (person,
-department code and start for spells; person and start for pay rows) or is
-added if there is none. Only the people named in the changes can have a
-different snapshot, so only their full histories are read back and rebuilt;
-everyone else's snapshot rows are carried over untouched.
+A delivery sends all rows that a person has for a start date. They stand in place of
+every earlier row with the same person and start, in the history and in earlier
+deliveries. Only the people named in the changes can have a different snapshot, so only
+their histories are merged and rebuilt; everyone else's snapshot rows are carried over.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leavewise.plans.snapshot import workforce_snapshot
 
-ASSIGNMENT_KEY = ("emp_no", "dept_no", "from_date")
-PAY_KEY = ("emp_no", "from_date")
-
+#: What a delivered row replaces: all rows of the same person and start.
+CHANGE_KEY = ["emp_no", "from_date"]
 
-def merge_history(history: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """History with every row sharing a key with a change row replaced by the change rows."""
-    cols = history.columns
-    kept = history.join(changes.select(*key).distinct(), list(key), "left_anti")
-    return kept.select(*cols).unionByName(changes.select(*cols))
 
+def latest_deliveries(changes: DataFrame) -> DataFrame:
+    """The rows of the last delivery (``batch_no``) for each person and start."""
+    last = changes.groupBy(*CHANGE_KEY).agg(F.max("batch_no").alias("batch_no"))
+    return changes.join(last, [*CHANGE_KEY, "batch_no"], "left_semi")
 
-@dataclass(frozen=True)
-class Refreshed:
-    """Result of a refresh: the new snapshot and the merged histories it came from."""
 
-    snapshot: DataFrame
-    dept_emp: DataFrame
-    salaries: DataFrame
+def merge_history(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """History with the rows that were delivered again replaced, and new rows added."""
+    kept = history.join(changes.select(*CHANGE_KEY).distinct(), CHANGE_KEY, "left_anti")
+    columns = [c for c in history.columns if c in changes.columns]
+    return kept.select(*columns).unionByName(latest_deliveries(changes).select(*columns))
 
 
 def refresh_snapshot(
@@ -43,20 +37,18 @@ def refresh_snapshot(
     departments: DataFrame,
     dept_emp_changes: DataFrame,
     salary_changes: DataFrame,
-) -> Refreshed:
+) -> DataFrame:
     """Apply history changes and rebuild the snapshot rows of the people they touch.
 
-    ``snapshot`` must have been built from ``dept_emp`` and ``salaries``. The touched
-    people are a distinct id list (one row per person in the changes); histories are
-    cut to them with a semi-join, which Spark broadcasts when the list is small.
+    ``snapshot`` must have been built from ``dept_emp`` and ``salaries``. Histories are cut to
+    the touched people before anything else, with a semi-join that Spark broadcasts when
+    their list is small.
     """
-    new_dept_emp = merge_history(dept_emp, dept_emp_changes, ASSIGNMENT_KEY)
-    new_salaries = merge_history(salaries, salary_changes, PAY_KEY)
     touched = dept_emp_changes.select("emp_no").unionByName(salary_changes.select("emp_no")).distinct()
     rebuilt = workforce_snapshot(
-        new_dept_emp.join(touched, "emp_no", "left_semi"),
-        new_salaries.join(touched, "emp_no", "left_semi"),
+        merge_history(dept_emp.join(touched, "emp_no", "left_semi"), dept_emp_changes),
+        merge_history(salaries.join(touched, "emp_no", "left_semi"), salary_changes),
         departments,
     )
     untouched = snapshot.join(touched, "emp_no", "left_anti").select(*snapshot.columns)
-    return Refreshed(untouched.unionByName(rebuilt.select(*snapshot.columns)), new_dept_emp, new_salaries)
+    return untouched.unionByName(rebuilt.select(*snapshot.columns))

@@ -18,6 +18,9 @@ tiny dimension that Spark broadcasts by its size statistics.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,7 +74,7 @@ def assignment_pay_pairs(dept_emp: DataFrame, salaries: DataFrame) -> DataFrame:
 _DATE_BITS = 22  # day numbers of years 0001-9999, shifted to start at 1; 0 is NULL
 _DATE_SHIFT = 719163  # days from 0001-01-01 to 1970-01-01, plus one
 _SALARY_BITS = 33  # any INT shifted to start at 1; 0 is NULL
-_DEPT_BITS = 20  # department ranks below 2**20
+_DEPT_BITS = 31  # any department rank
 
 
 def _date_code(c: str) -> Column:
@@ -85,10 +88,7 @@ def _date_decode(code: Column) -> Column:
 def ranked_departments(departments: DataFrame) -> DataFrame:
     """Departments with ``dept_rank``: 1 for the lowest ``dept_no`` (codes are unique)."""
     rank = F.row_number().over(Window.orderBy("dept_no"))
-    guarded = F.when(rank < (1 << _DEPT_BITS), rank).otherwise(
-        F.raise_error(F.lit(f"more than {(1 << _DEPT_BITS) - 1} department codes"))
-    )
-    return departments.select("dept_no", "dept_name").withColumn("dept_rank", guarded.cast("long"))
+    return departments.select("dept_no", "dept_name").withColumn("dept_rank", rank.cast("long"))
 
 
 def assignment_summary(dept_emp: DataFrame, departments: DataFrame) -> DataFrame:
@@ -152,6 +152,31 @@ def pay_summary(salaries: DataFrame) -> DataFrame:
     return people.select("emp_no", "pay_rows", "open_pay_rows", latest.alias("latest_pay"), "last_pay_end")
 
 
+def _pay_from(day: str = "from_date") -> Column:
+    """A pay row's start and salary in one long that sorts by start, then salary."""
+    return F.shiftleft(_date_code(day), _SALARY_BITS) + (F.col("salary").cast("long") + ((1 << 31) + 1))
+
+
+def _packed_salary(code: Column) -> Column:
+    return (code.bitwiseAND(F.lit((1 << _SALARY_BITS) - 1)) - ((1 << 31) + 1)).cast("int")
+
+
+def first_salary(salaries: DataFrame) -> DataFrame:
+    """Each person's known salary with the earliest start (ties: the lowest)."""
+    known = salaries.where(F.col("salary").isNotNull())
+    first = known.groupBy("emp_no").agg(F.min(_pay_from()).alias("_first"))
+    return first.select("emp_no", _packed_salary(F.col("_first")).alias("salary"))
+
+
+def salary_on(salaries: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """Per person an array ``salaries``: for each day, the known salary that started last by then (ties: the highest)."""
+    known = salaries.where(F.col("salary").isNotNull())
+    latest = known.groupBy("emp_no").agg(
+        *[F.max(F.when(F.col("from_date") <= F.lit(d), _pay_from())).alias(f"_{k}") for k, d in enumerate(days)]
+    )
+    return latest.select("emp_no", F.array(*[_packed_salary(F.col(f"_{k}")) for k in range(len(days))]).alias("salaries"))
+
+
 def latest_pay_per_person(salaries: DataFrame) -> DataFrame:
     """Each person's most recent pay row: latest ``to_date`` (open is latest, NULL
     lowest), then highest ``salary`` (NULL lowest), then latest ``from_date``.
@@ -239,6 +264,7 @@ __all__ = [
     "assignment_pay_pairs",
     "assignment_summary",
     "current_staff",
+    "first_salary",
     "latest_assignment_per_person",
     "latest_pay_per_person",
     "latest_record_per_person",
@@ -247,6 +273,7 @@ __all__ = [
     "named_assignments",
     "open_assignments",
     "pay_summary",
+    "salary_on",
     "unknown_department_assignments",
     "with_hire_date",
     "workforce_snapshot",

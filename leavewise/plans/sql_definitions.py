@@ -452,6 +452,148 @@ FROM (SELECT DISTINCT d.emp_no FROM dept_emp d JOIN departments p ON d.dept_no =
       WHERE d.to_date = {OPEN}) i
 WHERE NOT EXISTS (SELECT 1 FROM salaries s WHERE s.emp_no = i.emp_no AND s.to_date = {OPEN})"""
 
+# --- exits, movement and retention ---------------------------------------------
+
+EXIT_REASONS_BY_BAND_SQL = _with(f"""
+, reasons AS (
+    SELECT b.salary_bucket, b.departed_employees,
+           coalesce(nullif(lower(trim(x.reason, E' \\t\\n\\r')), ''), 'unrecorded') AS reason
+    FROM dept_banded b LEFT JOIN exits x ON b.emp_no = x.emp_no
+),
+bands AS (
+    SELECT salary_bucket, count(*) AS people, sum(departed_employees) AS leavers FROM reasons GROUP BY salary_bucket
+)
+SELECT salary_bucket, reason, count(*) AS departed_employees_count,
+       {_rate("count(*)", "any_value(leavers)")} AS share_pct, {_rate("count(*)", "any_value(people)")} AS departed_rate
+FROM reasons JOIN bands USING (salary_bucket) WHERE departed_employees = 1 GROUP BY salary_bucket, reason""")
+
+EXIT_DATE_RECONCILIATION_SQL = _with(f"""
+, people AS (
+    SELECT emp_no, emp_no IN (SELECT emp_no FROM dept_emp) AS known, emp_no IN (SELECT emp_no FROM exits) AS form,
+           emp_no IN (SELECT emp_no FROM dept_emp WHERE to_date = {OPEN}) AS current,
+           (SELECT any_value(exit_date) FROM exits x WHERE x.emp_no = p.emp_no) AS recorded_exit,
+           (SELECT any_value(to_date) FROM leaver_rows l WHERE l.emp_no = p.emp_no) AS inferred_exit
+    FROM (SELECT emp_no FROM dept_emp UNION SELECT emp_no FROM exits) p
+),
+found AS (
+    SELECT *, CASE WHEN NOT known THEN 'no_history' WHEN form AND current THEN 'recorded_but_current'
+                   WHEN current THEN NULL WHEN NOT form THEN 'left_but_unrecorded'
+                   WHEN recorded_exit IS NULL OR inferred_exit IS NULL THEN 'date_missing'
+                   WHEN inferred_exit = {OPEN} THEN 'pay_never_closed'
+                   WHEN inferred_exit <> recorded_exit THEN 'dates_differ' END AS finding
+    FROM people
+)
+SELECT emp_no, finding, recorded_exit, inferred_exit,
+       CAST(CASE WHEN finding = 'dates_differ' THEN inferred_exit - recorded_exit END AS INTEGER) AS days_apart
+FROM found WHERE finding IS NOT NULL""")
+
+WORKFORCE_MOVEMENT_BY_MONTH_SQL = f"""
+WITH days AS (
+    SELECT CAST(d AS DATE) AS day FROM generate_series(DATE '1986-01-01', DATE '2005-04-01', INTERVAL 1 MONTH) t(d)
+),
+present AS (
+    SELECT DISTINCT day, dept_name, emp_no
+    FROM days JOIN dept_emp d ON d.from_date <= day AND day < d.to_date JOIN departments USING (dept_no)
+),
+anywhere AS (SELECT DISTINCT day, emp_no FROM present),
+moves AS (
+    SELECT coalesce(o.month, c.month) AS month, coalesce(o.dept_name, c.dept_name) AS dept_name,
+           o.emp_no IS NOT NULL AS opening, c.emp_no IS NOT NULL AS closing,
+           CASE WHEN o.emp_no IS NULL THEN (c.month, c.emp_no) IN (SELECT (day, emp_no) FROM anywhere)
+                ELSE (CAST(o.month + INTERVAL 1 MONTH AS DATE), o.emp_no) IN (SELECT (day, emp_no) FROM anywhere)
+           END AS elsewhere
+    FROM (SELECT day AS month, dept_name, emp_no FROM present WHERE day < DATE '2005-04-01') o
+    FULL JOIN (SELECT CAST(day - INTERVAL 1 MONTH AS DATE) AS month, dept_name, emp_no FROM present
+               WHERE day > DATE '1986-01-01') c
+      ON o.month = c.month AND o.dept_name = c.dept_name AND o.emp_no = c.emp_no
+),
+counts AS (
+    SELECT month, dept_name, count(*) FILTER (WHERE opening) AS opening_staff,
+           count(*) FILTER (WHERE NOT opening AND NOT elsewhere) AS hired,
+           count(*) FILTER (WHERE NOT opening AND elsewhere) AS transferred_in,
+           count(*) FILTER (WHERE NOT closing AND NOT elsewhere) AS departed,
+           count(*) FILTER (WHERE NOT closing AND elsewhere) AS transferred_out,
+           count(*) FILTER (WHERE closing) AS closing_staff
+    FROM moves GROUP BY month, dept_name
+)
+SELECT *, {_rate("2 * departed", "opening_staff + closing_staff")} AS turnover_rate FROM counts"""
+
+RETENTION_BY_STARTING_PAY_SQL = f"""
+WITH spells AS (
+    SELECT emp_no, count(*) FILTER (WHERE to_date = {OPEN}) = 0 AS gone, max(to_date) AS last_end
+    FROM dept_emp GROUP BY emp_no
+),
+pay AS (
+    SELECT emp_no, salary FROM salaries WHERE salary IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY emp_no ORDER BY from_date, salary) = 1
+),
+people AS (
+    SELECT e.emp_no, e.hire_date, s.gone, coalesce(x.exit_date, s.last_end) AS exit_day, pay.salary
+    FROM employees e JOIN spells s USING (emp_no) JOIN pay USING (emp_no) LEFT JOIN exits x USING (emp_no)
+    WHERE e.hire_date IS NOT NULL AND (NOT s.gone OR coalesce(x.exit_date, s.last_end) IS NOT NULL)
+),
+banded AS (
+    SELECT CAST(ntile(4) OVER (PARTITION BY year(hire_date) ORDER BY salary, emp_no) AS INTEGER) AS salary_bucket, gone,
+           {_years("hire_date", "exit_day")} AS s, {_years("hire_date", "DATE '2005-03-31'")} AS w
+    FROM people
+),
+years AS (
+    SELECT salary_bucket, CAST(k AS INTEGER) AS service_year, count(*) AS at_risk,
+           count(*) FILTER (WHERE gone AND s = k) AS departed_employees_count
+    FROM banded JOIN range(0, 100) r(k) ON w > k AND (NOT gone OR s >= k) GROUP BY salary_bucket, k
+)
+SELECT *, 100 * product(1 - departed_employees_count / at_risk) OVER (PARTITION BY salary_bucket ORDER BY service_year)
+       AS retained_pct
+FROM years"""
+
+PAY_EFFECT_AT_EQUAL_TENURE_SQL = _with("""
+, pairs AS (
+    SELECT h.salary_bucket AS k, CAST(l.departed_employees_count AS DOUBLE) AS a,
+           CAST(l.current_employees_count AS DOUBLE) AS b, CAST(h.departed_employees_count AS DOUBLE) AS c,
+           CAST(h.current_employees_count AS DOUBLE) AS d, a + b + c + d AS n
+    FROM cohort_dept_cells l JOIN cohort_dept_cells h USING (hire_year, dept_name)
+    WHERE l.salary_bucket = 1 AND h.salary_bucket > 1
+)
+SELECT CAST(t.k AS INTEGER) AS compared_bucket, count(n) AS strata,
+       sum(a * d / n) / nullif(sum(b * c / n), 0) AS odds_ratio,
+       power(sum(a) - sum((a + b) * (a + c) / n), 2)
+           / nullif(sum((a + b) * (c + d) * (a + c) * (b + d) / (n * n * (n - 1))), 0) AS chi_square
+FROM range(2, 5) t(k) LEFT JOIN pairs ON pairs.k = t.k GROUP BY t.k""")
+
+ATTRITION_REPORT_BOOK_SQL = _with("""
+, cells AS (
+    SELECT 'rate_by_department_band' AS report, NULL AS hire_year, dept_name, salary_bucket, departed_employees_count,
+           departed_rate AS value, -departed_rate AS place FROM dept_cells
+    UNION ALL SELECT 'leaver_tenure_by_band', NULL, dept_name, salary_bucket, NULL, average_tenure, salary_bucket
+    FROM tenure_cells
+    UNION ALL SELECT 'rate_by_cohort_band', hire_year, NULL, salary_bucket, departed_employees_count,
+           pct_of_departed_employees, -pct_of_departed_employees FROM cohort_cells
+    UNION ALL SELECT 'rate_by_cohort_department_band', hire_year, dept_name, salary_bucket, departed_employees_count,
+           pct_of_departed_employees, -pct_of_departed_employees FROM cohort_dept_cells WHERE departed_employees_count > 30
+)
+SELECT report, row_number() OVER (PARTITION BY report ORDER BY place, hire_year NULLS FIRST, dept_name, salary_bucket)
+       AS line_no, hire_year, dept_name, salary_bucket, departed_employees_count, value
+FROM cells""")
+
+
+def _delivered(table: str, changes: str, columns: str) -> str:
+    """History rows not delivered again, plus those of the last delivery per person and start."""
+    return f"""{table} AS (
+    SELECT {columns} FROM main.{table} h
+    WHERE NOT EXISTS (FROM {changes} c WHERE c.emp_no = h.emp_no AND c.from_date = h.from_date)
+    UNION ALL SELECT {columns} FROM {changes}
+    QUALIFY batch_no = max(batch_no) OVER (PARTITION BY emp_no, from_date)
+)"""
+
+
+#: The snapshot built anew from the merged histories.
+SNAPSHOT_INCREMENTAL_REFRESH_SQL = f"""
+WITH {_delivered("dept_emp", "dept_emp_changes", "emp_no, dept_no, from_date, to_date")},
+{_delivered("salaries", "salary_changes", "emp_no, salary, from_date, to_date")},
+{SNAPSHOT_CTES}
+SELECT * FROM snapshot"""
+
+
 INPUT_QUALITY_REPORT_SQL = _with(f"""
 SELECT 'unknown_department_rows' AS check_name,
        (SELECT count(*) FROM dept_emp d WHERE d.dept_no NOT IN (SELECT dept_no FROM departments)) AS row_count
@@ -586,4 +728,11 @@ REPORT_SQL: dict[str, str] = {
     "unpaid_current_staff": UNPAID_CURRENT_STAFF_SQL,
     "input_quality_report": INPUT_QUALITY_REPORT_SQL,
     "rate_by_band_at_common_date": RATE_BY_BAND_AT_COMMON_DATE_SQL,
+    "exit_reasons_by_band": EXIT_REASONS_BY_BAND_SQL,
+    "exit_date_reconciliation": EXIT_DATE_RECONCILIATION_SQL,
+    "workforce_movement_by_month": WORKFORCE_MOVEMENT_BY_MONTH_SQL,
+    "retention_by_starting_pay": RETENTION_BY_STARTING_PAY_SQL,
+    "pay_effect_at_equal_tenure": PAY_EFFECT_AT_EQUAL_TENURE_SQL,
+    "attrition_report_book": ATTRITION_REPORT_BOOK_SQL,
+    "snapshot_incremental_refresh": SNAPSHOT_INCREMENTAL_REFRESH_SQL,
 }

@@ -19,6 +19,15 @@ REQUIRED_COLUMNS: dict[str, dict[str, T.DataType]] = {
     "departments": {"dept_no": T.StringType(), "dept_name": T.StringType()},
     "dept_emp": {"emp_no": T.LongType(), "dept_no": T.StringType(), "to_date": T.DateType()},
     "salaries": {"emp_no": T.LongType(), "salary": T.IntegerType(), "to_date": T.DateType()},
+    "exits": {"emp_no": T.LongType(), "exit_date": T.DateType(), "reason": T.StringType()},
+    "dept_emp_changes": {
+        "emp_no": T.LongType(), "dept_no": T.StringType(), "from_date": T.DateType(), "to_date": T.DateType(),
+        "batch_no": T.LongType(),
+    },
+    "salary_changes": {
+        "emp_no": T.LongType(), "salary": T.IntegerType(), "from_date": T.DateType(), "to_date": T.DateType(),
+        "batch_no": T.LongType(),
+    },
 }
 
 #: Columns some reports read in addition (period starts), checked when present.

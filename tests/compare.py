@@ -8,11 +8,11 @@ from collections import Counter
 
 import duckdb
 
-HR_TABLES = ("employees", "departments", "dept_emp", "salaries")
+HR_TABLES = ("employees", "departments", "dept_emp", "salaries", "exits", "dept_emp_changes", "salary_changes")
 
 
 def duckdb_rows(path: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """Run ``sql`` in DuckDB with the four HR tables under ``path`` registered as views."""
+    """Run ``sql`` in DuckDB with the HR tables under ``path`` registered as views."""
     con = duckdb.connect()
     try:
         for name in HR_TABLES:
