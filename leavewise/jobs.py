@@ -359,9 +359,7 @@ def unpaid_current_staff(spark: SparkSession, path: str) -> DataFrame:
 
 def input_quality_report(spark: SparkSession, path: str) -> DataFrame:
     t = load_hr_tables(spark, path)
-    leaver_rows = snapshot.leavers(t.dept_emp, t.salaries, t.departments)
-    snap = snapshot.current_staff(t.dept_emp, t.salaries, t.departments).unionByName(leaver_rows)
-    return quality.input_quality_report(t.employees, t.departments, t.dept_emp, t.salaries, snap, leaver_rows)
+    return quality.input_quality_report(t.employees, t.departments, t.dept_emp, t.salaries)
 
 
 def band_membership_agreement(spark: SparkSession, path: str) -> DataFrame:

@@ -81,10 +81,11 @@ def input_quality_report(
     departments: DataFrame,
     dept_emp: DataFrame,
     salaries: DataFrame,
-    snapshot: DataFrame,
-    leaver_rows: DataFrame,
 ) -> DataFrame:
-    """Eleven named counts of irregular rows and people; zero counts are reported."""
+    """Eleven named counts of irregular rows and people; zero counts are reported.
+
+    Each history is read twice: once per distinct row, once per person.
+    """
     known = departments.select("dept_no", F.lit(True).alias("_known"))
     spell_rows, spell_aggs = _row_checks(
         dept_emp,
@@ -112,42 +113,15 @@ def input_quality_report(
         F.count_if((F.col("spell_rows") > 0) & (F.col("open_spells") == 0) & F.col("pay_rows").isNull()).alias(
             "leavers_without_pay"
         ),
-    )
-    leaver_checks = leaver_rows.agg(F.count_if(is_open("to_date")).alias("leavers_with_open_pay"))
-    several = (
-        snapshot.groupBy("emp_no")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .agg(F.count_if(F.col("_rows") > 1).alias("people_with_several_snapshot_rows"))
+        F.count_if(
+            (F.col("open_spells") == 0) & F.col("latest_known").isNotNull() & is_open("latest_pay.to_date")
+        ).alias("leavers_with_open_pay"),
+        # The snapshot pairs each open known spell with each open pay row.
+        F.count_if(F.col("open_known_spells") * F.col("open_pay_rows") > 1).alias("people_with_several_snapshot_rows"),
     )
 
-    names = [
-        "unknown_department_rows",
-        "null_assignment_end_rows",
-        "null_pay_end_rows",
-        "null_salary_rows",
-        "repeated_assignment_rows",
-        "repeated_pay_rows",
-        "history_people_not_in_employees",
-        "current_without_open_pay",
-        "leavers_without_pay",
-        "leavers_with_open_pay",
-        "people_with_several_snapshot_rows",
-    ]
-    parts = {
-        "unknown_department_rows": spell_checks,
-        "null_assignment_end_rows": spell_checks,
-        "null_pay_end_rows": pay_checks,
-        "null_salary_rows": pay_checks,
-        "repeated_assignment_rows": spell_checks,
-        "repeated_pay_rows": pay_checks,
-        "history_people_not_in_employees": person_checks,
-        "current_without_open_pay": person_checks,
-        "leavers_without_pay": person_checks,
-        "leavers_with_open_pay": leaver_checks,
-        "people_with_several_snapshot_rows": several,
-    }
-    out = None
-    for name in names:
-        row = parts[name].select(F.lit(name).alias("check_name"), F.col(name).cast("long").alias("row_count"))
-        out = row if out is None else out.unionByName(row)
-    return out
+    def as_rows(checks: DataFrame) -> DataFrame:
+        named = [F.struct(F.lit(c).alias("check_name"), F.col(c).cast("long").alias("row_count")) for c in checks.columns]
+        return checks.select(F.inline(F.array(*named)))
+
+    return as_rows(spell_checks).unionByName(as_rows(pay_checks)).unionByName(as_rows(person_checks))
