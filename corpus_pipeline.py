@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leavewise.llm.language_id import UNDETERMINED, fit_languages, identify_languages
-from leavewise.llm.mixing import mixed_documents
+from leavewise.llm.mixing import document_copies
 from leavewise.llm.near_duplicates import near_duplicate_components
 from leavewise.llm.pieces import encode_pieces
 from leavewise.llm.queries import PIECE_MODEL, tokenizer_file
@@ -40,13 +40,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents as the mix of sources takes them.
-
-    A document comes as often as the mix takes its words, rounded, and once if it takes any.
-    """
-    taken = mixed_documents(docs).where("taken > 0")
-    times = F.greatest(F.round(F.col("taken") / F.col("size")).cast("int"), F.lit(1))
-    times = taken.select("doc_id", F.explode(F.array_repeat(F.lit(1), times)).alias("copy"))
+    """Repeat or leave out whole documents so that the words of each source add up to its target."""
+    times = document_copies(docs).select("doc_id", F.explode(F.expr("array_repeat(1, copies)")).alias("copy"))
     return docs.join(times, "doc_id").select(docs.columns)
 
 

@@ -24,6 +24,8 @@ BLOCK = 512
 SHARD_WORDS = 1 << 24
 #: Documents that are put in sequence at once.
 GROUP_DOCUMENTS = 4096
+#: Units that a copy of a document is counted in when copies are rounded.
+COPY_UNITS = 1 << 20
 #: Slots that one row is expanded into at once.
 SLOTS_AT_ONCE = 4096
 #: Weights of the sources in order, repeating.
@@ -119,6 +121,15 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def _taken_words(docs: DataFrame) -> DataFrame:
+    """The columns of ``mixed_documents`` and ``source_no``."""
+    sizes = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    targets = written(source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size"))), "targets")
+    sized = sizes.withColumnRenamed("source", "own_source").join(targets, F.col("own_source").eqNullSafe(F.col("source")))
+    taken = mix(sized.select("doc_id", "source_no", "size"), targets).groupBy("doc_id").agg(F.sum("taken").alias("taken"))
+    return sized.join(taken, "doc_id", "left").select("doc_id", "size", "source_no", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """How many words of each document the mix takes.
 
@@ -126,8 +137,25 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     the ``source_size`` and ``target`` of its source, and ``taken``, repeats counted. An empty or null
     text has size 0 and is never taken. Rows with equal ``doc_id`` share what is taken of them.
     """
-    sizes = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
-    targets = written(source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size"))), "targets")
-    sized = sizes.withColumnRenamed("source", "own_source").join(targets, F.col("own_source").eqNullSafe(F.col("source")))
-    taken = mix(sized.select("doc_id", "source_no", "size"), targets).groupBy("doc_id").agg(F.sum("taken").alias("taken"))
-    return sized.join(taken, "doc_id", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+    return _taken_words(docs).drop("source_no")
+
+
+def document_copies(docs: DataFrame) -> DataFrame:
+    """How often each document comes when the mix takes whole documents only: ``doc_id`` and ``copies``, above 0.
+
+    Documents taken a whole number of times come as often. Of those taken in part, a running sum
+    of the parts is rounded in order of size, so what one document has too much, others of about
+    its size have too little, and the words of each source add up to its target. The sum starts
+    anew after about ``GROUP_DOCUMENTS`` documents and is then off by one document at most.
+    """
+    taken = _taken_words(docs).where("taken > 0")
+    part = F.round(F.col("taken") % F.col("size") * COPY_UNITS / F.col("size")).cast("long")
+    # Only documents on the edge of a block are taken in part, so there are no more of them than blocks.
+    groups = F.ceil(F.col("source_size") / (BLOCK * GROUP_DOCUMENTS))
+    place = F.xxhash64("doc_id")
+    taken = taken.withColumn("part", part).withColumn("group", F.when(F.col("part") > 0, F.pmod(place, groups)).otherwise(place))
+    running = Window.partitionBy("source_no", "group", F.col("part") > 0).orderBy("size", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    taken = taken.withColumn("parts", F.sum("part").over(running) + COPY_UNITS // 2)
+    rounded = F.floor(F.col("parts") / COPY_UNITS) - F.floor((F.col("parts") - F.col("part")) / COPY_UNITS)
+    copies = F.floor(F.col("taken") / F.col("size")) + rounded
+    return taken.select("doc_id", copies.cast("int").alias("copies")).where("copies > 0")
