@@ -20,8 +20,11 @@ from leavewise.operators.storage import written
 
 
 def identify(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be found, and note the language of those that lack one."""
-    found = identify_languages(docs, fit_languages(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    """Drop documents without letters, and note the language of those that lack one.
+
+    If no document has a language to learn from, ``lang`` stays null.
+    """
+    found = identify_languages(docs, fit_languages(docs)).where(~F.col("lang_pred").eqNullSafe(UNDETERMINED))
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

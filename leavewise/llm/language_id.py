@@ -129,8 +129,11 @@ class LanguageModel:
         best = support.argmax(axis=1)
         return best, support[np.arange(len(values)), best] / max(1, len(names) - 1) if len(names) > 1 else np.ones(len(values))
 
-    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """The language of each text and a score from 0 to 1; ``und`` and 0 where no letter is found."""
+    def predict(self, texts: pa.Array) -> tuple[list[str | None], np.ndarray]:
+        """The language of each text and a score from 0 to 1; ``und`` and 0 where no letter is found.
+
+        A model that has learnt no language gives null and 0 for texts with letters.
+        """
         codes, offsets, letters = trigrams(texts)
         lengths = np.diff(offsets)
         values = np.tile(self.offsets, (len(lengths), 1))
@@ -143,6 +146,7 @@ class LanguageModel:
             known[k] = any(c.isalpha() for c in texts[int(k)].as_py())
         names = sorted(self.families)
         if not names:
+            langs[known] = None
             return langs.tolist(), scores
         family, sure = self.votes("families", names, values)
         for k, name in enumerate(names):
@@ -186,7 +190,7 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 2000) -> LanguageModel
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """All rows and columns of ``docs`` with ``lang_pred`` and ``score`` added (or replaced), from ``text`` alone.
 
-    A text that is null, empty or has no letter gets ``und`` and 0.
+    A text that is null, empty or has no letter gets ``und`` and 0. Others get null and 0 if the model knows no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -20,3 +20,9 @@ def test_whole_documents_meet_the_targets_of_their_sources(spark):
     whole = sum(len(text.split()) for _, source, text in rows if source == "c")
     assert targets["c"] < 0.5 * whole
     assert all(abs(words[source] - target) <= 920 for source, target in targets.items()), (words, targets)
+
+
+def test_documents_without_any_language_label_are_kept(spark):
+    rows = [(1, "plain words", None), (2, "12 !?", None), (3, None, None), (4, "ещё слова", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert sorted(corpus_pipeline.identify(spark, docs, "").collect()) == [rows[0], rows[3]]
