@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from leavewise.llm.language_id import UNDETERMINED, fit_languages, identify_languages
 from leavewise.llm.mixing import document_copies
 from leavewise.llm.near_duplicates import near_duplicate_components
-from leavewise.llm.pieces import encode_pieces
+from leavewise.llm.pieces import decode_pieces, encode_pieces
 from leavewise.llm.queries import PIECE_MODEL, tokenizer_file
 from leavewise.llm.repeats import remove_repeats
 from leavewise.operators.storage import written
@@ -49,8 +49,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, with the end of each piece among the text's bytes."""
-    return encode_pieces(docs, tokenizer_file(PIECE_MODEL))
+    """Token ids of each document, the end of each piece among the text's bytes, and the text that the ids decode to."""
+    model = tokenizer_file(PIECE_MODEL)
+    return decode_pieces(encode_pieces(docs, model), model)
 
 
 STAGES = [

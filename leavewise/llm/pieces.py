@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leavewise.llm import arrow
 from leavewise.llm.arrow import shipped_file
@@ -181,8 +182,8 @@ def encode_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str =
     return rows.mapInArrow(encode, f"key {kind}, ids array<int>, ends array<int>").withColumnRenamed("key", key)
 
 
-def decode_pieces(encoded: DataFrame, model: str, key: str = "doc_id", ids: str = "ids") -> DataFrame:
-    """Turn piece ids back into text with the library's decoder: ``key``, ``ids`` and ``text``.
+def decode_pieces(encoded: DataFrame, model: str, ids: str = "ids") -> DataFrame:
+    """Turn piece ids back into text with the library's decoder: all columns of ``encoded`` and ``text`` (or replaced).
 
     A null or empty list gives an empty text.
     """
@@ -193,18 +194,17 @@ def decode_pieces(encoded: DataFrame, model: str, key: str = "doc_id", ids: str
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                texts = [pieces.decode(row) if row else "" for row in part.column("ids").to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column("key"), part.column("ids"), pa.array(texts, pa.string())], ["key", "ids", "text"])
+                texts = [pieces.decode(row) if row else "" for row in part.column(ids).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
 
-    rows = encoded.select(F.col(key).alias("key"), F.col(ids).alias("ids"))
-    kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(decode, f"key {kind}, ids array<int>, text string").withColumnsRenamed({"key": key, "ids": ids})
+    rows = encoded.drop("text")
+    return rows.mapInArrow(decode, T.StructType([*rows.schema, T.StructField("text", T.StringType())]))
 
 
 def piece_digests(docs: DataFrame, model: str) -> DataFrame:
     """Per document: number of pieces, and digests of the ids and of the text decoded from them."""
     joined = F.array_join(F.col("ids").cast("array<string>"), ",")
-    encoded = encode_pieces(docs, model)
+    encoded = encode_pieces(docs, model).drop("ends")
     return decode_pieces(encoded, model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -26,3 +26,10 @@ def test_documents_without_any_language_label_are_kept(spark):
     rows = [(1, "plain words", None), (2, "12 !?", None), (3, None, None), (4, "ещё слова", None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     assert sorted(corpus_pipeline.identify(spark, docs, "").collect()) == [rows[0], rows[3]]
+
+
+def test_pieces_come_with_the_text_they_decode_to(spark):
+    rows = [(1, "plain words"), (1, "plain words"), (2, "")]
+    found = corpus_pipeline.encode(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    assert sorted((r.doc_id, r.text) for r in found) == rows
+    assert all(len(r.ids) == len(r.ends) for r in found)
