@@ -7,8 +7,8 @@ whose text varies holds content. Elements that say what they are (navigation, fo
 adverts, forms, comments and the like) are left out on every page, so a page whose host
 has no others is still read sensibly.
 
-Copies of an article are no sign of a template: pages count as different when their
-longest block of text differs.
+Copies of a page are no sign of a template: pages count as different when their texts,
+taken together, differ.
 """
 
 from __future__ import annotations
@@ -188,30 +188,30 @@ def _skeletons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's texts by place, with a hash of its longest one."""
+    """Each page's texts by place, with a hash of them all."""
     for batch in batches:
-        hosts, leads, places = [], [], []
+        hosts, wholes, places = [], [], []
         for host, page, reference in zip(*(batch.column(c).to_pylist() for c in ("host", "html", "reference")), strict=True):
             root, blocks = parse(page or "")
             blocks = [b for b in blocks if not b.node.left_out]
             if not blocks:
                 continue
             matched = alignment(skeleton(root), reference)
-            lead = place_hash(0, max((b.text for b in blocks), key=len))
+            whole = place_hash(0, "\n".join(b.text for b in blocks))
             own = {place_hash(matched[b.node.number], b.text) for b in blocks if b.node.number in matched}
             hosts += [host] * len(own)
-            leads += [lead] * len(own)
+            wholes += [whole] * len(own)
             places += own
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(leads, pa.int64()), pa.array(places, pa.int64())], ["host", "lead", "place"])
+        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(wholes, pa.int64()), pa.array(places, pa.int64())], ["host", "whole", "place"])
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
     """For each ``host`` its ``reference`` tree and ``template``, the texts by place that most of its pages share."""
     common = pages.mapInArrow(_skeletons, "host string, reference string").groupBy("host", "reference").count()
     reference = written(common.groupBy("host").agg(F.max_by("reference", F.struct("count", "reference")).alias("reference")), "references")
-    places = written(pages.join(reference, "host").select("host", "html", "reference").mapInArrow(_places, "host string, lead bigint, place bigint"), "places")
-    different = places.groupBy("host").agg(F.count_distinct("lead").alias("pages"))
-    same = places.groupBy("host", "place").agg(F.count_distinct("lead").alias("same")).where(F.col("same") >= SAME_PAGES)
+    places = written(pages.join(reference, "host").select("host", "html", "reference").mapInArrow(_places, "host string, whole bigint, place bigint"), "places")
+    different = places.groupBy("host").agg(F.count_distinct("whole").alias("pages"))
+    same = places.groupBy("host", "place").agg(F.count_distinct("whole").alias("same")).where(F.col("same") >= SAME_PAGES)
     same = same.join(different, "host").where(F.col("same") >= SAME_SHARE * F.col("pages"))
     # At most 1 / SAME_SHARE texts of one place can be on so many pages.
     template = same.groupBy("host").agg(F.collect_list("place").alias("template"))

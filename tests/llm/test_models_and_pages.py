@@ -81,6 +81,14 @@ def test_page_text(spark, pages):
     assert found[20] == "Aé Text here" and found[21] == found[22] == "" and found[23] == "plain < text"
 
 
+def test_a_notice_longer_than_the_paragraphs_is_template(spark):
+    # Invented pages.
+    page = "<body><div>Home</div><div><p>Story {0} is short.</div><div>Call us now, or write to us, or come and see us in our shop</div>"
+    rows = [(k, f"http://made-up.example/{k}", page.format(k)) for k in range(8)]
+    found = extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {k: f"Story {k} is short." for k in range(8)}
+
+
 def test_character_map_follows_the_library(tmp_path):
     import os
 
