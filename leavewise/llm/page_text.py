@@ -5,7 +5,8 @@ reference, and every page's tree is aligned with it by simple tree matching. A p
 the reference whose text is the same on most pages belongs to the template; a place
 whose text varies holds content. Elements that say what they are (navigation, footers,
 adverts, forms, comments and the like) are left out on every page, so a page whose host
-has no others is still read sensibly.
+has no others is still read sensibly. A class or id can also speak of what an element holds
+("has-sidebar"), so an element with most of the page's own text stays.
 
 Copies of a page are no sign of a template: pages count as different when their texts,
 taken together, differ.
@@ -38,7 +39,7 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 #: Elements that never hold main text.
 LEFT_OUT = set("aside button datalist dialog footer form head iframe menu nav noscript object select svg template".split())
-#: Words in a class or id that say the same of any element.
+#: Words in a class or id that say the same of an element, unless it has most of the text.
 LEFT_OUT_NAMES = set(
     """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus
     footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related
@@ -63,6 +64,8 @@ class Node:
     left_out: bool
     in_article: bool
     depth: int
+    #: The elements around it, and itself, that a class or id would leave out, outermost first.
+    named: tuple[object, ...] = ()
     children: list[Node] = field(default_factory=list)
     number: int = 0
 
@@ -79,13 +82,18 @@ def element(tag: str, attributes: str, parent: Node) -> Node:
     """A new element under ``parent``, with what its names say about it."""
     names = {k.lower(): (a or b or c).lower() for k, a, b, c in ATTRIBUTE.findall(attributes)} if attributes else {}
     words = set(re.split(r"[^a-z0-9]+", f"{names.get('class', '')} {names.get('id', '')}")) if names else set()
-    own = tag in LEFT_OUT or bool(words & LEFT_OUT_NAMES) or names.get("role") in LEFT_OUT_ROLES
+    own = tag in LEFT_OUT or names.get("role") in LEFT_OUT_ROLES
     if tag == "header" and not parent.in_article:
         own = True
+    named = parent.named
     if tag in ARTICLE | {"body", "html"}:
         own = False
+    elif words & LEFT_OUT_NAMES:
+        named = (*named, object())
     label = f"{tag}.{names['class']}" if names.get("class") else tag
-    return Node(tag, label, parent.left_out or own, parent.in_article or tag in ARTICLE, parent.depth + 1)
+    if tag == "main":
+        return Node(tag, label, False, True, parent.depth + 1)
+    return Node(tag, label, parent.left_out or own, parent.in_article or tag in ARTICLE, parent.depth + 1, named)
 
 
 def parse(page: str) -> tuple[Node, list[Block]]:
@@ -118,7 +126,7 @@ def parse(page: str) -> tuple[Node, list[Block]]:
                     break
             continue
         node = element(tag, token["rest"], stack[-1])
-        if tag in INLINE and node.left_out == stack[-1].left_out:
+        if tag in INLINE and (node.left_out, node.named) == (stack[-1].left_out, stack[-1].named):
             continue
         close_block()
         if stack[-1].tag == "p" and tag not in INLINE or stack[-1].tag == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
@@ -132,6 +140,19 @@ def parse(page: str) -> tuple[Node, list[Block]]:
     return root, blocks
 
 
+def without_named(blocks: list[Block]) -> list[Block]:
+    """Leave out elements by their class or id, but none that has most of the text while no article is outside it."""
+    for level in range(max((len(b.node.named) for b in blocks), default=0)):
+        sizes: dict[object, int] = {}
+        for b in blocks:
+            own = b.node.named[level] if len(b.node.named) > level else None
+            sizes[own] = sizes.get(own, 0) + len(b.text)
+        article = any(b.node.in_article and len(b.node.named) <= level for b in blocks)
+        stay = {own for own, size in sizes.items() if own is None or not article and 2 * size > sum(sizes.values())}
+        blocks = [b for b in blocks if len(b.node.named) <= level or b.node.named[level] in stay]
+    return blocks
+
+
 def skeleton(root: Node) -> str:
     """The tree of labels as JSON. Repeated siblings count once, and nodes are numbered as they appear in it."""
     counter = iter(range(1 << 30))
@@ -238,6 +259,7 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page:
                 if template:
                     matched, fixed = alignment(skeleton(root), reference), set(template)
                     blocks = [b for b in blocks if place_hash(matched.get(b.node.number, len(matched) + 1), b.text) not in fixed]
+                blocks = without_named(blocks)
                 if any(b.node.in_article for b in blocks):
                     blocks = [b for b in blocks if b.node.in_article]
                 texts.append(" ".join(b.text for b in blocks))

@@ -81,6 +81,19 @@ def test_page_text(spark, pages):
     assert found[20] == "Aé Text here" and found[21] == found[22] == "" and found[23] == "plain < text"
 
 
+def test_wrappers_named_after_what_they_hold_stay(spark):
+    # Invented pages.
+    texts = [
+        "<div class='content has-sidebar'><p>A long story of the day</p><div class=sidebar>More</div></div>",
+        "<div class='post comments-open'><article>A long story of the day<div id=comments>First! And a much longer comment than the story</div></article></div>",
+        "<div class='search'><main>A long story of the day</main></div><div class=promo>Buy this, and that, and all the other things</div>",
+        "<div>A long story of the day</div><div class=sidebar><article>Teaser</article></div>",
+    ]
+    rows = [(k, f"http://made-up-{k}.example/", text) for k, text in enumerate(texts)]
+    found = extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == dict.fromkeys(range(4), "A long story of the day")
+
+
 def test_a_notice_longer_than_the_paragraphs_is_template(spark):
     # Invented pages.
     page = "<body><div>Home</div><div><p>Story {0} is short.</div><div>Call us now, or write to us, or come and see us in our shop</div>"
