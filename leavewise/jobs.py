@@ -3,7 +3,7 @@
 Every job takes ``(spark, path)``, where ``path`` is a folder holding
 ``employees.parquet``, ``departments.parquet``, ``dept_emp.parquet`` and
 ``salaries.parquet``; some also read the exit forms or later deliveries there. Jobs
-return a DataFrame. Those that keep results, stream or fit a model do that part when called.
+return a DataFrame. Those that keep results, cut pay bands, stream or fit a model do that part when called.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from leavewise.plans import (
     tenure,
 )
 from leavewise.operators import keep_result
+from leavewise.operators.storage import written
 from leavewise.sources import load_hr_tables, read_table, table_row_counts
 
 
@@ -182,6 +183,7 @@ def leaver_tenure_by_band(spark: SparkSession, path: str) -> DataFrame:
 
 def band_rate_and_tenure(spark: SparkSession, path: str) -> DataFrame:
     t, snap = _snap(spark, path)
+    snap = written(snap, "snapshot")
     counts = departments.department_band_counts(snap)
     by_band = tenure.leaver_tenure_by_band(snapshot.with_hire_date(snap, t.employees))
     return tenure.band_rate_and_tenure(counts, by_band)
@@ -389,10 +391,7 @@ def attrition_report_book(spark: SparkSession, path: str) -> DataFrame:
         "rate_by_cohort_band": rate_by_cohort_band(spark, path),
         "rate_by_cohort_department_band": rate_by_cohort_department_band(spark, path),
     }
-    kept = {
-        name: keep_result(report_book.in_reading_order(df, name), f"sorted_{name}") for name, df in reports.items()
-    }
-    return report_book.report_book(kept)
+    return report_book.report_book({name: report_book.publish(df, name) for name, df in reports.items()})
 
 
 def snapshot_incremental_refresh(spark: SparkSession, path: str) -> DataFrame:

@@ -5,22 +5,18 @@ group into a single task and sort it there. A study bands by department or by
 hire year, so a dozen groups carry all rows, and a company-wide cut is one group.
 This operator gives the same bands from counts instead:
 
-1. Count rows per (group, first sort key) cell; that table is small (one row per
-   distinct salary in a group). A running sum over it gives each cell's offset and
-   the group size ``n``.
-2. A cell whose first and last rank fall in the same band is done: all its rows
-   get that band. Rows are matched to their cell by an equi-join that Spark
-   broadcasts when the cell table is small (checked at run time by AQE) and
-   shuffles otherwise.
-3. Only cells that straddle a band edge, at most ``n_bands - 1`` per group, go on.
-   They are refined by the next coarse key (for example an id range) with the same
-   count-and-join step.
-4. In the cells that still straddle, distinct rows are counted and ordered by the
-   remaining sort keys. Rows equal on every sort key may take any order under
-   NTILE, so only how many of them fall in each band is fixed: each distinct
-   row's count is split over the bands its ranks cover, and that many copies of
-   the row are produced per band, in chunks spread over tasks. No task ranks or
-   holds the copies of one row, even when one person holds a third of all rows.
+1. Count rows per (group, first sort key) cell, with map-side combining. Running sums over
+   that table give each cell its ranks, and show in which cells a band ends. These cuts,
+   fewer than ``n_bands`` for a group, are written down.
+2. Every row is compared with the cuts of its group. Unless it lies in a cell that straddles a
+   band edge, that gives its band. The table of cuts is tiny, so rows need no shuffle.
+3. In the cells that straddle an edge, distinct rows are counted, so a person who holds a third
+   of all rows is one of them. They are ranked within ranges of a coarse second key, and the
+   ranges' totals are added. Rows equal on every sort key may take any order under NTILE, so
+   only how many of them fall in each band is fixed: each distinct row's count is split over the
+   bands its ranks cover.
+4. Reports that count people add up these counts. Where rows are wanted, that many copies of
+   the row are produced per band, in chunks spread over tasks.
 
 The band of rank ``r`` (1-based) in a group of ``n`` rows follows NTILE: with
 ``q = n div k`` and ``m = n mod k`` the first ``m`` bands hold ``q + 1`` rows and
@@ -30,41 +26,38 @@ the others ``q``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leavewise.operators.storage import written
+
 _P = "__nt_"
 #: Columns that a counted cell gets: its group's size, the rows before it, its first and last band.
 _SIZE, _BEFORE, _LOW, _HIGH = f"{_P}n", f"{_P}before", f"{_P}lo", f"{_P}hi"
+#: How many rows a counted row stands for, and the cells of its group in which a band ends.
+_COUNT, _CUTS = f"{_P}c", f"{_P}cuts"
 
 
-def ntile_of_rank(rank: Column, n: Column, n_bands: int) -> Column:
-    """Band (1..n_bands) that NTILE assigns to 1-based ``rank`` in a group of ``n`` rows.
+def ntile_of_rank(rank: str, n: str, n_bands: int) -> Column:
+    """Band (1..n_bands) that NTILE assigns to 1-based ``rank`` in a group of ``n`` rows, both SQL expressions.
 
     With ``q = n div k`` and ``m = n mod k``, ranks up to ``m * (q + 1)`` fill the
     first ``m`` bands of ``q + 1`` rows; later ranks fill bands of ``q`` rows.
     """
-    k = F.lit(n_bands).cast("long")
-    q = F.floor(n / k).cast("long")
-    m = n - q * k
-    big = m * (q + 1)
-    in_big = F.floor((rank - 1) / (q + 1)).cast("long") + 1
-    in_small = m + F.floor((rank - 1 - big) / F.greatest(q, F.lit(1).cast("long"))).cast("long") + 1
-    return F.when(rank <= big, in_big).otherwise(in_small).cast("int")
+    q, m = f"({n} div {n_bands})", f"({n} % {n_bands})"
+    big = f"{m} * ({q} + 1)"
+    in_big, in_small = f"({rank} - 1) div ({q} + 1)", f"{m} + ({rank} - 1 - {big}) div greatest({q}, 1)"
+    return F.expr(f"int(1 + if({rank} <= {big}, {in_big}, {in_small}))")
 
 
-def _join_cells(rows: DataFrame, cells: DataFrame, keys: Sequence[str], carried: Sequence[str]) -> DataFrame:
+def _join_cells(rows: DataFrame, cells: DataFrame, keys: Sequence[str], carried: Sequence[str], how: str = "inner") -> DataFrame:
     """Attach cell columns to rows by a null-safe equi-join on ``keys``."""
-    renamed = cells.select(
-        *[F.col(k).alias(f"{_P}j_{k}") for k in keys],
-        *carried,
-    )
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"{_P}j_{k}"))
-        cond = c if cond is None else cond & c
-    return rows.join(renamed, cond, "inner").drop(*[f"{_P}j_{k}" for k in keys])
+    renamed = cells.select(*[F.col(k).alias(f"{_P}j_{k}") for k in keys], *carried)
+    matches = [F.col(k).eqNullSafe(F.col(f"{_P}j_{k}")) for k in keys]
+    return rows.join(renamed, reduce(and_, matches), how).drop(*[f"{_P}j_{k}" for k in keys])
 
 
 def ntile_bands(
@@ -88,15 +81,8 @@ def ntile_bands(
     """
     if not order_by:
         raise ValueError("order_by needs at least one column")
-    groups = list(group_by)
-    original = df.columns
-    k0 = f"{_P}k0"
-    rows = df.withColumn(k0, F.col(order_by[0]))
-    cells = rows.groupBy(*groups, k0).agg(F.count(F.lit(1)).alias(f"{_P}c"))
-    joined = _join_cells(rows, _placed(cells, groups, k0, n_bands), [*groups, k0], [_BEFORE, _SIZE, _LOW, _HIGH])
-    whole = joined.where(F.col(_LOW) == F.col(_HIGH)).withColumn(out, F.col(_LOW)).select(*original, out)
-    straddling = joined.where(F.col(_LOW) != F.col(_HIGH)).withColumnRenamed(_BEFORE, f"{_P}base").drop(_LOW, _HIGH)
-    return whole.unionByName(_split_cells(straddling, [*groups, k0], original, order_by[1:], refine, n_bands, out, chunk_rows))
+    whole, shares = _banded(df, list(group_by), list(order_by), df.columns, refine, n_bands)
+    return whole.unionByName(_copies(shares, chunk_rows).select(*whole.columns)).withColumnRenamed(_LOW, out)
 
 
 def ntile_band_counts(
@@ -111,119 +97,107 @@ def ntile_band_counts(
 ) -> DataFrame:
     """How many rows of each kind fall in each band, counted before anything is banded.
 
-    A kind is a combination of ``group_by``, ``order_by[0]`` and ``keep``. Rows are counted by kind
-    first, and running counts give every cell (group and first sort key) its ranks. Only rows
-    of the few cells that straddle a band edge are looked up again and banded one by one.
-    Returns the kinds with their band in ``out`` and their number in ``people``. The bands are
-    those of :func:`ntile_bands`.
+    A kind is a combination of ``group_by``, ``order_by[0]`` and ``keep``. Returns the kinds with
+    their band in ``out`` and, in ``people``, how many rows this row stands for; add them up by
+    the columns wanted. The bands are those of :func:`ntile_bands`, but no row is copied.
     """
-    groups, first = list(group_by), order_by[0]
-    kinds = list(dict.fromkeys([*groups, first, *keep]))
-    counted = _placed(df.groupBy(*kinds).agg(F.count(F.lit(1)).alias(f"{_P}c")), groups, first, n_bands)
-    whole = counted.where(F.col(_LOW) == F.col(_HIGH)).select(*kinds, F.col(_LOW).alias(out), F.col(f"{_P}c").alias(people))
-    edges = counted.where(F.col(_LOW) != F.col(_HIGH)).select(*groups, first, F.col(_BEFORE).alias(f"{_P}base"), _SIZE).distinct()
+    kinds = list(dict.fromkeys([*group_by, order_by[0], *keep]))
     columns = list(dict.fromkeys([*kinds, *order_by]))
-    rows = _join_cells(df.select(*columns), edges, list(dict.fromkeys([*groups, first])), [f"{_P}base", _SIZE])
-    rows = rows.withColumn(f"{_P}k0", F.col(first))
-    split = _split_cells(rows, [*groups, f"{_P}k0"], columns, order_by[1:], refine, n_bands, out, 1 << 20)
-    return whole.unionByName(split.groupBy(*kinds, out).agg(F.count(F.lit(1)).alias(people)))
-
-
-def _placed(cells: DataFrame, groups: list[str], key: str, n_bands: int) -> DataFrame:
-    """Give each counted cell the size of its group, the rows ranked before it and its first and last band.
-
-    Several rows may belong to one cell (equal ``groups`` and ``key``); they get the same values.
+    whole, shares = _banded(df.select(*columns), list(group_by), list(order_by), columns, refine, n_bands)
+    whole = whole.withColumn(_COUNT, F.lit(1).cast("long"))
+    return whole.unionByName(shares).select(*kinds, F.col(_LOW).alias(out), F.col(_COUNT).alias(people))
+
+
+def _banded(
+    df: DataFrame, groups: list[str], order_by: list[str], columns: list[str], refine: Column | None, n_bands: int
+) -> tuple[DataFrame, DataFrame]:
+    """All rows with their band, but for those of cells on a band edge; and these as counted rows with theirs."""
+    key = f"{_P}k0"
+    rows = df.withColumn(key, F.struct(F.col(order_by[0]).alias("k")))
+    # Written down, so that its size is known: Spark broadcasts it if it is small and shuffles it otherwise.
+    cuts = written(_cuts(rows, groups, key, n_bands), "band-cuts")
+    if groups:
+        rows = _join_cells(rows, cuts, groups, [_CUTS], "left")  # a group within one band has no cut
+    else:
+        rows = rows.withColumn(_CUTS, cuts.select(_CUTS).scalar())
+    # Structs compare with nulls first, as the order of the rows does.
+    cut = [f"{_CUTS}[{k}]" for k in range(n_bands - 1)]
+    band = ", ".join(["1", "1", *[f"if({c}.key < {key}, {c}.next, null)" for c in cut]])
+    edge = ", ".join(["null", *[f"if({c}.key = {key} and {c}.low != {c}.high, {c}, null)" for c in cut]])
+    rows = rows.select(*columns, F.expr(f"greatest({band})").alias(_LOW), F.expr(f"coalesce({edge})").alias(_CUTS))
+    whole = rows.where(F.col(_CUTS).isNull()).drop(_CUTS)
+    at_edge = rows.where(F.col(_CUTS).isNotNull()).selectExpr(*[f"`{c}`" for c in columns], f"{_CUTS}.before {_BEFORE}", f"{_CUTS}.size {_SIZE}")
+    cell = list(dict.fromkeys([*groups, order_by[0]]))
+    return whole, _edge_shares(at_edge, cell, columns, order_by[1:], refine, n_bands)
+
+
+def _cuts(rows: DataFrame, groups: list[str], key: str, n_bands: int) -> DataFrame:
+    """For each group, an array of ``n_bands - 1`` with the cells (equal ``key``) in which a band ends, then nulls.
+
+    A cut has the cell's ``key``, the bands of its first and last row, the band that comes ``next``,
+    the number of rows ``before`` it and the ``size`` of the group.
     """
-    count = F.sum(f"{_P}c")
-    group = Window.partitionBy(*groups)
-    cells = cells.withColumn(_SIZE, count.over(group)).withColumn(f"{_P}cell", count.over(Window.partitionBy(*groups, key)))
-    # The default frame of an ordered window takes in all rows with an equal key.
-    cells = cells.withColumn(_BEFORE, count.over(group.orderBy(F.col(key).asc_nulls_first())) - F.col(f"{_P}cell"))
-    low = ntile_of_rank(F.col(_BEFORE) + 1, F.col(_SIZE), n_bands)
-    high = ntile_of_rank(F.col(_BEFORE) + F.col(f"{_P}cell"), F.col(_SIZE), n_bands)
-    return cells.withColumn(_LOW, low).withColumn(_HIGH, high).drop(f"{_P}cell")
-
-
-def _split_cells(
-    rows: DataFrame,
-    parent: list[str],
-    original: list[str],
-    rest: Sequence[str],
-    refine: Column | None,
-    n_bands: int,
-    out: str,
-    chunk_rows: int,
-) -> DataFrame:
-    """Band the rows of straddling cells, which carry ``base`` and the size of their group."""
-    if refine is None or not rest:
-        return _expand_straddling_rows(rows, parent, original, rest, n_bands, out, chunk_rows).select(*original, out)
-    key, base = f"{_P}k1", f"{_P}base"
-    rows = rows.withColumn(key, refine)
-    cells = rows.groupBy(*parent, key, base, _SIZE).agg(F.count(F.lit(1)).alias(f"{_P}c"))
-    running = Window.partitionBy(*parent).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    cells = cells.withColumn(_BEFORE, F.col(base) + F.coalesce(F.sum(f"{_P}c").over(running), F.lit(0).cast("long")))
-    cells = cells.withColumn(_LOW, ntile_of_rank(F.col(_BEFORE) + 1, F.col(_SIZE), n_bands))
-    cells = cells.withColumn(_HIGH, ntile_of_rank(F.col(_BEFORE) + F.col(f"{_P}c"), F.col(_SIZE), n_bands))
-    joined = _join_cells(rows.drop(base, _SIZE), cells, [*parent, key], [_BEFORE, _SIZE, _LOW, _HIGH])
-    whole = joined.where(F.col(_LOW) == F.col(_HIGH)).withColumn(out, F.col(_LOW)).select(*original, out)
-    left = joined.where(F.col(_LOW) != F.col(_HIGH)).withColumnRenamed(_BEFORE, base).drop(_LOW, _HIGH)
-    return whole.unionByName(
-        _expand_straddling_rows(left, [*parent, key], original, rest, n_bands, out, chunk_rows).select(*original, out)
-    )
-
-
-def _band_first_rank(band: Column, n: Column, n_bands: int) -> Column:
-    """First 1-based rank of ``band`` under NTILE in a group of ``n`` rows."""
-    k = F.lit(n_bands).cast("long")
-    q = F.floor(n / k).cast("long")
-    m = n - q * k
-    b = band.cast("long")
-    return (b - 1) * q + F.least(b - 1, m) + 1
-
-
-def _expand_straddling_rows(
-    rows: DataFrame,
-    parent: Sequence[str],
-    original: Sequence[str],
-    rest: Sequence[str],
-    n_bands: int,
-    out: str,
-    chunk_rows: int,
+    cells = rows.groupBy(*groups, key).agg(F.count(F.lit(1)).alias(_COUNT))
+    # Two frames of one window, so that the cells are sorted once.
+    ordered = Window.partitionBy(*groups).orderBy(key)
+    frames = {_SIZE: Window.unboundedFollowing, _BEFORE: Window.currentRow}
+    cells = cells.withColumns({name: F.sum(_COUNT).over(ordered.rowsBetween(Window.unboundedPreceding, end)) for name, end in frames.items()})
+    cells = _with_bands(cells.withColumn(_BEFORE, F.expr(f"{_BEFORE} - {_COUNT}")), n_bands)
+    following = ntile_of_rank(f"least({_BEFORE} + {_COUNT} + 1, {_SIZE})", _SIZE, n_bands)
+    cells = cells.withColumn(f"{_P}next", following).where(f"{_LOW} != {_P}next")
+    cut = f"struct({key} key, {_LOW} low, {_HIGH} high, {_P}next next, {_BEFORE} before, {_SIZE} size)"
+    found = cells.groupBy(*groups).agg(F.expr(f"sort_array(collect_list({cut}))").alias(_CUTS))
+    return found.withColumn(_CUTS, F.expr(f"transform(sequence(0, {max(n_bands - 2, 0)}), k -> get({_CUTS}, k))"))
+
+
+def _with_bands(rows: DataFrame, n_bands: int) -> DataFrame:
+    """The bands of the first and the last of the rows that a counted row stands for."""
+    ends = {_LOW: f"({_BEFORE} + 1)", _HIGH: f"({_BEFORE} + {_COUNT})"}
+    return rows.withColumns({name: ntile_of_rank(rank, _SIZE, n_bands) for name, rank in ends.items()})
+
+
+def _edge_shares(
+    rows: DataFrame, cell: Sequence[str], columns: Sequence[str], rest: Sequence[str], refine: Column | None, n_bands: int
 ) -> DataFrame:
-    """Bands for the rows of the last straddling cells, without ranking single rows.
-
-    ``rows`` carry ``base`` (rows of the group ranked before their cell) and the
-    group size. Distinct rows are counted (combined map-side) and placed one after
-    another within their cell by the remaining sort keys ``rest``, then by a hash of
-    the row (rows tied on every sort key may take any order, as with NTILE). Each
-    distinct row's ranks are split over the bands they cover, and the row is
-    produced once per rank, in chunks of at most ``chunk_rows`` that a fixed-count
-    repartition spreads over tasks. A window here sorts the distinct rows of one
-    cell, never the copies of a row.
+    """Split the rows of cells on a band edge over their bands, as counts of distinct rows.
+
+    ``rows`` carry the number of rows ranked before their cell and the size of their group.
+    Distinct rows are counted once, combined map-side. From that one table come both the number
+    of rows in earlier ranges of ``refine`` and, by a window over a single range, the rank of each
+    distinct row by the sort keys ``rest`` (then by a hash of the row, since rows tied on every
+    sort key may take any order). Its ranks are split over the bands that they cover: the result
+    has a row with ``columns`` for each band, the band, and how many copies fall in it.
     """
-    base, n_col, cnt = f"{_P}base", f"{_P}n", f"{_P}c"
-    start, band, take, chunk, size = f"{_P}start", f"{_P}band", f"{_P}take", f"{_P}chunk", f"{_P}size"
-    carried = [c for c in original if c not in parent]
-    distinct = rows.groupBy(*parent, base, n_col, *carried).agg(F.count(F.lit(1)).alias(cnt))
-    order = [F.col(c).asc_nulls_first() for c in rest] + [F.xxhash64(*original)]
-    within = Window.partitionBy(*parent).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    placed = distinct.withColumn(
-        start, F.col(base) + F.coalesce(F.sum(cnt).over(within), F.lit(0).cast("long")) + 1
-    )
-    end = F.col(start) + F.col(cnt) - 1
-    lo = ntile_of_rank(F.col(start), F.col(n_col), n_bands)
-    hi = ntile_of_rank(end, F.col(n_col), n_bands)
-    per_band = placed.withColumn(band, F.explode(F.sequence(lo, hi)))
-    band_start = _band_first_rank(F.col(band), F.col(n_col), n_bands)
-    band_end = _band_first_rank(F.col(band) + 1, F.col(n_col), n_bands) - 1
-    per_band = per_band.withColumn(take, F.least(end, band_end) - F.greatest(F.col(start), band_start) + 1)
-    chunks = per_band.where(F.col(take) > 0).withColumn(
-        chunk, F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(take) - 1) / chunk_rows).cast("long")))
-    )
-    chunks = chunks.withColumn(size, F.least(F.lit(chunk_rows).cast("long"), F.col(take) - F.col(chunk) * chunk_rows))
-    spread = chunks.repartition(_spread_partitions(rows), *parent, band, chunk)
-    copies = spread.withColumn(f"{_P}copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col(size))))
-    return copies.withColumn(out, F.col(band).cast("int"))
+    part = f"{_P}range"
+    carried = [c for c in columns if c not in cell]
+    coarse = F.lit(0) if refine is None or not rest else refine
+    counted = rows.groupBy(*cell, _BEFORE, _SIZE, coarse.alias(part), *carried).agg(F.count(F.lit(1)).alias(_COUNT))
+    order = [F.col(c).asc_nulls_first() for c in rest] + [F.xxhash64(*columns)]
+    earlier = Window.partitionBy(*cell, part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    placed = counted.withColumn(_BEFORE, F.col(_BEFORE) + F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)))
+    if refine is not None and rest:
+        ranges = counted.groupBy(*cell, part).agg(F.sum(_COUNT).alias(_COUNT))
+        lower = Window.partitionBy(*cell).orderBy(F.col(part).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+        ranges = ranges.select(*cell, part, F.sum(_COUNT).over(lower).alias(f"{_P}lower")).where(F.col(f"{_P}lower") > 0)
+        placed = _join_cells(placed, ranges, [*cell, part], [f"{_P}lower"], "left")
+        placed = placed.withColumn(_BEFORE, F.col(_BEFORE) + F.coalesce(f"{_P}lower", F.lit(0)))
+    shares = _with_bands(placed, n_bands).withColumn(_LOW, F.explode(F.sequence(_LOW, _HIGH)))
+    # The first ranks of this band and of the next one.
+    first, after = (f"{b} * ({_SIZE} div {n_bands}) + least({b}, {_SIZE} % {n_bands}) + 1" for b in (f"({_LOW} - 1)", _LOW))
+    share = F.expr(f"least({_BEFORE} + {_COUNT} + 1, {after}) - greatest({_BEFORE} + 1, {first})")
+    return shares.withColumn(_COUNT, share).where(F.col(_COUNT) > 0).select(*cell, *carried, _LOW, _COUNT)
+
+
+def _copies(shares: DataFrame, chunk_rows: int) -> DataFrame:
+    """Each row of ``shares`` as often as it counts, in chunks of at most ``chunk_rows`` that are dealt over tasks.
+
+    The chunks are spread only where one row stands for more than ``chunk_rows`` copies.
+    """
+    whole = F.lit(chunk_rows).cast("long")
+    starts = F.sequence(F.lit(0).cast("long"), F.col(_COUNT) - 1, whole)
+    chunks = shares.withColumn(f"{_P}start", F.explode(starts)).repartition(_spread_partitions(shares))
+    size = F.least(whole, F.col(_COUNT) - F.col(f"{_P}start"))
+    return chunks.withColumn(f"{_P}copy", F.explode(F.sequence(F.lit(1).cast("long"), size)))
 
 
 def _spread_partitions(df: DataFrame) -> int:

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leavewise.operators.storage import written
+
 #: Reports of the book in their order, each with the column it is sorted by from high to low, if any.
 SORTED_BY = {
     "rate_by_department_band": "departed_rate",
@@ -35,6 +37,16 @@ def in_reading_order(df: DataFrame, report: str) -> DataFrame:
     return df.orderBy(*reading_order(df, report))
 
 
+def publish(df: DataFrame, report: str) -> DataFrame:
+    """Write a report down and show it as the view ``sorted_<report>``.
+
+    Files are not read in the order they were written, so the view sorts the report's few rows itself.
+    """
+    kept = in_reading_order(written(df, f"sorted_{report}"), report)
+    kept.createOrReplaceTempView(f"sorted_{report}")
+    return kept
+
+
 def report_book(reports: dict[str, DataFrame]) -> DataFrame:
     """All reports as numbered lines with common columns. Each is a small table of cells."""
 

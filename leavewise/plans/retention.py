@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leavewise.functions import completed_years, is_open
-from leavewise.operators import ntile_band_counts
+from leavewise.plans.banding import salary_band_counts
 from leavewise.plans.snapshot import first_salary
 
 #: Last day that the histories cover in full.
@@ -55,10 +55,8 @@ def retention_by_starting_pay(histories: DataFrame) -> DataFrame:
     Quartiles are cut within each hire year. ``retained_pct`` multiplies the shares that
     stayed in each year so far, so people hired recently count for the years they were watched.
     """
-    counted = ntile_band_counts(
-        histories, ["hire_year"], ["salary", "emp_no"], ["last_year", "left_in_it"], 4, "salary_bucket",
-        refine=F.shiftright(F.col("emp_no"), 16),
-    ).where("last_year >= 0")
+    counted = salary_band_counts(histories, ["hire_year"], ["last_year", "left_in_it"], order=["salary", "emp_no"])
+    counted = counted.where("last_year >= 0")
     ends = counted.groupBy("salary_bucket", "last_year").agg(
         F.sum("people").alias("_ending"), F.coalesce(F.sum(F.when(F.col("left_in_it"), F.col("people"))), F.lit(0)).alias("_left")
     )

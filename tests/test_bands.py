@@ -60,7 +60,7 @@ def test_remainders_go_to_first_bands(spark, n, sizes):
 def test_rank_formula_matches_ntile_for_every_small_group(spark):
     rows = [(n, r) for n in range(1, 60) for r in range(1, n + 1)]
     df = spark.createDataFrame(rows, "n long, r long")
-    got = {(x.n, x.r): x.b for x in df.select("n", "r", ntile_of_rank(F.col("r"), F.col("n"), 4).alias("b")).collect()}
+    got = {(x.n, x.r): x.b for x in df.select("n", "r", ntile_of_rank("r", "n", 4).alias("b")).collect()}
     for n in range(1, 60):
         q, m = divmod(n, 4)
         expected, r = [], 0

@@ -5,8 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fixtures import EIGHT_PEOPLE, IRREGULAR_PEOPLE, OPEN, build_tables, d
-from leavewise.plans import cohorts, departments, snapshot, tenure
-
+from leavewise.plans import cohorts, departments, findings, report_book, snapshot, tenure
 
 
 @pytest.fixture(scope="module")
@@ -107,3 +106,52 @@ def test_empty_department_has_no_row(eight):
     snap = _snap(eight)
     assert "Gamma" not in {r.dept_name for r in departments.rate_by_department(snap).collect()}
     assert _rows(departments.empty_departments(eight.departments, snap), "dept_no", "dept_name") == [("d003", "Gamma")]
+
+
+def test_findings_worked_by_hand(eight):
+    snap = _snap(eight)
+    counts = departments.department_band_counts(snap)
+    pooled = findings.company_rate_by_band(counts)
+    assert _rows(pooled, "salary_bucket", "departed_employees_count", "total_employees", "departed_rate") == [
+        (1, 2, 3, 66.67), (2, 1, 2, 50.0), (3, 0, 2, 0.0), (4, 0, 1, 0.0)
+    ]
+    steps = {r.salary_bucket: r.drop_from_previous for r in findings.band_rate_steps(pooled).collect()}
+    assert steps == {1: None, 2: 16.67, 3: 50.0, 4: 0.0}
+    # One cut over all eight: people 4 and 3, then 5 and 1 (equal pay, lower id first), then 6, 2, 7 and 8.
+    single = findings.company_rate_by_band_single_cut(snap)
+    assert _rows(single, "salary_bucket", "departed_rate", "total_employees") == [(1, 100.0, 2), (2, 50.0, 2), (3, 0.0, 2), (4, 0.0, 2)]
+    spread = findings.department_rate_spread(departments.rate_by_department(snap))
+    assert _rows(spread, "min_rate", "max_rate", "spread") == [(33.33, 40.0, 6.67)]
+    assert _rows(findings.severity_ranking(counts), "severity_rank", "dept_name", "departed_rate") == [(1, "Beta", 100.0), (2, "Alpha", 50.0)]
+    volume = findings.volume_ranking(counts)
+    assert _rows(volume, "volume_rank", "dept_name", "low_paid_leavers", "share_pct", "cumulative_share_pct") == [
+        (1, "Alpha", 1, 33.33, 33.33), (2, "Beta", 1, 33.33, 66.67)
+    ]
+
+
+def test_gaps_worked_by_hand(eight):
+    snap = _snap(eight)
+    by_department = findings.department_band_gap(departments.department_band_counts(snap))
+    assert _rows(by_department, "dept_name", "bottom_rate", "top_rate", "gap", "bottom_is_higher") == [
+        ("Alpha", 50.0, 0.0, 50.0, True), ("Beta", 100.0, None, None, None)
+    ]
+    hired = snapshot.with_hire_date(snap, eight.employees)
+    by_year = findings.cohort_band_gap(cohorts.cohort_band_counts(cohorts.cohort_counted(hired)))
+    assert _rows(by_year, "hire_year", "gap", "bottom_is_higher") == [(1990, 100.0, True), (1992, 100.0, True)]
+    consistency = findings.band_gap_consistency(by_department, by_year)
+    assert _rows(consistency, "dimension", "group_count", "comparable_count", "holding_count") == [("cohort", 2, 2, 2), ("department", 2, 1, 1)]
+
+
+def test_published_reports_are_read_in_order(spark, eight):
+    snap = _snap(eight)
+    counts = departments.department_band_counts(snap)
+    report_book.publish(departments.rate_by_department_band(counts).repartition(5, "salary_category"), "rate_by_department_band")
+    read = spark.table("sorted_rate_by_department_band")
+    assert len(read.inputFiles()) > 1
+    assert [(r.dept_name, r.salary_category[:2]) for r in read.collect()] == [
+        ("Alpha", "Q2"), ("Beta", "Q1"), ("Alpha", "Q1"), ("Alpha", "Q3"), ("Alpha", "Q4"), ("Beta", "Q2"), ("Beta", "Q3")
+    ]
+    by_band = tenure.leaver_tenure_by_band(snapshot.with_hire_date(snap, eight.employees))
+    report_book.publish(by_band.repartition(5, "dept_name", "salary_bucket"), "leaver_tenure_by_band")
+    read = [(r.salary_bucket, r.dept_name) for r in spark.table("sorted_leaver_tenure_by_band").collect()]
+    assert read == sorted(read) and len(read) == 7
