@@ -15,9 +15,8 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from leavewise.llm import arrow
 
@@ -166,6 +165,11 @@ def trigram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array(rows, pa.binary())], ["lang", "counts"])
 
 
+def hash_bound(share: float) -> int:
+    """The signed 64-bit hash below which about ``share`` of all hashes lie, however small the share is."""
+    return min(int(share * (1 << 64)) - (1 << 63), (1 << 63) - 1)
+
+
 def fit_languages(labelled: DataFrame, sample_rows: int = 2000) -> LanguageModel:
     """Learn from rows with ``doc_id``, ``text`` and ``lang``; rows without a language or text are left out.
 
@@ -176,35 +180,40 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 2000) -> LanguageModel
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
         return LanguageModel.fit(np.zeros((0, BUCKETS)), [])
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
+    place = F.xxhash64("doc_id")
     each = sample_rows / len(sizes)
     picked = F.lit(False)
     for lang, n in sizes.items():
-        picked = picked | ((F.col("lang") == lang) & (place < int(min(1.0, each / n) * (1 << 20))))
+        picked = picked | ((F.col("lang") == lang) & (place <= hash_bound(each / n)))
     found = rows.where(picked).select("lang", "text").mapInArrow(trigram_counts, "lang string, counts binary").collect()
     found = sorted(found)
     counts = np.array([np.frombuffer(r["counts"], "<u4") for r in found]).reshape(-1, BUCKETS)
     return LanguageModel.fit(counts, [r["lang"] for r in found])
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """All rows and columns of ``docs`` with ``lang_pred`` and ``score`` added (or replaced), from ``text`` alone.
+def predicted_language(spark: SparkSession, model: LanguageModel, text: str | Column = "text") -> Column:
+    """``lang_pred`` and ``score`` of each text, as one struct.
 
-    A text that is null, empty or has no letter gets ``und`` and 0. Others get null and 0 if the model knows no language.
+    A text that is null, empty or has no letter gets ``und`` and 0. Others get null and 0 if the model
+    knows no language. Only texts go to Python and only results come back; other columns stay where they are.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in arrow.chunks(batch, "text"):
-                langs, scores = shared.value.predict(arrow.text_column(part, "text"))
-                columns = {n: part.column(n) for n in part.schema.names}
-                columns |= {"lang_pred": pa.array(langs, pa.string()), "score": pa.array(scores)}
-                yield pa.RecordBatch.from_pydict(columns)
-
-    kept = docs.drop("lang_pred", "score")
-    schema = T.StructType([*kept.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    return kept.mapInArrow(predict, schema)
+    shared = spark.sparkContext.broadcast(model)
+
+    def predict(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        found = [shared.value.predict(arrow.text_column(part, "text")) for part in arrow.chunks(batch, "text")]
+        langs = pa.array([lang for names, _ in found for lang in names], pa.string())
+        scores = pa.array(np.concatenate([[], *[values for _, values in found]]), pa.float64())
+        return pa.StructArray.from_arrays([langs, scores], ["lang_pred", "score"])
+
+    predict.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(predict, "lang_pred string, score double")(text)
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """All rows and columns of ``docs`` with ``lang_pred`` and ``score`` added (or replaced), from ``text`` alone."""
+    found = docs.drop("lang_pred", "score").withColumn("found", predicted_language(docs.sparkSession, model))
+    return found.select(*[c for c in found.columns if c != "found"], "found.*")
 
 
 def document_languages(docs: DataFrame) -> DataFrame:

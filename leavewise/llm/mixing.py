@@ -30,8 +30,8 @@ COPY_UNITS = 1 << 20
 SLOTS_AT_ONCE = 4096
 #: Weights of the sources in order, repeating.
 WEIGHTS = (5, 2, 1)
-#: A multiplier for block indexes: a prime, so it permutes any smaller number of blocks.
-PRIME = 1_000_000_007
+#: Rounds in which block indexes are swapped.
+ROUNDS = 24
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -75,6 +75,21 @@ def _in_sequence(docs: DataFrame) -> DataFrame:
     return docs.join(groups, ["source_no", "group"]).withColumn("start", F.col("before") + F.col("inside")).drop("before", "inside", "group")
 
 
+def permuted(place: Column, size: Column, *key: Column) -> Column:
+    """Where a pseudorandom permutation of the numbers below ``size``, another for each ``key``, puts ``place``.
+
+    In each round every number has one partner, and a coin that both see alike decides whether they
+    swap. That permutes any size exactly, with no product that could overflow.
+    """
+
+    def swapped(at: Column, turn: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(*key, turn), size) - at, size)
+        coin = F.xxhash64(*key, turn, F.greatest(at, partner))
+        return F.when(coin.bitwiseAND(F.lit(1)) == 1, partner).otherwise(at)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), place, swapped)
+
+
 def _slots(targets: DataFrame) -> DataFrame:
     """The slots of the mix: ``shard``, ``slot``, ``source_no``, the ``block`` in it and how many of its words count."""
     blocks, words = F.ceil(F.col("source_size") / BLOCK), F.round("target").cast("long")
@@ -92,8 +107,7 @@ def _slots(targets: DataFrame) -> DataFrame:
     # takes just the words that it should.
     turn, place = F.floor(F.col("slot") / F.col("blocks")), F.col("slot") % F.col("blocks")
     whole = F.greatest(F.floor(F.col("source_size") / BLOCK), F.lit(1))
-    permuted = (place * (F.lit(PRIME) % whole) + F.pmod(F.xxhash64("source_no", turn), whole)) % whole
-    block = F.when(place < whole, permuted).otherwise(place)
+    block = F.when(place < whole, permuted(place, whole, F.col("source_no"), turn)).otherwise(place)
     left = F.when(F.col("slot") < F.col("full"), BLOCK).otherwise(F.least(F.lit(BLOCK), F.col("rest") - (F.col("slot") - F.col("full")) * BLOCK))
     shard = F.pmod(F.xxhash64("source_no", "slot"), F.greatest("shards", F.lit(1)))
     return slots.select(shard.alias("shard"), "slot", "source_no", block.alias("block"), left.alias("words"))

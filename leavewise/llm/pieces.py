@@ -58,6 +58,10 @@ class CharacterMap:
         return found[0], self.replacements[found[1] : self.replacements.index(b"\0", found[1])]
 
 
+#: Distinct words that a worker remembers, about 100 MB. It keeps them for later stages of the same job.
+REMEMBERED = 500_000
+
+
 class PieceModel:
     """One SentencePiece model that remembers the units it has encoded."""
 
@@ -93,9 +97,9 @@ class PieceModel:
         # word; a line break starts a word without a space.
         self.plain = self.map is None and self.prefix and not self.squeeze and r"\n|" in units and self.fallback
         self.words = UnitIds(
-            lambda new: as_codes(self.bare.encode([w if w[:1] == "\n" else SPACE + w for w in new], num_threads=1))
+            lambda new: as_codes(self.bare.encode([w if w[:1] == "\n" else SPACE + w for w in new], num_threads=1)), REMEMBERED
         )
-        self.units = UnitIds(lambda new: as_codes(self.bare.encode(new, num_threads=1)))
+        self.units = UnitIds(lambda new: as_codes(self.bare.encode(new, num_threads=1)), REMEMBERED)
 
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
         """The normalised text, and for each of its bytes and its end the original byte it comes from."""
@@ -202,12 +206,20 @@ def decode_pieces(encoded: DataFrame, model: str, ids: str = "ids") -> DataFrame
 
 
 def piece_digests(docs: DataFrame, model: str) -> DataFrame:
-    """Per document: number of pieces, and digests of the ids and of the text decoded from them."""
+    """Per document: number of pieces, digests of the ids and of the text decoded from them, and of the pieces' places.
+
+    ``n_source_bytes`` is where the last piece ends, so it is the length of the text in bytes; ``ends_hash``
+    is a 64-bit hash of all ends among the original bytes.
+    """
     joined = F.array_join(F.col("ids").cast("array<string>"), ",")
-    encoded = encode_pieces(docs, model).drop("ends")
+    encoded = encode_pieces(docs, model)
+    encoded = encoded.withColumn("n_source_bytes", F.coalesce(F.expr("get(ends, size(ends) - 1)"), F.lit(0)).cast("long"))
+    encoded = encoded.withColumn("ends_hash", F.xxhash64("ends")).drop("ends")
     return decode_pieces(encoded, model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(joined.cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+        "n_source_bytes",
+        "ends_hash",
     )

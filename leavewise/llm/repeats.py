@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leavewise.llm import arrow
@@ -210,6 +210,16 @@ def remove_repeats(docs: DataFrame, length: int = 400, gram: int = GRAM, key: st
     return docs.join(spans, "doc", "left").mapInArrow(remove, schema).withColumnRenamed("doc", key)
 
 
+def whole_characters(kept: str | Column) -> Column:
+    """The text of some UTF-8 bytes, without the characters that a cut has left in part."""
+
+    def decode(kept: pa.Array) -> pa.Array:
+        return pa.array([None if b is None else b.decode(errors="ignore") for b in kept.to_pylist()], pa.string())
+
+    decode.__annotations__ = {"kept": pa.Array, "return": pa.Array}
+    return F.arrow_udf(decode, "string")(kept)
+
+
 def repeat_digests(docs: DataFrame) -> DataFrame:
     """Per document: its bytes, how many were removed in how many runs, and a digest of the rest."""
     return remove_repeats(docs).select(

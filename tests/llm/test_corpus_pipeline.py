@@ -33,3 +33,30 @@ def test_pieces_come_with_the_text_they_decode_to(spark):
     found = corpus_pipeline.encode(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
     assert sorted((r.doc_id, r.text) for r in found) == rows
     assert all(len(r.ids) == len(r.ends) for r in found)
+
+
+def test_extra_columns_with_names_of_the_stages_are_kept(spark):
+    # Made-up values under names that the stages use for their own columns.
+    fields = "doc_id bigint, text string, lang string, source string, n_chars bigint, score double, lang_pred string, copy int, kept string, found string"
+    rows = [(k, f"some plain words {k} " * (k + 1), "en", "a", 1, 0.5, "x", k, "y", "z") for k in range(6)]
+    docs = spark.createDataFrame(rows, fields)
+    for stage in (corpus_pipeline.identify, corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeats, corpus_pipeline.mix_sources):
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns
+        for row in found.collect():
+            assert (row.score, row.lang_pred, row.copy, row.kept, row.found) == (0.5, "x", row.doc_id, "y", "z")
+
+
+def test_a_cut_leaves_whole_characters_only(spark):
+    # The letters after the passage share their first byte, so it counts as part of the passage.
+    passage = "x" * 450
+    rows = [(1, f"début é{passage}é fin"), (2, f"un ã{passage}ê deux"), (3, "é�")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "0L as n_chars")
+    texts = {row.doc_id: row.text for row in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert texts == {1: "début é fin", 2: "un ã deux", 3: "é�"}
+
+
+def test_the_whole_pipeline_keeps_what_it_should(spark, sf0001):
+    ids = corpus_pipeline.run(spark, sf0001).select("doc_id").distinct()
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    assert ids.count() > 0.5 * docs.count() and ids.join(docs, "doc_id", "left_anti").count() == 0
