@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leavewise.llm.language_id import UNDETERMINED, fit_languages, identify_languages
+from leavewise.llm.language_id import UNDETERMINED, fit_languages, predicted_language
 from leavewise.llm.mixing import document_copies
 from leavewise.llm.near_duplicates import near_duplicate_components
 from leavewise.llm.pieces import decode_pieces, encode_pieces
 from leavewise.llm.queries import PIECE_MODEL, tokenizer_file
-from leavewise.llm.repeats import remove_repeats
+from leavewise.llm.repeats import remove_repeats, whole_characters
 from leavewise.operators.storage import written
 
 
@@ -24,8 +24,10 @@ def identify(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     If no document has a language to learn from, ``lang`` stays null.
     """
-    found = identify_languages(docs, fit_languages(docs)).where(~F.col("lang_pred").eqNullSafe(UNDETERMINED))
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = "_".join(["found", *docs.columns])  # a name that no column has
+    known = docs.withColumn(found, predicted_language(spark, fit_languages(docs))["lang_pred"])
+    known = known.where(~F.col(found).eqNullSafe(UNDETERMINED))
+    return known.withColumn("lang", F.coalesce("lang", found)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,14 +39,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut long strings that occur more than once; a document of which nothing is left goes."""
     kept = remove_repeats(docs).where("length(trim(kept)) > 0 or n_bytes = 0")
-    kept = kept.select("doc_id", F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
+    kept = kept.select("doc_id", whole_characters("kept").alias("text"))
     rest = docs.drop("text").join(kept, "doc_id")
     return rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out whole documents so that the words of each source add up to its target."""
-    times = document_copies(docs).select("doc_id", F.explode(F.expr("array_repeat(1, copies)")).alias("copy"))
+    times = document_copies(docs).select("doc_id", F.explode(F.expr("array_repeat(1, copies)")).alias("copy")).select("doc_id")
     return docs.join(times, "doc_id").select(docs.columns)
 
 
