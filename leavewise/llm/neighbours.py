@@ -2,11 +2,11 @@
 
 Vectors get one more component that brings them all to the same length, so the largest
 inner product is the smallest distance, and are then rotated at random. Each lies in the
-list of its nearest centroid. A query scans the lists nearest to it in blocks of
-columns. After each block a test compares the distance so far with what the best
-candidates allow: as the rotation spreads a distance evenly over the columns, most
-candidates can be given up after a few of them. Survivors are scored exactly on the
-original vectors.
+list of its nearest centroid. A query first scans the few lists nearest to it. The worst of
+the best vectors found there bounds the scan of its other lists, in blocks of columns. After
+each block a test compares the distance so far with what the bound allows: as the rotation
+spreads a distance evenly over the columns, most candidates can be given up after a few of
+them. Survivors are scored exactly on the original vectors.
 
 Centroids come from a bounded sample, and so does the number of lists that a query needs
 for the wanted recall. All vectors are indexed. A list of any size is split into blocks.
@@ -19,7 +19,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leavewise.llm import arrow
@@ -31,6 +32,10 @@ COLUMNS = 16
 CAUTION = 2.1
 #: Vectors, and queries, that meet in one task at most (about).
 BLOCK = 4096
+#: Queries that are compared with a block at once.
+QUERIES = 256
+#: Lists that a query scans before all others.
+FIRST_LISTS = 4
 SCANNED = "query_id bigint, vec_id bigint, score double"
 
 
@@ -79,26 +84,39 @@ def fit_index(sample: np.ndarray, length: float, lists: int, neighbours: int, re
     return index
 
 
-def scan(index: VectorIndex, query: np.ndarray, rows: np.ndarray, wanted: int) -> np.ndarray:
-    """Rows of rotated vectors that may be among the ``wanted`` nearest to a rotated query."""
+def surviving(queries: np.ndarray, rows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, row) of rotated vectors that may be nearer than the query's squared distance in ``bounds``.
+
+    Columns are scanned in blocks. After each, a pair is given up if its distance so far is larger
+    than the bound would allow, by more than the chance of the rotation explains.
+    """
     size = rows.shape[1]
-    first = min(len(rows), 2 * wanted)
-    known = ((rows[:first] - query) ** 2).sum(axis=1)
-    if len(rows) <= first:
-        return np.arange(len(rows))
-    bound = np.partition(known, wanted - 1)[wanted - 1]
-    alive, so_far = np.arange(first, len(rows)), np.zeros(len(rows) - first)
-    for start in range(0, size, COLUMNS):
+
+    def allowed(stop: int) -> np.ndarray:
+        if stop == size:
+            return bounds * (1 + 1e-9) + 1e-12
+        return bounds * (stop / size) * (1 + CAUTION / np.sqrt(stop)) ** 2
+
+    # All pairs need the first block, so it comes from one product of matrices.
+    stop = min(size, COLUMNS)
+    ahead, own = queries[:, :stop], rows[:, :stop]
+    so_far = (ahead**2).sum(axis=1)[:, None] + (own**2).sum(axis=1) - 2 * ahead @ own.T
+    query, row = np.nonzero(so_far <= allowed(stop)[:, None] + 1e-9)
+    so_far = so_far[query, row]
+    for start in range(COLUMNS, size, COLUMNS):
         stop = min(size, start + COLUMNS)
-        so_far = so_far + ((rows[alive, start:stop] - query[start:stop]) ** 2).sum(axis=1)
-        allowed = bound * (stop / size) * (1 + CAUTION / np.sqrt(stop)) ** 2 if stop < size else bound * (1 + 1e-9) + 1e-12
-        alive, so_far = alive[so_far <= allowed], so_far[so_far <= allowed]
-    return np.append(np.flatnonzero(known <= bound * (1 + 1e-9) + 1e-12), alive)
+        so_far = so_far + ((rows[row, start:stop] - queries[query, start:stop]) ** 2).sum(axis=1)
+        keep = so_far <= allowed(stop)[query] + 1e-9
+        query, row, so_far = query[keep], row[keep], so_far[keep]
+    return query, row
 
 
-def _best(query: int, ids: np.ndarray, scores: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((ids, -scores))[:wanted]
-    return ids[order], scores[order]
+def own_bounds(queries: np.ndarray, rows: np.ndarray, wanted: int) -> np.ndarray:
+    """The squared distance of the ``wanted`` th nearest row to each query, infinite if there are fewer."""
+    if len(rows) < wanted:
+        return np.full(len(queries), np.inf)
+    far = (queries**2).sum(axis=1)[:, None] + (rows**2).sum(axis=1) - 2 * queries @ rows.T
+    return np.maximum(np.partition(far, wanted - 1, axis=1)[:, wanted - 1], 0) + 1e-9
 
 
 def nearest_neighbours(
@@ -151,32 +169,56 @@ def nearest_neighbours(
 
     schema = "id bigint, vector array<double>, lists array<int>"
     held = written(rows.mapInArrow(place(1, False), schema).select("id", "vector", F.col("lists")[0].alias("list")), "vector-lists")
-    probing = asked.mapInArrow(place(index.value.probes, True), schema).select("id", "vector", F.explode("lists").alias("list"))
+    probing = asked.mapInArrow(place(index.value.probes, True), schema).select("id", "vector", F.posexplode("lists").alias("turn", "list"))
     probing = written(probing, "vector-queries")
 
+    # The nearest lists come first. What they hold bounds how far the scan of all others has to go.
+    first = written(_scanned(index, held, probing.where(F.col("turn") < FIRST_LISTS).withColumn("bound", F.lit(None).cast("double")), wanted), "vectors-near")
+    best = _nearest(first, wanted).groupBy("query_id").agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("bound"))
+    best = best.where(F.col("n") == wanted).select(F.col("query_id").alias("id"), "bound")
+    others = probing.where(F.col("turn") >= FIRST_LISTS).join(best, "id", "left")
+    return _nearest(first.union(_scanned(index, held, others, wanted)), wanted)
+
+
+def _scanned(index: Broadcast, held: DataFrame, probing: DataFrame, wanted: int) -> DataFrame:
+    """Scan the lists that queries probe: per query and block at most ``wanted`` rows, none scored below its ``bound``."""
     # Both sides of a list are cut into blocks, and each block of vectors meets each block of queries.
     blocks = [t.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias(n)) for t, n in ((held, "v"), (probing, "q"))]
     blocks = blocks[0].join(blocks[1], "list")
     own = [F.pmod(F.xxhash64("id"), F.col(n)).cast("int").alias(n) for n in "vq"]
     held = held.join(blocks, "list").select("list", "id", "vector", own[0], F.explode(F.sequence(F.lit(0), F.col("q") - 1)).alias("q"))
-    probing = probing.join(blocks, "list").select("list", "id", "vector", F.explode(F.sequence(F.lit(0), F.col("v") - 1)).alias("v"), own[1])
+    probing = probing.join(blocks, "list").select("list", "id", "vector", "bound", F.explode(F.sequence(F.lit(0), F.col("v") - 1)).alias("v"), own[1])
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if left.num_rows and right.num_rows:
-            ids, asked_ids = left["id"].to_numpy(), right["id"].to_numpy()
-            own, queries_ = (t["vector"].combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1) for t in (left, right))
-            turned, turned_queries = index.value.rotated(own), index.value.rotated(queries_, queries=True)
-            for k, query in enumerate(asked_ids):
-                # One more than wanted, as the query's own row may be among them.
-                near = scan(index.value, turned_queries[k], turned, wanted + 1)
-                near = near[ids[near] != query]
-                best, scores = _best(query, ids[near], (own[near] * queries_[k]).sum(axis=1), wanted)
-                found.append((np.full(len(best), query), best, scores))
+            ids, asked = left["id"].to_numpy(), right["id"].to_numpy()
+            own, queries = (t["vector"].combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1) for t in (left, right))
+            turned, turned_queries = index.value.rotated(own), index.value.rotated(queries, queries=True)
+            least = right["bound"].to_numpy()
+            for start in range(0, len(asked), QUERIES):
+                part = slice(start, start + QUERIES)
+                # A score in terms of distance: the added component makes all vectors equally long.
+                bounds = (turned_queries[part] ** 2).sum(axis=1) + index.value.length**2 - 2 * least[part]
+                open_ = np.isnan(bounds)
+                if open_.any():
+                    # One more than wanted, as the query's own row may be among them.
+                    bounds[open_] = own_bounds(turned_queries[part][open_], turned, wanted + 1)
+                query, row = surviving(turned_queries[part], turned, np.maximum(bounds, 0))
+                keep = ids[row] != asked[part][query]
+                query, row = query[keep], row[keep]
+                scores = (own[row] * queries[part][query]).sum(axis=1)
+                order = np.lexsort((ids[row], -scores, query))
+                query, row, scores = query[order], row[order], scores[order]
+                kept = np.arange(len(query)) - np.searchsorted(query, query) < wanted
+                found.append((asked[part][query[kept]], ids[row[kept]], scores[kept]))
         return pa.table([np.concatenate(c) for c in zip(*found, strict=True)], names=["query_id", "vec_id", "score"])
 
-    pairs = held.groupBy("list", "v", "q").cogroup(probing.groupBy("list", "v", "q")).applyInArrow(search, SCANNED)
-    # A query has at most ``wanted`` rows from each block it scanned.
-    best = pairs.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("far"), "vec_id"))).alias("best"))
-    best = best.select("query_id", F.posexplode(F.slice("best", 1, wanted)).alias("rank", "hit"))
-    return best.select("query_id", (F.col("rank") + 1).alias("rank"), F.col("hit.vec_id").alias("vec_id"), (-F.col("hit.far")).alias("score"))
+    return held.groupBy("list", "v", "q").cogroup(probing.groupBy("list", "v", "q")).applyInArrow(search, SCANNED)
+
+
+def _nearest(found: DataFrame, wanted: int) -> DataFrame:
+    """The ``wanted`` best rows of each query, ranked. Rows are cut within tasks first."""
+    order = [F.col("score").desc(), F.col("vec_id").asc()]
+    ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(*order)))
+    return ranked.where(F.col("rank") <= wanted).select("query_id", "rank", "vec_id", "score")

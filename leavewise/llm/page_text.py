@@ -32,6 +32,8 @@ from leavewise.operators.storage import written
 SAME_PAGES = 5
 #: and at least this share of all its different pages.
 SAME_SHARE = 0.6
+#: Articles are teasers if the rest of the page has this many times their text.
+TEASER = 2
 #: Elements nested deeper than this are aligned as part of the one above them.
 DEPTH = 60
 
@@ -45,6 +47,12 @@ LEFT_OUT_NAMES = set(
     footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related
     replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+#: Words that go with them in names of page furniture ("related-posts"). In an article, a name with any other
+#: word ("related-work", "share-price") is about the article.
+FURNITURE = set(
+    """area articles bar block box btn button buttons col column container content count footer group icon icons inline inner item items
+    left link links list main module outer overlay panel posts right row section slot stories thread top bottom unit wrap wrapper""".split()
+)
 LEFT_OUT_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
 ARTICLE = {"article", "main"}
 TOKEN = re.compile(
@@ -81,14 +89,14 @@ class Block:
 def element(tag: str, attributes: str, parent: Node) -> Node:
     """A new element under ``parent``, with what its names say about it."""
     names = {k.lower(): (a or b or c).lower() for k, a, b, c in ATTRIBUTE.findall(attributes)} if attributes else {}
-    words = set(re.split(r"[^a-z0-9]+", f"{names.get('class', '')} {names.get('id', '')}")) if names else set()
+    called = [set(re.findall(r"[a-z]+", name)) for name in f"{names.get('class', '')} {names.get('id', '')}".split()] if names else []
     own = tag in LEFT_OUT or names.get("role") in LEFT_OUT_ROLES
     if tag == "header" and not parent.in_article:
         own = True
     named = parent.named
     if tag in ARTICLE | {"body", "html"}:
         own = False
-    elif words & LEFT_OUT_NAMES:
+    elif any(words & LEFT_OUT_NAMES and (not parent.in_article or words <= LEFT_OUT_NAMES | FURNITURE) for words in called):
         named = (*named, object())
     label = f"{tag}.{names['class']}" if names.get("class") else tag
     if tag == "main":
@@ -153,24 +161,40 @@ def without_named(blocks: list[Block]) -> list[Block]:
     return blocks
 
 
-def skeleton(root: Node) -> str:
-    """The tree of labels as JSON. Repeated siblings count once, and nodes are numbered as they appear in it."""
-    counter = iter(range(1 << 30))
+def main_part(blocks: list[Block]) -> list[Block]:
+    """The text of the page's articles. Where far more text stands outside them, they are teasers, and that text is it."""
+    inside = [b for b in blocks if b.node.in_article]
+    size = sum(len(b.text) for b in inside)
+    if sum(len(b.text) for b in blocks) > (1 + TEASER) * size:
+        return [b for b in blocks if not b.node.in_article]
+    return inside
+
 
-    def fold(node: Node, number: int | None) -> list:
-        node.number = next(counter) if number is None else number
-        out: list = []
-        seen: dict[str, int] = {}
+def skeleton(root: Node) -> str:
+    """The tree of labels as JSON. Siblings with equal trees count once, and nodes are numbered as they appear in it."""
+    shapes: dict[int, int] = {}
+
+    def shape(node: Node) -> int:
+        below = dict.fromkeys(shape(child) for child in node.children)
+        shapes[id(node)] = found = hash((node.label, *below))
+        return found
+
+    known: dict[tuple[int, int], int] = {}
+
+    def fold(node: Node, parent: int, out: list) -> None:
+        key = parent, shapes[id(node)]
+        tree = [node.label, []]
+        if key not in known:
+            known[key] = len(known)
+            out.append(tree)
+        node.number = known[key]
         for child in node.children:
-            if not child.children and child.label in seen:
-                child.number = seen[child.label]
-                continue
-            out.append(fold(child, None))
-            if not child.children:
-                seen[child.label] = child.number
-        return [node.label, out]
+            fold(child, node.number, tree[1])
 
-    return json.dumps(fold(root, None), ensure_ascii=False, separators=(",", ":"))
+    shape(root)
+    whole: list = []
+    fold(root, -1, whole)
+    return json.dumps(whole[0], ensure_ascii=False, separators=(",", ":"))
 
 
 @lru_cache(maxsize=10_000)
@@ -181,20 +205,30 @@ def alignment(page: str, reference: str) -> dict[int, int]:
         own = next(counter)
         return own, tree[0], [numbered(child, counter) for child in tree[1]]
 
-    def match(a: tuple, b: tuple) -> tuple[int, list[tuple[int, int]]]:
+    def match(a: tuple, b: tuple) -> tuple[int, tuple]:
         if a[1] != b[1]:
-            return 0, []
-        # The best order-preserving assignment of children to children.
-        rows = [(0, [])] * (len(b[2]) + 1)
+            return 0, ()
+        # The best order-preserving assignment of children to children. Each state points back to those it is made of.
+        rows = [(0, ())] * (len(b[2]) + 1)
         for x in a[2]:
-            last, rows = rows, [(0, [])]
+            last, rows = rows, [(0, ())]
             for k, y in enumerate(b[2]):
-                size, pairs = match(x, y)
-                joined = (last[k][0] + size, [*last[k][1], *pairs]) if size else (0, [])
-                rows.append(max(joined, last[k + 1], rows[k], key=lambda r: r[0]))
-        return rows[-1][0] + 1, [(a[0], b[0]), *rows[-1][1]]
-
-    return dict(match(*(numbered(json.loads(t), iter(range(1 << 30))) for t in (page, reference)))[1])
+                best = max(last[k + 1], rows[k], key=lambda r: r[0])
+                if x[1] == y[1]:
+                    size, pairs = match(x, y)
+                    if last[k][0] + size > best[0]:
+                        best = last[k][0] + size, (last[k][1], pairs)
+                rows.append(best)
+        return rows[-1][0] + 1, ((a[0], b[0]), rows[-1][1])
+
+    found, open_ = {}, [match(*(numbered(json.loads(t), iter(range(1 << 30))) for t in (page, reference)))[1]]
+    while open_:
+        state = open_.pop()
+        if state and isinstance(state[0], int):
+            found[state[0]] = state[1]
+        else:
+            open_ += state
+    return found
 
 
 def place_hash(place: int, text: str) -> int:
@@ -261,7 +295,7 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page:
                     blocks = [b for b in blocks if place_hash(matched.get(b.node.number, len(matched) + 1), b.text) not in fixed]
                 blocks = without_named(blocks)
                 if any(b.node.in_article for b in blocks):
-                    blocks = [b for b in blocks if b.node.in_article]
+                    blocks = main_part(blocks)
                 texts.append(" ".join(b.text for b in blocks))
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("url"), pa.array(texts, pa.string())], ["key", "url", "text"])
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from leavewise.llm.language_id import LanguageModel, document_languages
 from leavewise.llm.neighbours import nearest_neighbours
-from leavewise.llm.page_text import extract_text
+from leavewise.llm.page_text import alignment, extract_text, parse, skeleton
 from leavewise.llm.pieces import PieceModel
 from leavewise.llm.quality import AdditiveModel, document_quality
 
@@ -94,6 +96,29 @@ def test_wrappers_named_after_what_they_hold_stay(spark):
     assert {r.page_id: r.text for r in found} == dict.fromkeys(range(4), "A long story of the day")
 
 
+def test_articles_keep_what_only_sounds_like_furniture(spark):
+    # Invented pages.
+    story = "It was a long day, and the story of it is longer than any teaser could be, with all that was said and done in it."
+    texts = [
+        f"<article><p>{story}</p><section id='related-work'>Others wrote too.</section><div class='related-posts'>More</div></article>",
+        f"<article><p>{story}</p><p class='share-price'>Others wrote too.</p><div class='share-buttons'>Share</div></article>",
+        f"<div><p>{story}</p><p>Others wrote too.</p></div><article>Read this next</article>",
+    ]
+    rows = [(k, f"http://made-up-{k}.example/", text) for k, text in enumerate(texts)]
+    found = extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == dict.fromkeys(range(3), f"{story} Others wrote too.")
+
+
+def test_long_tables_align_quickly():
+    # An invented page with a table of 5,000 rows of two kinds.
+    rows = "".join(f"<tr><td>{k}<td><p>x<div>y</div></tr>" if k % 3 else f"<tr><th>{k}</tr>" for k in range(5000))
+    root, blocks = parse(f"<div><table>{rows}</table></div><div><p>end</p></div>")
+    start = time.monotonic()
+    tree = skeleton(root)
+    assert len(alignment(tree, tree)) == tree.count("[") // 2 and all(a == b for a, b in alignment(tree, tree).items())
+    assert time.monotonic() - start < 1 and len(blocks) > 5000
+
+
 def test_a_notice_longer_than_the_paragraphs_is_template(spark):
     # Invented pages.
     page = "<body><div>Home</div><div><p>Story {0} is short.</div><div>Call us now, or write to us, or come and see us in our shop</div>"
