@@ -21,7 +21,10 @@ def text_column(batch: pa.RecordBatch, name: str) -> pa.Array:
 
 
 def chunks(batch: pa.RecordBatch, name: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose texts together hold about ``limit`` bytes."""
+    """Cut a batch into runs of rows whose texts together hold about ``limit`` bytes.
+
+    Python workers live on between stages, so memory that a batch no longer needs is handed back after it.
+    """
     ends = np.cumsum(pc.binary_length(text_column(batch, name)).to_numpy(zero_copy_only=False))
     start = 0
     while start < batch.num_rows:
@@ -29,6 +32,7 @@ def chunks(batch: pa.RecordBatch, name: str, limit: int = CHUNK_BYTES) -> Iterat
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

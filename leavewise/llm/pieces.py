@@ -11,7 +11,7 @@ back to the bytes of the original text that it stands for.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -58,8 +58,8 @@ class CharacterMap:
         return found[0], self.replacements[found[1] : self.replacements.index(b"\0", found[1])]
 
 
-#: Distinct words that a worker remembers, about 100 MB. It keeps them for later stages of the same job.
-REMEMBERED = 500_000
+#: Distinct words that a worker remembers, about 60 MB. It keeps them for later stages of the same job.
+REMEMBERED = 300_000
 
 
 class PieceModel:
@@ -127,6 +127,10 @@ class PieceModel:
             del origins[-3:]
         return b"".join(out).decode(), np.array([*origins, len(data)], np.int64)
 
+    def decode(self, ids: Iterable[list[int] | None]) -> list[str]:
+        """The text of each list of ids, by the library's decoder."""
+        return [self.full.decode(row) if row else "" for row in ids]
+
     def is_plain(self, text: str) -> bool:
         """Whether the text can be cut at its single spaces, without normalising."""
         return self.plain and text[:1] not in ("", " ") and "  " not in text and SPACE not in text
@@ -161,12 +165,13 @@ def piece_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
-def encode_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text", decoded: bool = False) -> DataFrame:
     """Encode whole texts as the SentencePiece library does, with each piece's original bytes.
 
     Returns one row per row of ``docs``: ``key``, ``ids`` and ``ends``. Piece ``i`` covers
     the UTF-8 bytes from ``ends[i - 1]`` (0 for the first) up to ``ends[i]``. A null or
-    empty text has no pieces. Other columns of ``docs`` are left out.
+    empty text has no pieces. Other columns of ``docs`` are left out. With ``decoded``, the column
+    ``text`` holds what the ids decode to; :func:`decode_pieces` does that for ids alone.
     """
     model = shipped_file(docs.sparkSession, model)
 
@@ -178,12 +183,15 @@ def encode_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str =
                 lengths = [len(ids) for ids, _ in found]
                 ids = np.concatenate([f[0] for f in found])
                 ends = np.concatenate([f[1] for f in found]).astype(np.int32)
-                columns = [part.column("key"), arrow.lists(ids, lengths), arrow.lists(ends, lengths)]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "ids", "ends"])
+                columns = {"key": part.column("key"), "ids": arrow.lists(ids, lengths), "ends": arrow.lists(ends, lengths)}
+                if decoded:
+                    columns["text"] = pa.array(pieces.decode(own.tolist() for own, _ in found), pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(encode, f"key {kind}, ids array<int>, ends array<int>").withColumnRenamed("key", key)
+    schema = f"key {kind}, ids array<int>, ends array<int>" + (", text string" if decoded else "")
+    return rows.mapInArrow(encode, schema).withColumnRenamed("key", key)
 
 
 def decode_pieces(encoded: DataFrame, model: str, ids: str = "ids") -> DataFrame:
@@ -194,11 +202,11 @@ def decode_pieces(encoded: DataFrame, model: str, ids: str = "ids") -> DataFrame
     model = shipped_file(encoded.sparkSession, model)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = piece_model(model()).full
+        pieces = piece_model(model())
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                texts = [pieces.decode(row) if row else "" for row in part.column(ids).to_pylist()]
+                texts = pieces.decode(part.column(ids).to_pylist())
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
 
     rows = encoded.drop("text")
@@ -212,14 +220,13 @@ def piece_digests(docs: DataFrame, model: str) -> DataFrame:
     is a 64-bit hash of all ends among the original bytes.
     """
     joined = F.array_join(F.col("ids").cast("array<string>"), ",")
-    encoded = encode_pieces(docs, model)
+    encoded = encode_pieces(docs, model, decoded=True)
     encoded = encoded.withColumn("n_source_bytes", F.coalesce(F.expr("get(ends, size(ends) - 1)"), F.lit(0)).cast("long"))
-    encoded = encoded.withColumn("ends_hash", F.xxhash64("ends")).drop("ends")
-    return decode_pieces(encoded, model).select(
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(joined.cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
         "n_source_bytes",
-        "ends_hash",
+        F.xxhash64("ends").alias("ends_hash"),
     )

@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leavewise.llm import arrow
@@ -170,7 +170,9 @@ def repeated_windows(docs: DataFrame, length: int, gram: int = GRAM) -> DataFram
     return repeated
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, gram: int = GRAM, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, gram: int = GRAM, key: str = "doc_id", text: str = "text", as_text: bool = False
+) -> DataFrame:
     """Cut every byte that lies in a ``length``-byte string occurring more than once in all texts.
 
     Texts are taken as UTF-8 bytes (null as empty) and never joined. Repeats are judged on
@@ -179,7 +181,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, gram: int = GRAM, key: st
 
     Returns one row per row of ``docs``: ``key`` (a long, not null), ``n_bytes``, ``starts``
     and ``ends`` of the removed runs, and ``kept``, the remaining bytes. Other columns are
-    left out. Rows with the same key and text are copies of each other.
+    left out. Rows with the same key and text are copies of each other. With ``as_text``, ``kept``
+    is a string, without characters that a cut has left in part.
     """
     if length <= gram:
         raise ValueError(f"length must be greater than {gram}")
@@ -201,25 +204,15 @@ def remove_repeats(docs: DataFrame, length: int = 400, gram: int = GRAM, key: st
                         new = np.append(True, low[1:] > reach[:-1])
                         starts, ends = low[new].astype(np.int64), reach[np.append(new[1:], True)]
                     kept = b"".join(data[a:b] for a, b in zip([0, *ends.tolist()], [*starts.tolist(), len(data)], strict=True))
-                    rows.append((doc.as_py(), len(data), starts, ends, kept))
-                types = [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary()]
+                    rows.append((doc.as_py(), len(data), starts, ends, kept.decode(errors="ignore") if as_text else kept))
+                types = [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.string() if as_text else pa.binary()]
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    schema = "doc bigint, n_bytes bigint, starts array<int>, ends array<int>, kept binary"
+    schema = f"doc bigint, n_bytes bigint, starts array<int>, ends array<int>, kept {'string' if as_text else 'binary'}"
     return docs.join(spans, "doc", "left").mapInArrow(remove, schema).withColumnRenamed("doc", key)
 
 
-def whole_characters(kept: str | Column) -> Column:
-    """The text of some UTF-8 bytes, without the characters that a cut has left in part."""
-
-    def decode(kept: pa.Array) -> pa.Array:
-        return pa.array([None if b is None else b.decode(errors="ignore") for b in kept.to_pylist()], pa.string())
-
-    decode.__annotations__ = {"kept": pa.Array, "return": pa.Array}
-    return F.arrow_udf(decode, "string")(kept)
-
-
 def repeat_digests(docs: DataFrame) -> DataFrame:
     """Per document: its bytes, how many were removed in how many runs, and a digest of the rest."""
     return remove_repeats(docs).select(
