@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from leavewise.llm.language_id import UNDETERMINED, fit_languages, predicted_language
 from leavewise.llm.mixing import document_copies
 from leavewise.llm.near_duplicates import near_duplicate_components
-from leavewise.llm.pieces import decode_pieces, encode_pieces
+from leavewise.llm.pieces import encode_pieces
 from leavewise.llm.queries import PIECE_MODEL, tokenizer_file
-from leavewise.llm.repeats import remove_repeats, whole_characters
+from leavewise.llm.repeats import remove_repeats
 from leavewise.operators.storage import written
 
 
@@ -38,8 +38,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut long strings that occur more than once; a document of which nothing is left goes."""
-    kept = remove_repeats(docs).where("length(trim(kept)) > 0 or n_bytes = 0")
-    kept = kept.select("doc_id", whole_characters("kept").alias("text"))
+    kept = remove_repeats(docs, as_text=True).where("length(trim(kept)) > 0 or n_bytes = 0")
+    kept = kept.select("doc_id", F.col("kept").alias("text"))
     rest = docs.drop("text").join(kept, "doc_id")
     return rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
@@ -52,8 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, the end of each piece among the text's bytes, and the text that the ids decode to."""
-    model = tokenizer_file(PIECE_MODEL)
-    return decode_pieces(encode_pieces(docs, model), model)
+    return encode_pieces(docs, tokenizer_file(PIECE_MODEL), decoded=True)
 
 
 STAGES = [
