@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +57,7 @@ class CharacterMap:
         return found[0], self.replacements[found[1] : self.replacements.index(b"\0", found[1])]
 
 
-#: Distinct words that a worker remembers, about 60 MB. It keeps them for later stages of the same job.
+#: Distinct words that a task remembers, about 60 MB.
 REMEMBERED = 300_000
 
 
@@ -159,12 +158,6 @@ class PieceModel:
             yield ids, origins[np.cumsum(widths)]
 
 
-@lru_cache(maxsize=2)
-def piece_model(path: str) -> PieceModel:
-    """The model at ``path``, loaded once per Python worker."""
-    return PieceModel(path)
-
-
 def encode_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text", decoded: bool = False) -> DataFrame:
     """Encode whole texts as the SentencePiece library does, with each piece's original bytes.
 
@@ -176,7 +169,7 @@ def encode_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str =
     model = shipped_file(docs.sparkSession, model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = piece_model(model())
+        pieces = PieceModel(model())
         for batch in batches:
             for part in arrow.chunks(batch, "text"):
                 found = list(pieces.encode(arrow.text_column(part, "text").to_pylist()))
@@ -202,7 +195,7 @@ def decode_pieces(encoded: DataFrame, model: str, ids: str = "ids") -> DataFrame
     model = shipped_file(encoded.sparkSession, model)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = piece_model(model())
+        pieces = PieceModel(model())
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
