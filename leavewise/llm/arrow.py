@@ -21,6 +21,16 @@ def text_column(batch: pa.RecordBatch, name: str) -> pa.Array:
     return pc.fill_null(batch.column(name).cast(pa.large_string()), "")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Send long texts to Python in batches of 8 MB instead of Spark's 64 MB, unless the session has its own limit.
+
+    Each task holds several copies of a batch outside the heap, so large ones cost an executor most of its spare memory.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) == "67108864b":
+        spark.conf.set(setting, "8m")
+
+
 def hand_back() -> None:
     """Return freed memory to the system, where the C library can do so."""
     pa.default_memory_pool().release_unused()

@@ -197,6 +197,7 @@ def predicted_language(spark: SparkSession, model: LanguageModel, text: str | Co
     A text that is null, empty or has no letter gets ``und`` and 0. Others get null and 0 if the model
     knows no language. Only texts go to Python and only results come back; other columns stay where they are.
     """
+    arrow.small_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     def predict(texts: pa.Array) -> pa.Array:

@@ -183,6 +183,7 @@ def near_duplicate_components(
     Returns one row per document: ``key`` (a long, not null, unique), ``n_shingles`` and
     ``component_id``, the smallest key reachable by links. Other columns are left out.
     """
+    arrow.small_batches(docs.sparkSession)
     spark = docs.sparkSession
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     profiles = written(_profiles(docs, words), "profiles")

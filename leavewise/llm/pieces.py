@@ -166,6 +166,7 @@ def encode_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str =
     empty text has no pieces. Other columns of ``docs`` are left out. With ``decoded``, the column
     ``text`` holds what the ids decode to; :func:`decode_pieces` does that for ids alone.
     """
+    arrow.small_batches(docs.sparkSession)
     model = shipped_file(docs.sparkSession, model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -184,6 +184,7 @@ def remove_repeats(
     left out. Rows with the same key and text are copies of each other. With ``as_text``, ``kept``
     is a string, without characters that a cut has left in part.
     """
+    arrow.small_batches(docs.sparkSession)
     if length <= gram:
         raise ValueError(f"length must be greater than {gram}")
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
