@@ -15,7 +15,9 @@ whole collection answers, asked here of a sparse set of suffixes by bucket refin
 
 A bucket's identifier is a hash of the bytes it stands for, so tasks agree on it without
 ranking anything in one place, and a bucket's size is a count that combines before the
-shuffle. No bucket is ever gathered in one task, however many members it has.
+shuffle. The counts of buckets are written down before ranges are joined with them, one row
+a bucket. Spark then sends a small table of counts to the ranges where they lie, and beside a
+large one it can split a bucket that has very many members.
 """
 
 from __future__ import annotations
@@ -148,12 +150,13 @@ def _counted(ranges: DataFrame) -> DataFrame:
     and for each string that an open range may share a part of, one range that has it.
     """
     cores = ranges.groupBy("core").agg(F.count(F.lit(1)).alias("n"), F.min("known").alias("all_known"))
-    ranges = written(ranges.join(cores.where("n > 1 and not all_known").select("core"), "core"), "ranges")
+    cores = written(cores.where("n > 1 and not all_known").select("core"), "shared-cores")
+    ranges = written(ranges.join(cores, "core"), "ranges")
     hulls = ranges.groupBy("hull").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "low")).alias("one"))
-    hulls = hulls.where("n > 1").select("hull", "one")
+    hulls = written(hulls.where("n > 1").select("hull", "one"), "shared-hulls")
     ranges = ranges.join(hulls, "hull", "left").withColumn("repeats", F.col("known") | F.col("one").isNotNull())
     ranges = written(ranges, "ranges")
-    still_open = ranges.where("not repeats").select("core", F.lit(True).alias("near_open")).distinct()
+    still_open = written(ranges.where("not repeats").select("core", F.lit(True).alias("near_open")).distinct(), "open-cores")
     one = F.col("one").isNull() | (F.col("one") == F.struct("doc", "low"))
     ranges = ranges.join(still_open, "core", "left")
     return ranges.withColumn("stays", F.col("near_open").isNotNull() & one)
