@@ -11,10 +11,10 @@ enough must share shingles among their first few.
 * The boundary between light and heavy is the one with the least estimated cost for the
   sizes that the input has.
 
-Candidates are compared on their whole texts. A list of thousands of copies never
-becomes all its pairs: each document is first compared with the neighbour that it shares
-most lists with, and afterwards only documents that are still in different components
-are compared with each other.
+Candidates are compared on their whole texts. Each task lists equal sets once, however many
+copies it reads. A list of thousands of near copies never becomes all its pairs: each
+document is first compared with the neighbour that it shares most lists with, and afterwards
+only documents that are still in different components are compared with each other.
 """
 
 from __future__ import annotations
@@ -79,6 +79,11 @@ def shingle_sets(texts: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
         yield own[np.append(True, own[1:] != own[:-1])] if b - a > 1 else own
 
 
+def identities(sets: list[np.ndarray]) -> np.ndarray:
+    """Two 64-bit sums for each set of shingle hashes, equal for equal sets."""
+    return np.array([[s.sum(), mixed(s ^ np.uint64(0x5555)).sum()] for s in sets], np.uint64).view(np.int64)
+
+
 def _profiles(docs: DataFrame, words: int) -> DataFrame:
     """Each document's set size and set identity, and each task's counts of shingles, in one pass."""
 
@@ -92,7 +97,7 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
             for part in arrow.chunks(batch, "text"):
                 sets = list(shingle_sets(arrow.text_column(part, "text"), words))
                 counts += np.bincount(buckets.buckets(np.concatenate(sets)), minlength=buckets.SIZE)
-                sums = np.array([[s.sum(), mixed(s ^ np.uint64(0x5555)).sum()] for s in sets], np.uint64).view(np.int64)
+                sums = identities(sets)
                 columns = [part.column("doc"), pa.array([len(s) for s in sets], pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1])]
                 columns += [pa.nulls(len(sets), f.type) for f in list(schema)[4:]]
                 yield pa.RecordBatch.from_arrays(columns, schema=schema)
@@ -120,13 +125,17 @@ def _boundary(sizes: DataFrame, percent: int) -> int:
 
 
 def _listed(docs: DataFrame, signature: Broadcast, words: int) -> DataFrame:
-    """One row for each key of each document."""
+    """One row for each key of each document. Of the documents that a task reads with equal sets, one is listed."""
 
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[tuple[int, int]] = set()
         for batch in batches:
             for part in arrow.chunks(batch, "text"):
                 sets = list(shingle_sets(arrow.text_column(part, "text"), words))
-                keys = [signature.value.keys(s) if len(s) else s for s in sets]
+                keys = []
+                for own, identity in zip(sets, map(tuple, identities(sets).tolist()), strict=True):
+                    keys.append(signature.value.keys(own) if len(own) and identity not in seen else own[:0])
+                    seen.add(identity)
                 each = [len(k) for k in keys]
                 docs_, sizes = np.repeat(part.column("doc").to_numpy(), each), np.repeat([len(s) for s in sets], each)
                 columns = [pa.array(np.concatenate(keys).view(np.int64)), pa.array(sizes.astype(np.int32)), pa.array(docs_)]
@@ -193,10 +202,9 @@ def near_duplicate_components(
     signature = spark.sparkContext.broadcast(Signature(ranks, _boundary(sets, percent), percent))
 
     # Equal sets are one group from the start, and its smallest document stands for it.
-    groups = sets.where("size > 0").groupBy("size", "set_a", "set_b").agg(F.min("doc").alias("first"))
-    first = sets.join(groups, ["size", "set_a", "set_b"]).select("doc", "first")
-    first = written(first, "first-copies")
-    copies = first.where("doc != first")
+    groups = sets.where("size > 0").groupBy("size", "set_a", "set_b").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("n"))
+    groups = written(groups.where("n > 1").drop("n"), "equal-sets")
+    copies = written(sets.join(groups, ["size", "set_a", "set_b"]).where("doc != first").select("doc", "first"), "copies")
 
     listed = Window.partitionBy("key").orderBy("size", "doc")
     shared = _listed(docs, signature, words).select(
@@ -219,10 +227,11 @@ def near_duplicate_components(
     labels = connected_components(links.union(copies.select("first", "doc")))
 
     # Whatever shares a list but not yet a component is compared pair by pair.
-    placed = shared.join(labels.withColumnRenamed("node", "doc"), "doc", "left")
+    placed = shared.select("key", "size", "doc").join(copies, "doc", "left").withColumn("doc", F.coalesce("first", "doc"))
+    placed = placed.join(labels.withColumnRenamed("node", "doc"), "doc", "left")
     placed = placed.select("key", "size", "doc", F.coalesce("component", "doc").alias("component"))
     mixed_lists = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    placed = placed.join(mixed_lists.select("key"), "key").join(copies.select("doc"), "doc", "left_anti")
+    placed = placed.join(written(mixed_lists.select("key"), "mixed-lists"), "key").distinct()
     left, right = (placed.toDF("key", f"size_{s}", s, f"component_{s}") for s in "ab")
     apart = left.join(right, "key").where("component_a != component_b and (size_a, a) < (size_b, b)")
     apart = apart.where(f"100 * size_a >= {percent} * size_b").select("a", "b").distinct()
