@@ -156,10 +156,10 @@ def _linked(docs: DataFrame, pairs: DataFrame, percent: int, words: int) -> Data
             ["slice", "part", "counts"],
         )
 
-    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = mixed(batch.column("doc").to_numpy().view(np.uint64))
-            yield batch.filter(pa.array(named.value[buckets.buckets(hashes)]))
+    def wanted(keys: pa.Array) -> pa.Array:
+        return pa.array(named.value[buckets.buckets(mixed(keys.to_numpy().view(np.uint64)))])
+
+    wanted.__annotations__ = {"keys": pa.Array, "return": pa.Array}
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,7 +175,8 @@ def _linked(docs: DataFrame, pairs: DataFrame, percent: int, words: int) -> Data
     named = docs.sparkSession.sparkContext.broadcast(
         buckets.total_counts(pairs.select(F.explode(F.array("a", "b")).alias("doc")).mapInArrow(place, buckets.SCHEMA)) > 0
     )
-    texts = docs.mapInArrow(wanted, docs.schema)
+    # They are written down, so that no task needs a Python worker for the filter beside the one that compares.
+    texts = written(docs.where(F.arrow_udf(wanted, "boolean")("doc")), "candidate-texts")
     found = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return found.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
 
