@@ -16,6 +16,7 @@ from leavewise.plans import (
     cohorts,
     common_date,
     departments,
+    drivers,
     exits,
     findings,
     movement,
@@ -27,6 +28,7 @@ from leavewise.plans import (
     snapshot,
     study,
     tenure,
+    trial,
 )
 from leavewise.operators import keep_result
 from leavewise.operators.storage import written
@@ -369,6 +371,16 @@ def band_membership_agreement(spark: SparkSession, path: str) -> DataFrame:
     return agreement.band_membership_agreement(snap, t.employees)
 
 
+def departure_drivers(spark: SparkSession, path: str) -> DataFrame:
+    t, snap = _snap(spark, path)
+    return drivers.departure_drivers(snap, t.employees)
+
+
+def pay_trial_groups(spark: SparkSession, path: str) -> DataFrame:
+    t, snap = _snap(spark, path)
+    return trial.pay_trial_groups(snap, t.employees)
+
+
 def exit_date_reconciliation(spark: SparkSession, path: str) -> DataFrame:
     t = load_hr_tables(spark, path)
     left = snapshot.leavers(t.dept_emp, t.salaries, t.departments)

@@ -576,6 +576,28 @@ SELECT report, row_number() OVER (PARTITION BY report ORDER BY place, hire_year
 FROM cells""")
 
 
+PAY_TRIAL_GROUPS_SQL = _with("""
+, single AS (
+    SELECT emp_no FROM (SELECT DISTINCT * FROM snapshot) GROUP BY emp_no HAVING count(*) = 1
+),
+candidates AS (
+    SELECT DISTINCT b.emp_no, b.dept_name, CAST(year(e.hire_date) AS INTEGER) AS hire_year, b.salary
+    FROM dept_banded b JOIN single USING (emp_no) JOIN employees e USING (emp_no)
+    WHERE b.salary_bucket = 1 AND b.departed_employees = 0 AND b.salary IS NOT NULL
+      AND e.hire_date IS NOT NULL AND emp_no <> 500
+),
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY dept_name, hire_year ORDER BY salary, emp_no) AS place,
+           count(*) OVER (PARTITION BY dept_name, hire_year) AS people
+    FROM candidates
+),
+pairs AS (SELECT *, (place + 1) // 2 AS pair_no FROM placed WHERE place < people OR people % 2 = 0)
+SELECT emp_no, dept_name, hire_year, pair_no, salary,
+       CASE WHEN (place % 2 = 1) = (md5(concat_ws('|', dept_name, hire_year, pair_no)) < '8') THEN 'raise' ELSE 'control' END
+           AS trial_group
+FROM pairs""")
+
+
 def _delivered(table: str, changes: str, columns: str) -> str:
     """History rows not delivered again, plus those of the last delivery per person and start."""
     return f"""{table} AS (
@@ -734,5 +756,6 @@ REPORT_SQL: dict[str, str] = {
     "retention_by_starting_pay": RETENTION_BY_STARTING_PAY_SQL,
     "pay_effect_at_equal_tenure": PAY_EFFECT_AT_EQUAL_TENURE_SQL,
     "attrition_report_book": ATTRITION_REPORT_BOOK_SQL,
+    "pay_trial_groups": PAY_TRIAL_GROUPS_SQL,
     "snapshot_incremental_refresh": SNAPSHOT_INCREMENTAL_REFRESH_SQL,
 }
