@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from leavewise.llm.language_id import hash_bound
 from leavewise.llm.line_rules import apply_line_rules
 from leavewise.llm.mixing import mixed_documents, permuted, source_targets
+from leavewise.llm import near_duplicates
 from leavewise.llm.near_duplicates import near_duplicate_components
 from leavewise.llm.repeats import remove_repeats
 
@@ -50,19 +51,47 @@ def docs(spark, texts):
     return frame.selectExpr("*", *CLASHES)
 
 
-def test_near_duplicates_equal_all_pairs(docs, texts):
+def brute_force_groups(texts) -> dict[int, tuple[int, int]]:
     sets = {}
     for key, text, _ in texts:
         words = re.findall(WORD, re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets[key] = {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
+    links = [(a, b) for a, b in combinations(sets, 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
     low = {key: key for key in sets}
     for _ in sets:
-        for a, b in combinations(sets, 2):
-            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                low[a] = low[b] = min(low[a], low[b])
+        for a, b in links:
+            low[a] = low[b] = min(low[a], low[b])
+    return {key: (len(sets[key]), low[key]) for key in sets}
+
+
+def test_near_duplicates_equal_all_pairs(docs, texts):
+    expected = brute_force_groups(texts)
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_components(docs).collect()}
-    assert found == {key: (len(sets[key]), low[key]) for key in sets}
-    assert len(set(low.values())) < len(low)
+    assert found == expected
+    assert len({low for _, low in expected.values()}) < len(expected)
+
+
+def test_copies_of_one_form_are_not_compared_pair_by_pair(spark, monkeypatch):
+    """Invented forms: half of them stay near the original text, half have too many words of their own for a link."""
+    random = np.random.default_rng(8)
+    rows = []
+    for key in range(240):
+        words = [f"form{k}" for k in range(120)]
+        changes = int(random.integers(0, 3)) if key % 2 else int(random.integers(5, 9))
+        for place in random.choice(120, changes, replace=False):
+            words[place] = f"own{key}x{place}" if random.random() < 0.8 else f"shared{place}"
+        rows.append((key, " ".join(words), "s"))
+    compared = []
+    linked = near_duplicates._linked
+
+    def counting(docs, pairs, *args):
+        compared.append(pairs.count())
+        return linked(docs, pairs, *args)
+
+    monkeypatch.setattr(near_duplicates, "_linked", counting)
+    found = near_duplicate_components(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == brute_force_groups(rows)
+    assert sum(compared) < 5 * len(rows)
 
 
 @pytest.mark.parametrize(("length", "gram"), [(12, 4), (60, 20)])
