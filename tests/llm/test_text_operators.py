@@ -71,6 +71,19 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert len({low for _, low in expected.values()}) < len(expected)
 
 
+def test_sketches_never_overstate_a_difference():
+    random = np.random.default_rng(4)
+    for size in (0, 1, 70, 700, 5000):
+        one = random.integers(0, 1 << 63, size).astype(np.uint64)
+        near = np.append(one[size // 4 :], random.integers(0, 1 << 63, size // 8).astype(np.uint64))
+        far = random.integers(0, 1 << 63, size).astype(np.uint64)
+        for other in (one, near, far):
+            found = near_duplicates.least_difference(near_duplicates.sketch(one), near_duplicates.sketch(other))
+            assert found <= len(np.setxor1d(one, other))
+        if size >= 70:
+            assert 175 * found > 25 * 2 * size
+
+
 def test_copies_of_one_form_are_not_compared_pair_by_pair(spark, monkeypatch):
     """Invented forms: half of them stay near the original text, half have too many words of their own for a link."""
     random = np.random.default_rng(8)
