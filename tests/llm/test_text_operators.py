@@ -154,6 +154,19 @@ def test_short_documents_with_a_notice_of_many_lines_are_distinct(spark):
     assert all(found[100 + k].n_notice_words == 0 for k in range(30))
 
 
+def test_notice_lines_are_taken_out_of_the_text(spark):
+    notice = "All rights  reserved by the made up company"
+    own = ["\n".join(" ".join(f"d{k}w{j}p{part}" for j in range(12)) for part in "ab") for k in range(25)]
+    rows = [(k, f"{notice}\n\n{text}\r\n{notice.upper()} \n", "host") for k, text in enumerate(own)]
+    # Elsewhere the same line is no notice. Ids may repeat or be missing.
+    rows += [(0, f"{notice}\n{own[0]}", "other"), (1, rows[1][1], "host"), (None, rows[2][1], "host"), (30, None, "host")]
+    found = apply_line_rules(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    left = [(k, f"\n{text}\r\n", 16) for k, text in enumerate(own)]
+    left += [(0, f"{notice}\n{own[0]}", 0), (1, left[1][1], 16), (None, left[2][1], 16), (30, "", 0)]
+    assert Counter((r.doc_id, r.left, r.n_notice_words) for r in found) == Counter(left)
+    assert all(r.kept == (r.doc_id != 30) for r in found)
+
+
 def test_a_notice_counts_alike_in_a_large_host(spark):
     notice = "all rights reserved by the made up company of this test"
     rows = spark.range(40_000).selectExpr("id as doc_id", f"if(id < 30, concat('{notice}', '\\nown ', id), concat('d', id)) as text", "'host' as source")
