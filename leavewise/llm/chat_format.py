@@ -2,10 +2,10 @@ r"""Format conversations for training, one example for each reply.
 
 Every assistant turn becomes an example of its own: all turns before it are its context,
 and only its text counts towards the loss. The examples of one conversation all begin
-alike, so their texts together grow with the square of its length. They are therefore
-stored by their common prefix: each turn's formatted text once, in order, and with each
-reply the span of its example's text that is trained. :func:`example_texts` writes
-examples out in full.
+alike, so :func:`reply_examples` lays them out by their common prefix: each turn's formatted
+text once, in order, and with each reply the span of its example's text that is trained.
+:func:`example_texts` makes the examples themselves, each with its whole context, and
+:func:`conversation_digests` reads the conversations back from these.
 
 A turn reads ``<turn role>``, a new line, its text and ``</turn>``. Where a text itself
 holds such a mark, a backslash goes in after ``<``; where backslashes stand there already,
@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leavewise.llm import arrow
 from leavewise.llm.ordering import run_digests, running
 
 END = "</turn>\n"
@@ -38,7 +39,7 @@ def unescaped(text: Column) -> Column:
 
 
 def reply_examples(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
-    """Format ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) and expand each reply into an example.
+    """Format ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) and lay out an example for each reply.
 
     Returns a row for each turn: ``conv_id``, ``position`` from 0, formatted ``text``, and
     ``n_chars_before``, the length of the formatted turns before it. Where the turn is a reply,
@@ -68,25 +69,46 @@ def reply_examples(turns: DataFrame, trained_role: str = "assistant") -> DataFra
     )
 
 
-def example_texts(examples: DataFrame) -> DataFrame:
+def example_texts(examples: DataFrame, untrained: bool = False) -> DataFrame:
     """Each example in full: ``conv_id``, ``example``, ``text``, ``loss_start`` and ``loss_end``.
 
-    A task holds the text of one conversation. The output grows with the square of a
-    conversation's number of replies, so choose conversations first where some are very long.
+    ``new_start`` is where the text goes on from that of the conversation's example before. With
+    ``untrained``, a conversation that doesn't end in a reply also comes as a whole, with ``example``
+    and its loss null. A task holds the text of one conversation. The output grows with the square
+    of a conversation's number of replies.
     """
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text = ""
+        rows, size = [], 0
+        conv_id, text, chars, used = None, [], 0, 0
         for batch in batches:
             for row in batch.to_pylist():
-                text = row["text"] if row["position"] == 0 else text + row["text"]
+                if row["position"] == 0:
+                    if untrained and chars > used:
+                        rows.append((conv_id, None, "".join(text), None, None, used))
+                    conv_id, text, chars, used = row["conv_id"], [], 0, 0
+                text.append(row["text"])
+                chars += len(row["text"])
                 if row["example"] is not None:
-                    yield pa.RecordBatch.from_pylist([{name: row[name] for name in schema.names} | {"text": text}], schema)
+                    text = ["".join(text)]
+                    rows.append((conv_id, row["example"], text[0], row["loss_start"], row["loss_end"], used))
+                    size, used = size + chars, chars
+                if size > arrow.CHUNK_BYTES or len(rows) >= 1000:
+                    yield packed(rows)
+                    rows, size = [], 0
+        if untrained and chars > used:
+            rows.append((conv_id, None, "".join(text), None, None, used))
+        if rows:
+            yield packed(rows)
+
+    def packed(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), schema.types)], schema=schema)
 
     whole = pa.int64()
-    schema = pa.schema([("conv_id", whole), ("example", whole), ("text", pa.string()), ("loss_start", whole), ("loss_end", whole)])
+    names = ["conv_id", "example", "text", "loss_start", "loss_end", "new_start"]
+    schema = pa.schema([(name, pa.string() if name == "text" else whole) for name in names])
     ordered = examples.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-    return ordered.mapInArrow(expand, "conv_id bigint, example bigint, text string, loss_start bigint, loss_end bigint")
+    return ordered.mapInArrow(expand, ", ".join(f"{name} {'string' if name == 'text' else 'bigint'}" for name in names))
 
 
 def read_turns(examples: DataFrame) -> DataFrame:
@@ -108,24 +130,35 @@ def read_turns(examples: DataFrame) -> DataFrame:
 
 
 def conversation_digests(examples: DataFrame) -> DataFrame:
-    """What each conversation holds when it is read back, to compare with the source or with another copy.
+    """What each conversation holds when it is read back from its examples, to compare with the source or with another copy.
 
     ``n_turns``; ``turns_sha256`` over role, new line, text, new line of each turn; ``loss_chars`` and
-    ``loss_sha256`` of all trained text; ``formatted_chars`` as stored; ``n_examples``; and
+    ``loss_sha256`` of all trained text; ``formatted_chars`` with each turn once; ``n_examples``; and
     ``example_chars``, the length of all its examples in full.
     """
-    trained = F.coalesce("trained", F.lit(""))
+
+    def said(turn: Column) -> Column:
+        role = F.url_decode(F.regexp_extract(turn, r"^<turn (\S*)>\n", 1))
+        return F.concat(role, F.lit("\n"), unescaped(F.regexp_replace(turn, r"^<turn \S*>\n", "")), F.lit("\n"))
+
+    trained = F.substring("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start"))
+    n_chars = F.length("text").cast("long")
     reply = F.col("example").isNotNull()
-    rows = read_turns(examples).select(
+    rows = example_texts(examples, untrained=True).select(
         "conv_id",
-        "position",
-        F.concat("role", F.lit("\n"), "text", F.lit("\n")).alias("turns_sha256"),
-        trained.alias("loss_sha256"),
-        F.lit(1).cast("long").alias("n_turns"),
-        F.length(trained).cast("long").alias("loss_chars"),
-        "formatted_chars",
+        "new_start",
+        # Texts hold no end mark of their own, so only turns end in one.
+        F.split(F.substring("text", F.col("new_start") + 1, n_chars - F.col("new_start")), END).alias("turns"),
+        F.coalesce(unescaped(trained), F.lit("")).alias("loss_sha256"),
+        (n_chars - F.col("new_start")).alias("formatted_chars"),
         reply.cast("long").alias("n_examples"),
-        F.when(reply, F.col("n_chars_before") + F.col("formatted_chars")).otherwise(0).alias("example_chars"),
+        F.when(reply, n_chars).otherwise(0).alias("example_chars"),
     )
+    turns = F.slice("turns", 1, F.size("turns") - 1)
+    rows = rows.withColumns({
+        "turns_sha256": F.array_join(F.transform(turns, said), ""),
+        "n_turns": F.size(turns).cast("long"),
+        "loss_chars": F.length("loss_sha256").cast("long"),
+    })
     sums = ["n_turns", "loss_chars", "formatted_chars", "n_examples", "example_chars"]
-    return run_digests(rows, ["conv_id"], ["position"], ["turns_sha256", "loss_sha256"], sums)
+    return run_digests(rows, ["conv_id"], ["new_start"], ["turns_sha256", "loss_sha256"], sums)

@@ -8,6 +8,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
+from leavewise.llm import chat_format
 from leavewise.llm.chat_format import conversation_digests, example_texts, read_turns, reply_examples
 from leavewise.llm.manifest import folded, leaf_digest, manifest, proof_digest
 from leavewise.llm.ordering import running
@@ -79,6 +80,26 @@ def test_conversations_read_back_as_they_were(spark):
     assert conversation_digests(reply_examples(spark.createDataFrame([], TURNS))).count() == 0
 
 
+def test_digests_are_read_from_whole_examples(spark, monkeypatch):
+    made = []
+
+    def noted(examples, **options):
+        made.append(example_texts(examples, **options))
+        return made[-1]
+
+    monkeypatch.setattr(chat_format, "example_texts", noted)
+    got = {r.conv_id: r for r in conversation_digests(reply_examples(spark.createDataFrame(CHATS, TURNS))).collect()}
+    whole = defaultdict(list)
+    for row in made[0].collect():
+        whole[row.conv_id].append(row)
+    assert set(got) == set(whole)
+    for conv_id, rows in whole.items():
+        replies = [row for row in rows if row.example is not None]
+        assert got[conv_id].n_examples == len(replies) == sum(role == "assistant" for role, _ in in_order(CHATS)[conv_id])
+        assert got[conv_id].example_chars == sum(len(row.text) for row in replies)
+        assert got[conv_id].formatted_chars == max(len(row.text) for row in rows)
+
+
 def test_places_go_on_across_ranges(spark):
     rows = spark.range(20_000).select(F.when(F.col("id") % 10 > 0, "big").alias("name"), (-F.col("id")).alias("id"), (F.col("id") % 7).alias("n"))
     got = running(rows.repartition(5), "name", ["id"], ["n"]).collect()
