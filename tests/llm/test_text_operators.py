@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from leavewise.llm.language_id import hash_bound
 from leavewise.llm.line_rules import apply_line_rules
 from leavewise.llm.mixing import mixed_documents, permuted, source_targets
-from leavewise.llm import near_duplicates
+from leavewise.llm import near_duplicates, repeats
 from leavewise.llm.near_duplicates import near_duplicate_components
 from leavewise.llm.repeats import remove_repeats
 
@@ -174,6 +176,22 @@ def test_a_notice_counts_alike_in_a_large_host(spark):
     assert sorted(r.doc_id for r in found) == list(range(30))
 
 
+def test_finding_repeats_needs_little_memory_beside_a_batch():
+    class InPlace:
+        """Hands out what a task would run."""
+
+        def mapInArrow(self, function, schema):
+            return function
+
+    texts = [f"{k} " * 5_000 for k in range(10_000, 10_200)]
+    batch = pa.RecordBatch.from_pydict({"doc": list(range(200)), "text": texts})
+    tracemalloc.start()
+    found = sum(part.num_rows for part in repeats._first_ranges(InPlace(), 400, 50)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found >= 200 and peak < 64e6, (found, peak)
+
+
 def test_mix_meets_targets_and_repeats_itself(docs, texts):
     first = {r.doc_id: r for r in mixed_documents(docs).collect()}
     assert first == {r.doc_id: r for r in mixed_documents(docs.repartition(5)).collect()}
