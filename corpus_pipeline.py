@@ -37,8 +37,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut long strings that occur more than once; a document of which nothing is left goes."""
-    kept = remove_repeats(docs, as_text=True).where("length(trim(kept)) > 0 or n_bytes = 0")
+    """Cut passages of 50 words or 400 bytes that occur more than once; a document of which nothing is left goes."""
+    kept = remove_repeats(docs, as_text=True, words=50).where("length(trim(kept)) > 0 or n_bytes = 0")
     kept = kept.select("doc_id", F.col("kept").alias("text"))
     rest = docs.drop("text").join(kept, "doc_id")
     return rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)

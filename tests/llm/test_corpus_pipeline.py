@@ -56,6 +56,16 @@ def test_a_cut_leaves_whole_characters_only(spark):
     assert texts == {1: "début é fin", 2: "un ã deux", 3: "é�"}
 
 
+def test_passages_of_fifty_words_are_cut_and_shorter_ones_stay(spark):
+    # Made-up words, so that nothing else is shared between the documents.
+    long, short = (" ".join(f"{name}{k}" for k in range(10, 10 + size)) for name, size in (("wor", 55), ("phrase", 30)))
+    assert 200 < len(short) < 400 and 200 < len(long) < 400
+    rows = [(1, f"One {long} begins."), (2, f"Two\n{long}\nends."), (3, f"Three {short} begins."), (4, f"Four\n{short}\nends.")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "0L as n_chars")
+    texts = {row.doc_id: row.text for row in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert texts == {1: "One  begins.", 2: "Two\n\nends.", 3: rows[2][1], 4: rows[3][1]}
+
+
 def test_the_whole_pipeline_keeps_what_it_should(spark, sf0001):
     ids = corpus_pipeline.run(spark, sf0001).select("doc_id").distinct()
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
