@@ -220,6 +220,22 @@ def sha(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_words_are_encoded_once_whatever_ends_them():
+    import os
+
+    from tokenizers import Tokenizer
+
+    from leavewise.llm.token_blocks import Vocabulary
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # Made-up lines with odd punctuation and white space.
+    texts = ["a word, a word. a word\n", "word?! word... 'word' it's. é, 7; \n", "a \0word\0, \n\nword .", "\n", "", "x<|endoftext|>, y"]
+    words = Vocabulary(path)
+    found = [ids.tolist() for ids in words.ids(pa.array(texts, pa.large_string()))]
+    assert found == [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert "word" in words.units.known and not {"word,", "word."} & set(words.units.known)
+
+
 def test_pieces_and_token_blocks_equal_the_libraries(docs, texts):
     import os
 
