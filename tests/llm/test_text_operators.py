@@ -124,6 +124,12 @@ def test_removed_bytes_equal_counted_windows(docs, texts, length, gram):
         assert row.n_bytes == len(own)
 
 
+def test_texts_that_are_only_long_enough_together_stay_whole(spark):
+    rows = [(key, "the same short text " * 5) for key in range(9)]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)).collect()
+    assert sorted((r.doc_id, bytes(r.kept).decode()) for r in found) == rows
+
+
 def test_line_rules_count_as_plain_python(docs, texts):
     found = {r.doc_id: r for r in apply_line_rules(docs).collect()}
     for key, text, _ in texts:
