attrition_report_book: build the snapshot and hire-year counts once

Symptom: Each of the book's four reports built its own snapshot from the histories, and the two hire-year reports each cut the same pay quartiles.
Evidence: Over 0.10 GB of tables a run read 116.9 million rows and shuffled 241 MB, with 67 exchanges in its plans; salaries and dept_emp were scanned eight times each.
Fix: Write the snapshot, the snapshot with hire dates and the small table of hire-year counts once, and derive all four reports from them.
Effect: at 1 GB of input CPU 1095 -> 648 s, shuffle 2.33 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 6.80 -> 2.54 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 646 -> 554 MB; at 6 GB of input CPU 3539 -> 1903 s, shuffle 13.00 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 40.85 -> 15.29 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 956 -> 906 MB; with hot keys, at 1 GB of input CPU 1052 -> 670 s, shuffle 2.28 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 6.98 -> 2.53 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 814 -> 554 MB.

@@ -396,12 +396,19 @@ def attrition_study(spark: SparkSession, path: str) -> DataFrame:
 
 
 def attrition_report_book(spark: SparkSession, path: str) -> DataFrame:
-    """Keep each sorted report as ``sorted_<report>``, then number their lines in one table."""
+    """Keep each sorted report as ``sorted_<report>``, then number their lines in one table.
+
+    The snapshot and the counts per hire year are built once for all reports that use them.
+    """
+    t, snap = _snap(spark, path)
+    snap = written(snap, "snapshot")
+    hired = written(snapshot.with_hire_date(snap, t.employees), "snapshot-hired")
+    by_cohort = written(cohorts.people_per_cell(cohorts.cohort_counted(hired)), "cohort-counts")
     reports = {
-        "rate_by_department_band": rate_by_department_band(spark, path),
-        "leaver_tenure_by_band": leaver_tenure_by_band(spark, path),
-        "rate_by_cohort_band": rate_by_cohort_band(spark, path),
-        "rate_by_cohort_department_band": rate_by_cohort_department_band(spark, path),
+        "rate_by_department_band": departments.rate_by_department_band(departments.department_band_counts(snap)),
+        "leaver_tenure_by_band": tenure.leaver_tenure_by_band(hired),
+        "rate_by_cohort_band": cohorts.rate_by_cohort_band(by_cohort),
+        "rate_by_cohort_department_band": cohorts.rate_by_cohort_department_band(cohorts.cohort_department_band_cells(by_cohort)),
     }
     return report_book.report_book({name: report_book.publish(df, name) for name, df in reports.items()})
 

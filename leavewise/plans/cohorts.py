@@ -29,6 +29,11 @@ def cohort_counted(snapshot_hired: DataFrame) -> DataFrame:
     return salary_band_counts(with_hire_year(snapshot_hired), ["hire_year"], ["dept_name", "departed_employees"])
 
 
+def people_per_cell(counted: DataFrame) -> DataFrame:
+    """:func:`cohort_counted` without salaries: a small table from which every cohort rate can be added up."""
+    return counted.groupBy("hire_year", "dept_name", "salary_bucket", "departed_employees").agg(F.sum("people").alias("people"))
+
+
 def cohort_banded(snapshot_hired: DataFrame) -> DataFrame:
     """All snapshot columns plus ``hire_year`` and the hire-year quartile."""
     return salary_bands(with_hire_year(snapshot_hired), ["hire_year"])
