pay_trial_groups: take the low-paid and their odd rows from one snapshot

Symptom: The snapshot was built twice, once to cut pay quartiles and once to find people with differing rows, and sorting the candidates repeated the last joins for its sample.
Evidence: Over 0.10 GB of tables a run read 55.9 million rows with 28 exchanges in its plans; the slowest stage ran twice over 5.1 million shuffled rows.
Fix: One aggregation over the banded rows now answers both questions. Candidates are written before they are sorted into slices, and the numbering also gives the size of each group, so that pairs need no further shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 759 -> 563 s, shuffle 1.12 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 1.80 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 684 -> 554 MB; at 6 GB of input CPU 2440 -> 1542 s, shuffle 6.47 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 19.89 -> 10.84 GB, longest task 10 -> 20 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 772 -> 539 s, shuffle 1.08 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 1.83 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 851 -> 554 MB.

@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 from leavewise.operators.storage import written
 
 
-def numbered(df: DataFrame, within: Sequence[str], order: Sequence[str], out: str) -> DataFrame:
-    """Add ``out``, the place (from 1) of each row within ``within`` by ``order``.
+def numbered(df: DataFrame, within: Sequence[str], order: Sequence[str], out: str, size: str = "group_rows") -> DataFrame:
+    """Add ``out``, the place (from 1) of each row within ``within`` by ``order``, and ``size``, the rows of its group.
 
     Rows are sorted into slices of ordinary partition size. Each slice numbers its own rows and adds
     the sizes of the group's earlier slices, so a group never has to fit in one task.
     ``order`` must tell the rows of a group apart.
     """
     group = F.struct(*within).alias("_group")
+    df = written(df, "unordered")  # sorting into slices reads all rows twice, first for a sample
     rows = written(df.repartitionByRange(*within, *order).select("*", group, F.spark_partition_id().alias("_slice")), "ordered")
     sizes = rows.groupBy("_group", "_slice").agg(F.count(F.lit(1)).alias("_rows"))
     earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("_group", "_slice", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    start = F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start")
+    starts = sizes.select("_group", "_slice", start, F.sum("_rows").over(Window.partitionBy("_group")).alias(size))
     own = F.row_number().over(Window.partitionBy("_group", "_slice").orderBy(*order))
     return rows.join(starts, ["_group", "_slice"]).withColumn(out, F.col("_start") + own).drop("_group", "_slice", "_start")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leavewise.operators.numbering import numbered
@@ -26,17 +26,18 @@ def pay_trial_groups(snapshot: DataFrame, employees: DataFrame, placeholders: Se
     whose snapshot rows differ. ``trial_group`` is ``raise`` for one of a pair and ``control`` for the
     other, drawn by a digest of the pair's name: the same tables always give the same draw.
     """
+    # Alike rows of one person may lie in two bands, so the lowest counts. Nobody with differing rows has "low <=> high".
     row = F.struct(*[c for c in SNAPSHOT_COLUMNS if c != "emp_no"])
-    single = snapshot.groupBy("emp_no").agg(F.min(row).alias("low"), F.max(row).alias("high")).where("low <=> high").select("emp_no")
-    low_paid = department_bands(snapshot).where("salary_bucket = 1 and departed_employees = 0 and salary is not null")
+    staff = department_bands(snapshot).where(~F.col("emp_no").isin(*placeholders)).groupBy("emp_no")
+    staff = staff.agg(F.min(row).alias("low"), F.max(row).alias("high"), F.min("salary_bucket").alias("salary_bucket"))
+    low_paid = staff.where("low <=> high and salary_bucket = 1 and low.departed_employees = 0 and low.salary is not null")
     hired = employees.where("hire_date is not null").select("emp_no", F.year("hire_date").alias("hire_year"))
-    people = low_paid.where(~F.col("emp_no").isin(*placeholders)).select("emp_no", "dept_name", "salary").distinct()
-    people = people.join(single, "emp_no").join(hired, "emp_no")
+    people = low_paid.select("emp_no", "low.dept_name", "low.salary").join(hired, "emp_no")
 
-    placed = numbered(people, ["dept_name", "hire_year"], ["salary", "emp_no"], "place")
+    placed = numbered(people, ["dept_name", "hire_year"], ["salary", "emp_no"], "place", size="people")
     placed = placed.withColumn("pair_no", F.expr("(place + 1) div 2"))
     pair = ["dept_name", "hire_year", "pair_no"]
-    paired = placed.withColumn("members", F.count(F.lit(1)).over(Window.partitionBy(*pair))).where("members = 2")
+    paired = placed.where("place % 2 = 0 or place < people")
     first_gets_it = F.md5(F.concat_ws("|", *pair).cast("binary")) < "8"
     drawn = F.when((F.col("place") % 2 == 1) == first_gets_it, "raise").otherwise("control")
     return paired.select("emp_no", "dept_name", "hire_year", "pair_no", "salary", drawn.alias("trial_group"))

@@ -86,6 +86,26 @@ def test_one_of_each_pair_gets_the_raise(spark):
     assert 0.44 < sum(min(pair)[2] == "raise" for pair in pairs.values()) / len(pairs) < 0.56
 
 
+def test_trial_reads_the_snapshot_once_and_skips_odd_rows(spark):
+    # Row 11 and 12 of Alpha's 44 are alike and lie on both sides of the lowest quartile's edge.
+    low = [(90, None), (7, 500), (1, 1000), (1, 1000), (2, 2000), (2, 2100), (500, 2500), (3, 3000), (4, 4000), (5, 5000), (6, 6000), (6, 6000)]
+    staff = [(k, "Alpha", pay, OPEN, int(k == 7)) for k, pay in low + [(k, 9000 + k) for k in range(100, 132)]]
+    staff += [(k, None, k, OPEN, 0) for k in range(200, 212)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    snapshot = spark.createDataFrame(staff, SNAPSHOT).mapInArrow(counted, SNAPSHOT)
+    employees = spark.createDataFrame([(k, None if k == 4 else dt.date(1990, 1, 1)) for k in {row[0] for row in staff}], "emp_no bigint, hire_date date")
+    found = pay_trial_groups(snapshot, employees).collect()
+    assert {(r.dept_name, r.pair_no, r.emp_no) for r in found} == {("Alpha", 1, 1), ("Alpha", 1, 3), ("Alpha", 2, 5), ("Alpha", 2, 6), (None, 1, 200), (None, 1, 201)}
+    assert len(found) == 6 and read.value == len(staff)
+    assert pay_trial_groups(snapshot.limit(0), employees).collect() == []
+
+
 def test_rows_are_numbered_across_slices(spark):
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
     before = spark.conf.get(setting)
@@ -93,7 +113,7 @@ def test_rows_are_numbered_across_slices(spark):
     try:
         rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, null, 'a') as team", "id * 7919 % 1000 as pay")
         plain = F.row_number().over(Window.partitionBy("team").orderBy("pay", "id"))
-        found = numbered(rows, ["team"], ["pay", "id"], "place").withColumn("plain", plain).collect()
+        found = numbered(rows, ["team"], ["pay", "id"], "place", "size").withColumn("plain", plain).collect()
     finally:
         spark.conf.set(setting, before)
-    assert len(found) == 3000 and all(r.place == r.plain for r in found)
+    assert len(found) == 3000 and all(r.place == r.plain and r.size == (2000 if r.team else 1000) for r in found)
