op5_vector_neighbours: scan many remaining pairs by matrix products

Symptom: Most of the Python time of the nearest-neighbour search went into copying the columns of single pairs of vectors.
Evidence: On 51,282 vectors the first test drops only 8 million of 90 million pairs; the scan of single pairs after it took 30 of 33 CPU seconds. The whole search used 1063 seconds of Python CPU per GB.
Fix: While more than a sixteenth of the pairs are left, the distances of all pairs go on by products of matrices; the remaining few are scanned one by one as before. All tests between blocks of columns stay.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 385 -> 288 s, shuffle 0.45 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.17 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 429 -> 253 MB; at 6 GB of input CPU 8330 -> 1591 s, shuffle 13.62 -> 9.28 GB, spill 0.33 -> 0.00 GB, read 2.33 -> 1.87 GB, longest task 63 -> 14 s, peak JVM execution memory of a task 982 -> 647 MB; with hot keys, at 0.6 GB of input CPU 324 -> 294 s, shuffle 0.33 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.15 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 300 -> 182 MB.

@@ -28,6 +28,8 @@ from leavewise.operators.storage import written
 
 #: Columns scanned between two tests.
 COLUMNS = 16
+#: Share of the pairs below which each pair is scanned by itself.
+FEW = 1 / 16
 #: How many standard errors a partial distance must exceed the bound by.
 CAUTION = 2.1
 #: Vectors, and queries, that meet in one task at most (about).
@@ -97,13 +99,16 @@ def surviving(queries: np.ndarray, rows: np.ndarray, bounds: np.ndarray) -> tupl
             return bounds * (1 + 1e-9) + 1e-12
         return bounds * (stop / size) * (1 + CAUTION / np.sqrt(stop)) ** 2
 
-    # All pairs need the first block, so it comes from one product of matrices.
-    stop = min(size, COLUMNS)
-    ahead, own = queries[:, :stop], rows[:, :stop]
-    so_far = (ahead**2).sum(axis=1)[:, None] + (own**2).sum(axis=1) - 2 * ahead @ own.T
-    query, row = np.nonzero(so_far <= allowed(stop)[:, None] + 1e-9)
+    # While many pairs are left, products of matrices over all of them cost less than picking out the columns of each.
+    so_far, left, stop = np.zeros((len(queries), len(rows))), np.ones((len(queries), len(rows)), bool), 0
+    while stop < size and np.count_nonzero(left) > FEW * left.size:
+        start, stop = stop, min(size, stop + COLUMNS)
+        ahead, own = queries[:, start:stop], rows[:, start:stop]
+        so_far += (ahead**2).sum(axis=1)[:, None] + (own**2).sum(axis=1) - 2 * ahead @ own.T
+        left &= so_far <= allowed(stop)[:, None] + 1e-9
+    query, row = np.nonzero(left)
     so_far = so_far[query, row]
-    for start in range(COLUMNS, size, COLUMNS):
+    for start in range(stop, size, COLUMNS):
         stop = min(size, start + COLUMNS)
         so_far = so_far + ((rows[row, start:stop] - queries[query, start:stop]) ** 2).sum(axis=1)
         keep = so_far <= allowed(stop)[query] + 1e-9

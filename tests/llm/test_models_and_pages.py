@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from leavewise.llm.language_id import LanguageModel, document_languages
-from leavewise.llm.neighbours import nearest_neighbours
+from leavewise.llm.neighbours import nearest_neighbours, own_bounds, surviving
 from leavewise.llm.page_text import alignment, extract_text, parse, skeleton
 from leavewise.llm.pieces import PieceModel
 from leavewise.llm.quality import AdditiveModel, document_quality
@@ -65,6 +66,26 @@ def test_neighbours_reach_recall_and_break_ties_by_id(spark):
     assert len(found) == 75 and hits >= 0.95 * 20 * len(found)
 
 
+@pytest.mark.parametrize("spread", [0.0, 3.0])
+def test_scan_keeps_near_pairs_without_picking_out_all_columns(spread):
+    random = np.random.default_rng(5)
+    rows = spread * random.standard_normal((40, 64))[random.integers(0, 40, 4000)] + random.standard_normal((4000, 64))
+    queries = np.concatenate([rows[:199], rows[:1]])
+    bounds = own_bounds(queries, rows, 21)
+    tracemalloc.start()
+    query, row = surviving(queries, rows, bounds)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    far = ((queries[:, None, :16] - rows[None, :, :16]) ** 2).sum(axis=2)
+    for start in (16, 32, 48):
+        far += ((queries[:, None, start : start + 16] - rows[None, :, start : start + 16]) ** 2).sum(axis=2)
+    near = np.argwhere(far <= bounds[:, None])
+    found = set(zip(query.tolist(), row.tolist(), strict=True))
+    assert found <= {*map(tuple, near.tolist())} and len(found) > 0.97 * len(near) >= 0.97 * 21 * 200
+    assert peak < 8 * rows.nbytes * len(queries) / 64  # far less than the columns of every pair
+    assert surviving(queries[:0], rows, bounds[:0])[0].size == surviving(queries, rows[:0], bounds)[0].size == 0
+
+
 @pytest.fixture(scope="module")
 def pages():
     """Invented pages of one host, whose menu and notice are told apart only by being the same everywhere."""
