op5_vector_neighbours: keep single-precision vectors single until compared

Symptom: The nearest-neighbour search widened every vector to double precision when reading it, and then wrote, joined and shuffled it once for each list that a query probes.
Evidence: 51,282 vectors in 0.02 GB of input led to 303 MB of shuffle and 0.27 GB of disk.
Fix: Vectors stored as single-precision numbers stay so through all joins and are widened in the tasks that compare them. Other vectors are handled as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 385 -> 288 s, shuffle 0.45 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.17 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 429 -> 253 MB; at 6 GB of input CPU 8330 -> 1591 s, shuffle 13.62 -> 9.28 GB, spill 0.33 -> 0.00 GB, read 2.33 -> 1.87 GB, longest task 63 -> 14 s, peak JVM execution memory of a task 982 -> 647 MB; with hot keys, at 0.6 GB of input CPU 324 -> 294 s, shuffle 0.33 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.15 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 300 -> 182 MB.

@@ -124,6 +124,11 @@ def own_bounds(queries: np.ndarray, rows: np.ndarray, wanted: int) -> np.ndarray
     return np.maximum(np.partition(far, wanted - 1, axis=1)[:, wanted - 1], 0) + 1e-9
 
 
+def matrix(vectors: pa.Array) -> np.ndarray:
+    """Vectors of equal size as rows in double precision."""
+    return vectors.flatten().to_numpy().astype(float, copy=False).reshape(len(vectors), -1)
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -142,22 +147,24 @@ def nearest_neighbours(
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner product in double precision.
     """
     spark = vectors.sparkSession
+    # Single-precision vectors are stored and sent as such, in half the bytes, and widened where they are compared.
+    single = all(df.select(vector).dtypes[0][1] == "array<float>" for df in (vectors, queries))
+    kind = "array<float>" if single else "array<double>"
 
     def usable(rows: DataFrame) -> DataFrame:
         values = F.col(vector).cast("array<double>")
         sound = F.forall(values, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf"))) & F.exists(values, lambda v: v != 0)
-        return rows.select(F.col(key).cast("long").alias("id"), values.alias("vector")).where(sound)
+        return rows.select(F.col(key).cast("long").alias("id"), F.col(vector).cast(kind).alias("vector")).where(sound)
 
     rows, asked = usable(vectors), usable(queries)
     sizes = rows.groupBy(F.size("vector").alias("size")).agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.aggregate("vector", F.lit(0.0), lambda a, v: a + v * v)).alias("longest")
+        F.count(F.lit(1)).alias("n"), F.max(F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda a, v: a + v * v)).alias("longest")
     )
     common = sizes.orderBy(F.desc("n"), "size").first()
     if common is None:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     rows, asked = (r.where(F.size("vector") == common["size"]) for r in (rows, asked))
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").toArrow().column("vector").combine_chunks()
-    sample = sample.flatten().to_numpy().reshape(-1, common["size"])
+    sample = matrix(rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").toArrow().column("vector").combine_chunks())
     lists = int(np.clip(np.sqrt(common["n"]), 1, max(1, len(sample) // 8)))
     index = spark.sparkContext.broadcast(fit_index(sample, float(np.sqrt(common["longest"])), lists, wanted, recall))
 
@@ -165,14 +172,14 @@ def nearest_neighbours(
         def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if batch.num_rows:
-                    own = batch.column("vector").flatten().to_numpy().reshape(batch.num_rows, -1)
+                    own = matrix(batch.column("vector"))
                     near = index.value.nearest_lists(index.value.rotated(own, as_queries), count)
                     columns = [*batch.columns, arrow.lists(near.reshape(-1).astype(np.int32), np.full(len(near), near.shape[1]))]
                     yield pa.RecordBatch.from_arrays(columns, ["id", "vector", "lists"])
 
         return placed
 
-    schema = "id bigint, vector array<double>, lists array<int>"
+    schema = f"id bigint, vector {kind}, lists array<int>"
     held = written(rows.mapInArrow(place(1, False), schema).select("id", "vector", F.col("lists")[0].alias("list")), "vector-lists")
     probing = asked.mapInArrow(place(index.value.probes, True), schema).select("id", "vector", F.posexplode("lists").alias("turn", "list"))
     probing = written(probing, "vector-queries")
@@ -198,7 +205,7 @@ def _scanned(index: Broadcast, held: DataFrame, probing: DataFrame, wanted: int)
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if left.num_rows and right.num_rows:
             ids, asked = left["id"].to_numpy(), right["id"].to_numpy()
-            own, queries = (t["vector"].combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1) for t in (left, right))
+            own, queries = (matrix(t["vector"].combine_chunks()) for t in (left, right))
             turned, turned_queries = index.value.rotated(own), index.value.rotated(queries, queries=True)
             least = right["bound"].to_numpy()
             for start in range(0, len(asked), QUERIES):

@@ -8,12 +8,16 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from compare import multiset
+from leavewise.llm import neighbours
 from leavewise.llm.language_id import LanguageModel, document_languages
 from leavewise.llm.neighbours import nearest_neighbours, own_bounds, surviving
 from leavewise.llm.page_text import alignment, extract_text, parse, skeleton
 from leavewise.llm.pieces import PieceModel
 from leavewise.llm.quality import AdditiveModel, document_quality
+from leavewise.operators.storage import written
 
 
 def table(spark, folder, name):
@@ -66,6 +70,19 @@ def test_neighbours_reach_recall_and_break_ties_by_id(spark):
     assert len(found) == 75 and hits >= 0.95 * 20 * len(found)
 
 
+def test_single_precision_vectors_stay_so_until_compared(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(neighbours, "written", lambda df, name: stored.append(dict(df.dtypes).get("vector")) or written(df, name))
+    rows = np.random.default_rng(4).standard_normal((300, 8)).astype(np.float32).tolist()
+    rows[:30] = [rows[0]] * 30
+    rows += [None, [0.0] * 8, [None] + [1.0] * 7, [float("nan")] * 8, [1.0]]
+    frame = spark.createDataFrame([(k, v) for k, v in enumerate(rows)], "vec_id bigint, embedding array<float>")
+    wide = frame.withColumn("embedding", F.col("embedding").cast("array<double>"))
+    found = [multiset(nearest_neighbours(df, df.where("vec_id % 20 = 0"), 5).collect()) for df in (frame, wide)]
+    assert found[0] == found[1] and found[0].total() == 75
+    assert stored == ["array<float>", "array<float>", None, "array<double>", "array<double>", None]
+
+
 @pytest.mark.parametrize("spread", [0.0, 3.0])
 def test_scan_keeps_near_pairs_without_picking_out_all_columns(spread):
     random = np.random.default_rng(5)
